@@ -48,9 +48,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: name a shared folder for "
-            "checkpoints and written tables")
+        # Without a named checkpoint folder, fall back to the catalog's
+        # warehouse folder, which a cluster keeps on shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_salescast_work"
     return root.rstrip("/")
 
 
