@@ -1,0 +1,445 @@
+"""Seasonal ARIMA with optional regressors, for one short series at a time.
+
+Model: y[t] = x[t]'b + u[t] with
+phi(B) PHI(B^m) (1 - B)^d (1 - B^m)^D u[t] = theta(B) THETA(B^m) e[t].
+
+Estimation is by conditional sum of squares (pre-sample values set to
+zero) with a Levenberg-Marquardt loop and a numerical Jacobian; forecasts
+use the combined autoregressive polynomial, and forecast variances the
+psi weights, so intervals ignore parameter uncertainty. This approximates
+the exact Gaussian likelihood of a Kalman filter: coefficients and the
+chosen orders can differ slightly from an exact-likelihood fit.
+
+These helpers run inside grouped pandas functions, one series per call.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass, field
+
+import numpy as np
+
+from salescast.operators.unitroot import choose_d, choose_seasonal_d, normal_cdf
+
+
+@dataclass(frozen=True)
+class Order:
+    p: int
+    d: int
+    q: int
+    P: int
+    D: int
+    Q: int
+    m: int
+    intercept: bool = False
+
+    @property
+    def n_arma(self) -> int:
+        return self.p + self.q + self.P + self.Q
+
+
+@dataclass
+class Fit:
+    order: Order
+    params: np.ndarray
+    names: list[str]
+    sigma2: float
+    nobs: int
+    ssr: float
+    resid: np.ndarray          # residuals aligned with the differenced series
+    cov: np.ndarray | None
+    beta_cols: list[int] = field(default_factory=list)
+
+    @property
+    def k(self) -> int:
+        return len(self.params) + 1
+
+    @property
+    def llf(self) -> float:
+        return -self.nobs / 2.0 * (math.log(2 * math.pi * self.sigma2) + 1.0)
+
+    @property
+    def aic(self) -> float:
+        return -2 * self.llf + 2 * self.k
+
+    @property
+    def bic(self) -> float:
+        return -2 * self.llf + math.log(self.nobs) * self.k
+
+    @property
+    def hqic(self) -> float:
+        return -2 * self.llf + 2 * math.log(math.log(self.nobs)) * self.k
+
+
+def difference(x: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
+    out = np.asarray(x, dtype=float)
+    for _ in range(D):
+        out = out[m:] - out[:-m]
+    for _ in range(d):
+        out = out[1:] - out[:-1]
+    return out
+
+
+def _poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.convolve(a, b)
+
+
+def _lag_poly(coefs: np.ndarray, step: int, sign: float) -> np.ndarray:
+    """1 + sign * sum c_i B^(i * step) as a dense coefficient array."""
+    poly = np.zeros(len(coefs) * step + 1)
+    poly[0] = 1.0
+    for i, c in enumerate(coefs, start=1):
+        poly[i * step] = sign * c
+    return poly
+
+
+def ar_ma_polys(order: Order, arma: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Dense AR polynomial phi(B)PHI(B^m) (as 1 - ...) and MA polynomial
+    theta(B)THETA(B^m) (as 1 + ...)."""
+    p, q, P, Q = order.p, order.q, order.P, order.Q
+    phi, theta = arma[:p], arma[p:p + q]
+    sphi, stheta = arma[p + q:p + q + P], arma[p + q + P:p + q + P + Q]
+    ar = _poly_mul(_lag_poly(phi, 1, -1.0), _lag_poly(sphi, order.m, -1.0))
+    ma = _poly_mul(_lag_poly(theta, 1, 1.0), _lag_poly(stheta, order.m, 1.0))
+    return ar, ma
+
+
+def _shift(x: np.ndarray, k: int) -> np.ndarray:
+    """B^k x with zero pre-sample values (along the last axis)."""
+    if k == 0:
+        return x
+    out = np.zeros_like(x)
+    if k < x.shape[-1]:
+        out[..., k:] = x[..., :-k]
+    return out
+
+
+def _apply(poly: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """sum_i poly[i] B^i x with zero pre-sample values."""
+    out = poly[0] * x
+    for i in np.nonzero(poly[1:])[0] + 1:
+        out = out + poly[i] * _shift(x, int(i))
+    return out
+
+
+def _ma_matrix(ma: np.ndarray, n: int) -> np.ndarray:
+    """Lower-triangular Toeplitz matrix of the MA polynomial: M e = v."""
+    t = np.eye(n)
+    idx = np.arange(n)
+    for lag in np.nonzero(ma[1:])[0] + 1:
+        if lag < n:
+            t[idx[lag:], idx[:n - lag]] = ma[lag]
+    return t
+
+
+def _split_params(order: Order, params: np.ndarray):
+    p, q, P, Q = order.p, order.q, order.P, order.Q
+    phi, theta = params[:p], params[p:p + q]
+    sphi, stheta = params[p + q:p + q + P], params[p + q + P:p + q + P + Q]
+    pos = order.n_arma
+    mu = params[pos] if order.intercept else 0.0
+    beta = params[pos + int(order.intercept):]
+    return phi, theta, sphi, stheta, mu, beta
+
+
+def _residuals(order: Order, params: np.ndarray, w: np.ndarray, xw: np.ndarray | None,
+               jacobian: bool = False):
+    """CSS residuals e = M^-1 A (w - mu - X b), and optionally their
+    Jacobian, from solves with one triangular Toeplitz matrix."""
+    phi, theta, sphi, stheta, mu, beta = _split_params(order, params)
+    m, n = order.m, len(w)
+    ar_ns, ar_s = _lag_poly(phi, 1, -1.0), _lag_poly(sphi, m, -1.0)
+    ma_ns, ma_s = _lag_poly(theta, 1, 1.0), _lag_poly(stheta, m, 1.0)
+    ar, ma = _poly_mul(ar_ns, ar_s), _poly_mul(ma_ns, ma_s)
+    u = w - mu
+    if xw is not None and len(beta):
+        u = u - xw @ beta
+    v = _apply(ar, u)
+    mat = _ma_matrix(ma, n)
+    has_ma = len(ma) > 1 and np.any(ma[1:] != 0)
+    e = np.linalg.solve(mat, v) if has_ma else v
+    if not jacobian:
+        return e, None
+    cols = []
+    s_u, ns_u = _apply(ar_s, u), _apply(ar_ns, u)
+    s_e, ns_e = _apply(ma_s, e), _apply(ma_ns, e)
+    cols += [-_shift(s_u, i) for i in range(1, order.p + 1)]
+    cols += [-_shift(s_e, j) for j in range(1, order.q + 1)]
+    cols += [-_shift(ns_u, k * m) for k in range(1, order.P + 1)]
+    cols += [-_shift(ns_e, k * m) for k in range(1, order.Q + 1)]
+    if order.intercept:
+        cols.append(-_apply(ar, np.ones(n)))
+    if xw is not None and len(beta):
+        cols += [-_apply(ar, xw[:, j]) for j in range(xw.shape[1])]
+    if not cols:
+        return e, np.zeros((n, 0))
+    rhs = np.column_stack(cols)
+    jac = np.linalg.solve(mat, rhs) if has_ma else rhs
+    return e, jac
+
+
+def fit_css(order: Order, w: np.ndarray, xw: np.ndarray | None = None,
+            max_iter: int = 50, tol: float = 1e-7) -> Fit:
+    """Levenberg-Marquardt least squares of the CSS residuals."""
+    with np.errstate(over="ignore", invalid="ignore", divide="ignore"):
+        return _fit_css(order, w, xw, max_iter, tol)
+
+
+def _fit_css(order: Order, w: np.ndarray, xw: np.ndarray | None, max_iter: int,
+             tol: float) -> Fit:
+    n_x = 0 if xw is None else xw.shape[1]
+    n_par = order.n_arma + int(order.intercept) + n_x
+    nobs = len(w)
+    if nobs <= n_par + 1:
+        raise ValueError("too_short")
+    x = np.zeros(n_par)
+    if order.intercept:
+        x[order.n_arma] = float(np.mean(w))
+    if n_x:
+        target = w - (x[order.n_arma] if order.intercept else 0.0)
+        beta, *_ = np.linalg.lstsq(xw, target, rcond=None)
+        x[order.n_arma + int(order.intercept):] = beta
+    # Small non-zero start for the ARMA terms.
+    x[:order.n_arma] = 0.1
+    r, jac = _residuals(order, x, w, xw, jacobian=True)
+    cost = float(r @ r)
+    lam = 1e-3
+    for _ in range(max_iter if n_par else 0):
+        jtj = jac.T @ jac
+        grad = jac.T @ r
+        improved, rel = False, 0.0
+        for _ in range(12):
+            a = jtj + lam * np.diag(np.diag(jtj) + 1e-12)
+            try:
+                delta = -np.linalg.solve(a, grad)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            cand = x + delta
+            try:
+                rc, _ = _residuals(order, cand, w, xw)
+            except np.linalg.LinAlgError:
+                lam *= 10
+                continue
+            cc = float(rc @ rc)
+            if np.isfinite(cc) and cc < cost:
+                improved = True
+                rel = (cost - cc) / max(cost, 1e-300)
+                x, cost = cand, cc
+                lam = max(lam / 10, 1e-12)
+                break
+            lam *= 10
+        if not improved:
+            break
+        r, jac = _residuals(order, x, w, xw, jacobian=True)
+        if rel < tol:
+            break
+    if not np.isfinite(cost):
+        raise ValueError("diverged")
+    sigma2 = cost / nobs
+    cov = None
+    if jac is not None and jac.shape[1]:
+        try:
+            cov = sigma2 * np.linalg.inv(jac.T @ jac)
+        except np.linalg.LinAlgError:
+            cov = None
+    names = ([f"ar.L{i}" for i in range(1, order.p + 1)]
+             + [f"ma.L{i}" for i in range(1, order.q + 1)]
+             + [f"ar.S.L{order.m * i}" for i in range(1, order.P + 1)]
+             + [f"ma.S.L{order.m * i}" for i in range(1, order.Q + 1)]
+             + (["intercept"] if order.intercept else [])
+             + [f"x{i + 1}" for i in range(n_x)])
+    return Fit(order, x, names, sigma2, nobs, cost, r, cov)
+
+
+def forecast(fit: Fit, y: np.ndarray, steps: int, x_hist: np.ndarray | None = None,
+             x_future: np.ndarray | None = None, z: float = 1.959964):
+    """Mean forecast and interval for ``steps`` rows after the history.
+
+    The regression part uses the given future regressors; the ARIMA part
+    recurses on the combined polynomial including the differences.
+    """
+    order = fit.order
+    n_arma = order.n_arma
+    ar, ma = ar_ma_polys(order, fit.params[:n_arma])
+    diff_poly = np.array([1.0])
+    for _ in range(order.d):
+        diff_poly = _poly_mul(diff_poly, np.array([1.0, -1.0]))
+    for _ in range(order.D):
+        seas = np.zeros(order.m + 1)
+        seas[0], seas[-1] = 1.0, -1.0
+        diff_poly = _poly_mul(diff_poly, seas)
+    full_ar = _poly_mul(ar, diff_poly)
+    beta = fit.params[n_arma + int(order.intercept):]
+    u = np.asarray(y, dtype=float).copy()
+    if x_hist is not None and len(beta):
+        u = u - x_hist @ beta
+    mu = fit.params[n_arma] if order.intercept else 0.0
+    n = len(u)
+    n_diff = len(diff_poly) - 1
+    e = np.zeros(n + steps)
+    e[n_diff:n] = fit.resid[-(n - n_diff):] if n > n_diff else 0.0
+    ext = np.concatenate([u, np.zeros(steps)])
+    # A mean of the differenced series enters through the AR polynomial.
+    drift = mu * ar.sum()
+    for h in range(steps):
+        t = n + h
+        val = drift
+        for i in range(1, len(full_ar)):
+            if t - i >= 0:
+                val -= full_ar[i] * ext[t - i]
+        for j in range(1, len(ma)):
+            if t - j >= 0 and ma[j] != 0:
+                val += ma[j] * e[t - j]
+        ext[t] = val
+    psi = np.zeros(steps)
+    psi[0] = 1.0
+    for j in range(1, steps):
+        val = ma[j] if j < len(ma) else 0.0
+        for i in range(1, min(j, len(full_ar) - 1) + 1):
+            val -= full_ar[i] * psi[j - i]
+        psi[j] = val
+    var = fit.sigma2 * np.cumsum(psi ** 2)
+    mean = ext[n:]
+    if x_future is not None and len(beta):
+        mean = mean + x_future @ beta
+    half = z * np.sqrt(var)
+    return mean, mean - half, mean + half
+
+
+def _candidates(order: Order, bounds: dict[str, int], allow_intercept: bool):
+    moves = [
+        dict(p=1), dict(p=-1), dict(q=1), dict(q=-1), dict(P=1), dict(P=-1),
+        dict(Q=1), dict(Q=-1), dict(p=1, q=1), dict(p=-1, q=-1),
+        dict(P=1, Q=1), dict(P=-1, Q=-1),
+    ]
+    for mv in moves:
+        vals = {k: getattr(order, k) + mv.get(k, 0) for k in ("p", "q", "P", "Q")}
+        if all(0 <= vals[k] <= bounds[k] for k in vals):
+            yield Order(vals["p"], order.d, vals["q"], vals["P"], order.D, vals["Q"],
+                        order.m, order.intercept)
+    if allow_intercept:
+        yield Order(order.p, order.d, order.q, order.P, order.D, order.Q, order.m,
+                    not order.intercept)
+
+
+def select_order(y: np.ndarray, m: int = 52, max_p: int = 3, max_q: int = 3,
+                 max_P: int = 2, max_Q: int = 2, max_d: int = 2, max_D: int = 1):
+    """Stepwise search of seasonal ARIMA orders by AIC (Hyndman and
+    Khandakar 2008): choose D by seasonal strength and d by KPSS tests,
+    start from four standard models, then move to the best neighbour while
+    the AIC falls. Every model within the bounds is fitted at most once.
+    Returns (best Fit, number of models fitted)."""
+    y = np.asarray(y, dtype=float)
+    D = min(choose_seasonal_d(y, m), max_D) if len(y) >= 2 * m else 0
+    d = choose_d(difference(y, 0, D, m), max_d)
+    w = difference(y, d, D, m)
+    allow_intercept = d + D <= 1
+    bounds = {"p": max_p, "q": max_q, "P": max_P, "Q": max_Q}
+    cache: dict[Order, Fit | None] = {}
+
+    def try_fit(o: Order):
+        if o not in cache:
+            try:
+                cache[o] = fit_css(o, w)
+            except (ValueError, np.linalg.LinAlgError, FloatingPointError):
+                cache[o] = None
+        return cache[o]
+
+    starts = [(2, 2, 1, 1), (0, 0, 0, 0), (1, 0, 1, 0), (0, 1, 0, 1)]
+    best = None
+    for p, q, P, Q in starts:
+        o = Order(min(p, max_p), d, min(q, max_q), min(P, max_P), D, min(Q, max_Q), m,
+                  allow_intercept)
+        f = try_fit(o)
+        if f is not None and (best is None or f.aic < best.aic):
+            best = f
+    if best is None:
+        raise ValueError("no_model")
+    improved = True
+    while improved:
+        improved = False
+        for o in _candidates(best.order, bounds, allow_intercept):
+            f = try_fit(o)
+            if f is not None and f.aic < best.aic - 1e-9:
+                best, improved = f, True
+                break
+    return best, len(cache)
+
+
+def prepare_regressors(x: np.ndarray, order: Order) -> tuple[np.ndarray, list[int]]:
+    """Differenced regressors with all-zero and collinear columns removed.
+
+    Regressors constant within a series vanish after differencing; with no
+    differencing one constant column is kept and acts as the intercept.
+    Returns the differenced matrix and the kept column indices.
+    """
+    xd = difference(x, order.d, order.D, order.m)
+    keep: list[int] = []
+    basis = np.zeros((xd.shape[0], 0))
+    for j in range(xd.shape[1]):
+        col = xd[:, j]
+        if not np.any(np.abs(col) > 1e-12):
+            continue
+        cand = np.column_stack([basis, col])
+        if np.linalg.matrix_rank(cand, tol=1e-8 * max(1.0, np.abs(cand).max())) > basis.shape[1]:
+            basis = cand
+            keep.append(j)
+    return xd[:, keep], keep
+
+
+def residual_diagnostics(resid: np.ndarray) -> dict:
+    """Ljung-Box (lag 1), Jarque-Bera, heteroskedasticity ratio, skew and
+    kurtosis of the residuals."""
+    r = np.asarray(resid, dtype=float)
+    n = len(r)
+    out = {"ljung_box_q": None, "ljung_box_p": None, "jarque_bera": None,
+           "jarque_bera_p": None, "heteroskedasticity": None, "skew": None, "kurtosis": None}
+    if n < 4:
+        return out
+    c = r - r.mean()
+    denom = float(c @ c)
+    if denom <= 0:
+        return out
+    r1 = float(c[1:] @ c[:-1]) / denom
+    q = n * (n + 2) * r1 * r1 / (n - 1)
+    m2 = denom / n
+    skew = float((c ** 3).mean() / m2 ** 1.5)
+    kurt = float((c ** 4).mean() / m2 ** 2)
+    jb = n / 6.0 * (skew ** 2 + (kurt - 3.0) ** 2 / 4.0)
+    third = n // 3
+    h = None
+    if third >= 1:
+        first = float(r[:third] @ r[:third])
+        if first > 0:
+            h = float(r[-third:] @ r[-third:]) / first
+    out.update({
+        "ljung_box_q": q,
+        "ljung_box_p": 2.0 * (1.0 - normal_cdf(math.sqrt(q))),
+        "jarque_bera": jb,
+        "jarque_bera_p": math.exp(-jb / 2.0),
+        "heteroskedasticity": h,
+        "skew": skew,
+        "kurtosis": kurt,
+    })
+    return out
+
+
+def coefficient_table(fit: Fit, names: list[str] | None = None) -> list[dict]:
+    """Per-term coefficient, standard error, z, p-value and 95% interval."""
+    rows = []
+    names = names or fit.names
+    for i, name in enumerate(names):
+        coef = float(fit.params[i])
+        se = None
+        if fit.cov is not None and fit.cov[i, i] > 0:
+            se = math.sqrt(float(fit.cov[i, i]))
+        z = coef / se if se else None
+        p = 2.0 * (1.0 - normal_cdf(abs(z))) if z is not None else None
+        rows.append({
+            "term": name, "coef": coef, "std_err": se, "z": z, "p_value": p,
+            "ci_lower": coef - 1.959964 * se if se else None,
+            "ci_upper": coef + 1.959964 * se if se else None,
+        })
+    return rows

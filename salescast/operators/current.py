@@ -42,6 +42,21 @@ def current_sales(sales: DataFrame) -> DataFrame:
     return latest_per_key(sales)
 
 
+def current_series_rows(sales: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Current rows hash-partitioned by series (store, dept).
+
+    Partitioning the feed by (store, dept) before taking the latest record
+    per (store, dept, date) lets that aggregation, and every later window or
+    grouped function per series, reuse one shuffle. A series has at most
+    one row per week, so no partition grows with a hot store. With an
+    explicit ``num_partitions`` adaptive execution keeps the count, which
+    CPU-heavy per-series functions need.
+    """
+    spread = sales.repartition(num_partitions, "store", "dept") if num_partitions \
+        else sales.repartition("store", "dept")
+    return latest_per_key(spread)
+
+
 def validation_reason(stores_known: str = "_store_known") -> F.Column:
     """First validation rule a sales record breaks, or null when it passes.
 
