@@ -42,6 +42,24 @@ def _grouped(rows: DataFrame, fn, schema: str) -> DataFrame:
     return rows.repartition(n, *SERIES).groupBy(*SERIES).applyInPandas(fn, schema)
 
 
+def _conform(pdf: pd.DataFrame, schema: str) -> pd.DataFrame:
+    """Columns in schema order with plain NumPy dtypes, so that all-null
+    columns still convert to the declared Arrow types (integers with
+    nulls travel as floats and are cast back by Arrow)."""
+    fields = [f.split() for f in schema.split(", ")]
+    out = pdf.reindex(columns=[name for name, _ in fields])
+    for name, typ in fields:
+        col = out[name]
+        if typ == "double":
+            out[name] = pd.to_numeric(col, errors="coerce").astype("float64")
+        elif typ in ("int", "long"):
+            num = pd.to_numeric(col, errors="coerce")
+            out[name] = num.astype("float64") if num.isna().any() else num.astype("int64")
+        elif typ in ("boolean", "string"):
+            out[name] = col.astype(object).where(col.notna(), None)
+    return out
+
+
 def _status_of(exc: Exception) -> str:
     msg = str(exc)
     return msg if msg in {"too_short", "constant", "singular", "no_model", "diverged"} \
@@ -67,7 +85,7 @@ def _adf_one(pdf: pd.DataFrame) -> pd.DataFrame:
         out.update(res, status="ok")
     except (ValueError, np.linalg.LinAlgError) as exc:
         out.update(status=_status_of(exc))
-    return pd.DataFrame([out]).reindex(columns=[c.split()[0] for c in ADF_SCHEMA.split(", ")])
+    return _conform(pd.DataFrame([out]), ADF_SCHEMA)
 
 
 def adf_by_series(rows: DataFrame) -> DataFrame:
@@ -130,8 +148,7 @@ def _make_order_search(horizon: int, season: int):
                        aic=best.aic, n_models=n_models, status="ok")
         except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
             out.update(_order_row(None), status=_status_of(exc))
-        cols = [c.split()[0] for c in ORDER_SEARCH_SCHEMA.split(", ")]
-        return pd.DataFrame([out]).reindex(columns=cols)
+        return _conform(pd.DataFrame([out]), ORDER_SEARCH_SCHEMA)
     return run
 
 
@@ -165,7 +182,7 @@ def _forecast_frame(pdf, m, horizon, mean, lower, upper, order, status):
     for f, v in _order_row(order).items():
         out[f] = v
     out["status"] = status
-    return out
+    return _conform(out, FORECAST_SCHEMA)
 
 
 def _fill_regressors(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
@@ -236,8 +253,6 @@ SUMMARY_SCHEMA = (
 
 
 def _make_summary(horizon: int, season: int):
-    cols = [c.split()[0] for c in SUMMARY_SCHEMA.split(", ")]
-
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf, n, m = _split(pdf, horizon)
         base = {"store": int(pdf["store"].iloc[0]), "dept": int(pdf["dept"].iloc[0])}
@@ -256,7 +271,7 @@ def _make_summary(horizon: int, season: int):
             rows = [{**model, **t} for t in terms]
         except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
             rows = [{**base, "status": _status_of(exc)}]
-        out = pd.DataFrame(rows).reindex(columns=cols)
+        out = _conform(pd.DataFrame(rows), SUMMARY_SCHEMA)
         return out.replace({math.inf: np.nan, -math.inf: np.nan})
     return run
 
