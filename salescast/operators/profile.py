@@ -197,39 +197,38 @@ def approx_group_quantiles(rows: DataFrame, group: str, value: str,
 def correlation_matrix(merged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair, pairwise complete.
 
-    One aggregation computes the co-moments of all pairs; null when fewer
-    than two complete pairs or a zero variance.
+    Every row is expanded to one (pair, x, y) entry per unordered pair and
+    one partial aggregation computes the co-moments per pair: a few simple
+    aggregates per group instead of hundreds in one row, which keeps the
+    aggregation inside generated code. Null when fewer than two complete
+    pairs or a zero variance.
     """
     columns = columns or CORRELATION_COLUMNS
+    pairs = [(x, y) for i, x in enumerate(columns) for y in columns[i:]]
     data = merged.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    aggs = []
-    pairs = []
-    for i, x in enumerate(columns):
-        for y in columns[i:]:
-            tag = f"{x}__{y}"
-            pairs.append((x, y, tag))
-            aggs += [
-                F.regr_count(F.col(y), F.col(x)).alias(f"n_{tag}"),
-                F.regr_sxy(F.col(y), F.col(x)).alias(f"sxy_{tag}"),
-                F.regr_sxx(F.col(y), F.col(x)).alias(f"sxx_{tag}"),
-                F.regr_syy(F.col(y), F.col(x)).alias(f"syy_{tag}"),
-            ]
-    moments = data.agg(*aggs)
-
-    def corr(tag: str):
-        n, sxy = F.col(f"n_{tag}"), F.col(f"sxy_{tag}")
-        sxx, syy = F.col(f"sxx_{tag}"), F.col(f"syy_{tag}")
-        ok = (n >= 2) & (sxx > 0) & (syy > 0)
-        return F.when(ok, sxy / F.sqrt(sxx * syy))
-
-    entries = []
-    for x, y, tag in pairs:
-        entries.append(F.struct(F.lit(x).alias("col_x"), F.lit(y).alias("col_y"),
-                                corr(tag).alias("corr")))
-        if x != y:
-            entries.append(F.struct(F.lit(y).alias("col_x"), F.lit(x).alias("col_y"),
-                                    corr(tag).alias("corr")))
-    return moments.select(F.inline(F.array(*entries)))
+    entries = F.array(*[
+        F.struct(F.lit(k).alias("pair"), F.col(x).alias("x"), F.col(y).alias("y"))
+        for k, (x, y) in enumerate(pairs)
+    ])
+    moments = data.select(F.inline(entries)).groupBy("pair").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+        F.regr_sxy("y", "x").alias("sxy"),
+    )
+    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    corr = F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
+    xs = F.array(*[F.lit(x) for x, _ in pairs])
+    ys = F.array(*[F.lit(y) for _, y in pairs])
+    named = moments.select(
+        F.element_at(xs, F.col("pair") + 1).alias("a"),
+        F.element_at(ys, F.col("pair") + 1).alias("b"),
+        corr.alias("corr"),
+    )
+    forward = named.select(F.col("a").alias("col_x"), F.col("b").alias("col_y"), "corr")
+    backward = named.where(F.col("a") != F.col("b")).select(
+        F.col("b").alias("col_x"), F.col("a").alias("col_y"), "corr")
+    return forward.unionByName(backward)
 
 
 def table_preview(sales: DataFrame, n: int = 5) -> DataFrame:
