@@ -283,3 +283,18 @@ def sarima_model_summary(rows: DataFrame, horizon: int = HORIZON,
     HQIC and residual diagnostics."""
     return _grouped(rows.select(*SERIES, "date", "weekly_sales"),
                     _make_summary(horizon, season), SUMMARY_SCHEMA)
+
+
+def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
+    """Per series: RMSE, MAE, MAPE and interval coverage of holdout
+    forecasts (rows with a forecast only)."""
+    ok = forecasts.where(F.col("forecast").isNotNull())
+    err = F.col("observed") - F.col("forecast")
+    inside = (F.col("observed") >= F.col("lower")) & (F.col("observed") <= F.col("upper"))
+    return ok.groupBy(*SERIES).agg(
+        F.count("*").cast("int").alias("n_points"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.avg(F.abs(err)).alias("mae"),
+        F.avg(F.abs(err) / F.col("observed")).alias("mape"),
+        F.avg(inside.cast("double")).alias("coverage"),
+    )

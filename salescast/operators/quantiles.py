@@ -35,93 +35,119 @@ _MAX_ROUNDS = 12
 @dataclass
 class _Band:
     group: str
-    rank: int            # 0-based rank wanted
-    lo: float | None     # None: unbounded
+    prob: float
+    ranks: tuple[int, ...]   # 0-based ranks wanted (adjacent)
+    lo: float | None         # None: unbounded
     hi: float | None
     margin: float = 3.0 / _ACCURACY
-    below: int = 0       # values strictly below lo
-    inside: int = 0      # values in [lo, hi]
-    distinct: int = 0    # approximate distinct values in the band
-    value: float | None = None
+    below: int = 0           # values strictly below lo
+    inside: int = 0          # values in [lo, hi]
+    distinct: int = 0        # approximate distinct values in the band
+    values: dict[int, float] | None = None
 
-    def holds_rank(self) -> bool:
-        return self.below <= self.rank < self.below + self.inside
+    def holds_ranks(self) -> bool:
+        return all(self.below <= k < self.below + self.inside for k in self.ranks)
 
 
-def _in_band(v, b: _Band):
-    cond = F.lit(True)
-    if b.lo is not None:
-        cond = cond & (v >= F.lit(b.lo))
-    if b.hi is not None:
-        cond = cond & (v <= F.lit(b.hi))
-    return cond
+def _band_table(spark, bands: list[_Band], group_col: str) -> DataFrame:
+    """One row per group with the array of its bands (id, lo, hi)."""
+    by_group: dict[str, list] = {}
+    for i, b in enumerate(bands):
+        by_group.setdefault(b.group, []).append((i, b.lo, b.hi))
+    rows = [(g, items) for g, items in by_group.items()]
+    schema = (f"{group_col} string, _bands array<struct<id:int, lo:double, hi:double>>")
+    return spark.createDataFrame(rows, schema)
 
 
-def _below(v, b: _Band):
-    return v < F.lit(b.lo) if b.lo is not None else F.lit(False)
+def _position(v):
+    """-1 below the band, 0 inside, 1 above (open ends are unbounded)."""
+    def pos(b):
+        below = b["lo"].isNotNull() & (v < b["lo"])
+        above = b["hi"].isNotNull() & (v > b["hi"])
+        return F.when(below, -1).when(above, 1).otherwise(0)
+    return pos
 
 
-def _measure(data: DataFrame, bands: list[_Band], group_col: str, value_col: str) -> None:
-    """Count values below and inside every band in one aggregation pass."""
-    g, v = F.col(group_col), F.col(value_col)
-    aggs = []
-    for i, b in enumerate(bands):
-        mine = g == F.lit(b.group)
-        aggs.append(F.count(F.when(mine & _below(v, b), 1)).alias(f"b{i}"))
-        aggs.append(F.count(F.when(mine & _in_band(v, b), 1)).alias(f"i{i}"))
-        aggs.append(F.approx_count_distinct(F.when(mine & _in_band(v, b), v)).alias(f"d{i}"))
-    row = data.agg(*aggs).collect()[0]
-    for i, b in enumerate(bands):
-        b.below, b.inside, b.distinct = row[f"b{i}"], row[f"i{i}"], row[f"d{i}"]
+def _with_bands(data: DataFrame, bands: list[_Band], group_col: str) -> DataFrame:
+    # The band table has one row per group (a handful of columns), so it is
+    # broadcast.
+    table = _band_table(data.sparkSession, bands, group_col)
+    return data.join(F.broadcast(table), group_col)
 
 
-def _tag_band_rows(data: DataFrame, bands: list[_Band], group_col: str,
-                   value_col: str) -> DataFrame:
-    """Rows lying in a band, one output row per (band, row)."""
-    g, v = F.col(group_col), F.col(value_col)
-    ids = F.array(*[F.when((g == F.lit(b.group)) & _in_band(v, b), F.lit(i))
-                    for i, b in enumerate(bands)])
-    return data.select(F.explode(F.filter(ids, lambda x: x.isNotNull())).alias("_band"),
-                       v.alias("_v"))
+def _measure(data: DataFrame, bands: list[_Band], group_col: str, value_col: str) -> None:
+    """Count values below and inside every band in one small grouped
+    aggregation: rows are grouped by their position relative to all bands
+    of their group, which takes at most 2 x bands + 1 distinct keys."""
+    v = F.col(value_col)
+    keyed = _with_bands(data, bands, group_col).select(
+        group_col, v.alias("_v"),
+        F.transform("_bands", lambda b: F.struct(b["id"].alias("id"),
+                                                 _position(v)(b).alias("pos"))).alias("_key"))
+    slots = keyed.groupBy(group_col, "_key").agg(
+        F.count("*").alias("_n"), F.approx_count_distinct("_v").alias("_d")).collect()
+    for b in bands:
+        b.below = b.inside = b.distinct = 0
+    for row in slots:
+        for entry in row["_key"]:
+            b = bands[entry["id"]]
+            if entry["pos"] < 0:
+                b.below += row["_n"]
+            elif entry["pos"] == 0:
+                b.inside += row["_n"]
+                b.distinct += row["_d"]
+
+
+def _inside_rows(data: DataFrame, bands: list[_Band], group_col: str,
+                 value_col: str) -> DataFrame:
+    """(band id, value) for every row inside a band."""
+    v = F.col(value_col)
+    ids = F.transform(
+        F.filter("_bands", lambda b: _position(v)(b) == 0), lambda b: b["id"])
+    return _with_bands(data, bands, group_col).select(
+        F.explode(ids).alias("_band"), v.alias("_v"))
 
 
 def _resolve(data: DataFrame, bands: list[_Band], group_col: str, value_col: str) -> None:
-    """Read the wanted order statistic of each band from (value, count)
+    """Read the wanted order statistics of each band from (value, count)
     pairs; a band's pairs are bounded by the distinct-value limit."""
     spark = data.sparkSession
-    counts = _tag_band_rows(data, bands, group_col, value_col).groupBy("_band", "_v").agg(
+    counts = _inside_rows(data, bands, group_col, value_col).groupBy("_band", "_v").agg(
         F.count("*").alias("_c"))
     w = Window.partitionBy("_band").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     wants = spark.createDataFrame(
-        [(j, b.rank - b.below) for j, b in enumerate(bands)], "_band int, _want long")
+        [(i, k, k - b.below) for i, b in enumerate(bands) for k in b.ranks],
+        "_band int, _rank long, _want long")
     picked = (
         counts.withColumn("_cum", F.sum("_c").over(w))
         .join(F.broadcast(wants), "_band")
         .where((F.col("_cum") - F.col("_c") <= F.col("_want")) & (F.col("_want") < F.col("_cum")))
-        .select("_band", "_v")
+        .select("_band", "_rank", "_v")
         .collect()
     )
     for r in picked:
-        bands[r["_band"]].value = float(r["_v"])
+        b = bands[r["_band"]]
+        b.values = b.values or {}
+        b.values[r["_rank"]] = float(r["_v"])
 
 
 def _narrow(data: DataFrame, bands: list[_Band], group_col: str, value_col: str) -> None:
-    """Narrow every band with approximate quantiles of its own rows."""
-    tagged = _tag_band_rows(data, bands, group_col, value_col)
-    fracs = []
-    aggs = []
-    for i, b in enumerate(bands):
-        frac = (b.rank - b.below + 0.5) / max(b.inside, 1)
-        lo_f, hi_f = max(frac - b.margin, 0.0), min(frac + b.margin, 1.0)
-        fracs.append((lo_f, hi_f))
-        aggs.append(F.percentile_approx(F.when(F.col("_band") == i, F.col("_v")),
-                                        [lo_f, hi_f], _ACCURACY).alias(f"q{i}"))
-    row = tagged.agg(*aggs).collect()[0]
+    """Narrow every band with approximate quantiles of its own rows (one
+    grouped aggregation over the rows inside the bands)."""
+    fracs = {}
     for i, b in enumerate(bands):
-        lo, hi = row[f"q{i}"]
+        mid = (sum(b.ranks) / len(b.ranks) - b.below + 0.5) / max(b.inside, 1)
+        fracs[i] = (max(mid - b.margin, 0.0), min(mid + b.margin, 1.0))
+    # percentile_approx takes literal fractions, so all bands share one list.
+    grid = sorted({f for pair in fracs.values() for f in pair})
+    got = _inside_rows(data, bands, group_col, value_col).groupBy("_band").agg(
+        F.percentile_approx("_v", grid, _ACCURACY).alias("_q")).collect()
+    for r in got:
+        i = r["_band"]
         lo_f, hi_f = fracs[i]
-        b.lo = None if lo_f <= 0.0 else lo
-        b.hi = None if hi_f >= 1.0 else hi
+        b = bands[i]
+        b.lo = None if lo_f <= 0.0 else r["_q"][grid.index(lo_f)]
+        b.hi = None if hi_f >= 1.0 else r["_q"][grid.index(hi_f)]
 
 
 def exact_quantiles(long_df: DataFrame, probs: list[float], group_col: str = "column_name",
@@ -134,23 +160,35 @@ def exact_quantiles(long_df: DataFrame, probs: list[float], group_col: str = "co
     """
     spark = long_df.sparkSession
     data = long_df.where(F.col(value_col).isNotNull()).select(
-        group_col, F.col(value_col).cast("double").alias(value_col))
-    sizes = {r[0]: r[1] for r in data.groupBy(group_col).count().collect()}
-    wanted: dict[tuple[str, int], _Band] = {}
-    for group, n in sizes.items():
+        F.col(group_col).cast("string").alias(group_col),
+        F.col(value_col).cast("double").alias(value_col))
+    # First pass: counts and approximate quantiles give narrow bands.
+    margin = 3.0 / _ACCURACY
+    fracs = sorted({min(max(f, 0.0), 1.0) for p in probs for f in (p - margin, p + margin)})
+    first = data.groupBy(group_col).agg(
+        F.count("*").alias("_n"),
+        F.percentile_approx(value_col, fracs, _ACCURACY).alias("_q")).collect()
+    sizes = {r[group_col]: r["_n"] for r in first}
+    bands: list[_Band] = []
+    for r in first:
+        n = r["_n"]
         for p in probs:
             pos = (n - 1) * p
-            for k in {math.floor(pos), math.ceil(pos)}:
-                wanted.setdefault((group, k), _Band(group, k, None, None))
-
-    pending = list(wanted.values())
+            lo_f = min(max(p - margin, 0.0), 1.0)
+            hi_f = min(max(p + margin, 0.0), 1.0)
+            lo = None if lo_f <= 0.0 else r["_q"][fracs.index(lo_f)]
+            hi = None if hi_f >= 1.0 else r["_q"][fracs.index(hi_f)]
+            ranks = tuple(sorted({math.floor(pos), math.ceil(pos)}))
+            bands.append(_Band(r[group_col], p, ranks, lo, hi))
+
+    pending = list(bands)
     for _ in range(_MAX_ROUNDS):
         if not pending:
             break
         _measure(data, pending, group_col, value_col)
-        missed = [b for b in pending if not b.holds_rank()]
+        missed = [b for b in pending if not b.holds_ranks()]
         if missed:
-            # Approximation error put the rank outside a band: reopen it and
+            # Approximation error put a rank outside its band: reopen it and
             # narrow it again later with a wider margin.
             for b in missed:
                 b.lo, b.hi, b.margin = None, None, b.margin * 4
@@ -158,19 +196,19 @@ def exact_quantiles(long_df: DataFrame, probs: list[float], group_col: str = "co
         small = [b for b in pending if b.distinct <= _RESOLVE_DISTINCT]
         if small:
             _resolve(data, small, group_col, value_col)
-        pending = [b for b in pending if b.value is None]
+        pending = [b for b in pending if b.values is None]
         if pending:
             _narrow(data, pending, group_col, value_col)
     if pending:
         raise RuntimeError("exact quantile selection did not converge")
 
     rows = []
-    for group, n in sizes.items():
-        for p in probs:
-            pos = (n - 1) * p
-            lo_k, hi_k = math.floor(pos), math.ceil(pos)
-            a, b = wanted[(group, lo_k)].value, wanted[(group, hi_k)].value
-            rows.append((group, n, float(p), a + (b - a) * (pos - lo_k)))
+    for b in bands:
+        n = sizes[b.group]
+        pos = (n - 1) * b.prob
+        lo_k, hi_k = math.floor(pos), math.ceil(pos)
+        a, c = b.values[lo_k], b.values[hi_k]
+        rows.append((b.group, n, float(b.prob), a + (c - a) * (pos - lo_k)))
     schema = f"{group_col} string, n long, prob double, quantile double"
     return spark.createDataFrame(rows, schema)
 

@@ -22,6 +22,7 @@ from salescast.functions import (
 )
 from salescast.functions.columns import MONEY
 from salescast.operators.current import distinct_stores
+from salescast.operators.ranking import rank_desc_within
 
 
 def _with_year(rows: DataFrame) -> DataFrame:
@@ -96,11 +97,15 @@ def dept_yearly_sales(current: DataFrame) -> DataFrame:
 
 
 def store_rank_by_year(current: DataFrame) -> DataFrame:
-    """Stores ranked by yearly total; ties share a rank and skip the next."""
+    """Stores ranked by yearly total; ties share a rank and skip the next.
+
+    A year holds every store, so the ranking runs per value bucket of the
+    year instead of one window task per year (see ``rank_desc_within``).
+    """
     totals = store_year_totals(current).select(
         "year", "store", _to_double_or_zero("_total").alias("total_sales"))
-    w = Window.partitionBy("year").orderBy(F.desc("total_sales"))
-    return totals.withColumn("sales_rank", F.rank().over(w).cast("int"))
+    return rank_desc_within(totals, ["year"], "total_sales", "sales_rank").select(
+        "year", "store", "total_sales", "sales_rank")
 
 
 def dept_share_of_store(current: DataFrame) -> DataFrame:

@@ -49,6 +49,12 @@ def sarima_forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.sarima_forecasts(_series_rows(spark, data_dir))
 
 
+def sarima_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every series' seasonal ARIMA holdout forecast: RMSE, MAE, MAPE
+    and the share of holdout weeks inside the 95% band."""
+    return ops.forecast_accuracy(sarima_forecast_all_series(spark, data_dir))
+
+
 def sarimax_forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seasonal ARIMA with the thirteen predictors as regressors, every
     series, forecast over the holdout weeks given their regressors."""
@@ -58,6 +64,12 @@ def sarimax_forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.sarimax_forecasts(rows)
 
 
+def sarimax_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every series' SARIMAX holdout forecast like
+    ``sarima_forecast_accuracy``."""
+    return ops.forecast_accuracy(sarimax_forecast_all_series(spark, data_dir))
+
+
 def sarima_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients and diagnostics of every series' fitted model."""
     return ops.sarima_model_summary(_series_rows(spark, data_dir))

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.operators import reports as ops
-from salescast.operators.current import current_sales
+from salescast.operators.current import current_sales, current_series_rows
 from salescast.operators.merge import merged_sales
 from salescast.plans.sql_common import (
     CURRENT_SALES_CTE,
@@ -22,6 +22,12 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_sales(RetailTables.load(spark, data_dir).weekly_sales)
 
 
+def _series_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    # Partitioned by (store, dept): a later aggregation per series needs no
+    # further shuffle.
+    return current_series_rows(RetailTables.load(spark, data_dir).weekly_sales)
+
+
 def _merged(spark: SparkSession, data_dir: str) -> DataFrame:
     t = RetailTables.load(spark, data_dir)
     return merged_sales(t.weekly_sales, t.store_features, t.stores)
@@ -174,7 +180,7 @@ FROM m
 
 def top_departments_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling departments of each store over the history."""
-    return ops.top_departments_per_store(_current(spark, data_dir))
+    return ops.top_departments_per_store(_series_current(spark, data_dir))
 
 
 TOP_DEPARTMENTS_PER_STORE_SQL = f"""
@@ -273,7 +279,7 @@ FROM current_sales GROUP BY 1, 2
 
 def store_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Departments each store reports, with their count."""
-    return ops.store_departments(_current(spark, data_dir))
+    return ops.store_departments(_series_current(spark, data_dir))
 
 
 STORE_DEPARTMENTS_SQL = f"""
@@ -302,7 +308,7 @@ GROUP BY 1
 
 def nonpositive_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, the zero, negative and missing amounts forecasting drops."""
-    return ops.nonpositive_sales(_current(spark, data_dir))
+    return ops.nonpositive_sales(_series_current(spark, data_dir))
 
 
 NONPOSITIVE_SALES_SQL = f"""
@@ -320,7 +326,7 @@ HAVING COUNT(CASE WHEN weekly_sales IS NULL OR weekly_sales <= 0 THEN 1 END) > 0
 def forecast_weeks_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each series to forecast: weeks requested and its sales history."""
     t = RetailTables.load(spark, data_dir)
-    return ops.forecast_weeks_coverage(t.forecast_weeks, current_sales(t.weekly_sales))
+    return ops.forecast_weeks_coverage(t.forecast_weeks, current_series_rows(t.weekly_sales))
 
 
 FORECAST_WEEKS_COVERAGE_SQL = f"""

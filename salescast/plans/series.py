@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescast.functions import is_friday
 from salescast.operators import series as ops
-from salescast.operators.current import current_sales
+from salescast.operators.current import current_sales, current_series_rows
 from salescast.operators.reports import mean_sales_by_date
 from salescast.plans.sql_common import CURRENT_SALES_CTE, money_mean
 from salescast.sources import RetailTables
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_sales(RetailTables.load(spark, data_dir).weekly_sales)
+    # Partitioned by series, so the deduplication and every per-series
+    # window share one shuffle.
+    return current_series_rows(RetailTables.load(spark, data_dir).weekly_sales)
 
 
 POSITIONED_CTE = CURRENT_SALES_CTE + """,
@@ -75,7 +77,8 @@ FROM p JOIN a USING (store, dept, phase) JOIN m USING (store, dept)
 
 def sales_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiplicative decomposition of mean positive sales per Friday."""
-    by_date = mean_sales_by_date(_current(spark, data_dir)).where(is_friday("date"))
+    current = current_sales(RetailTables.load(spark, data_dir).weekly_sales)
+    by_date = mean_sales_by_date(current).where(is_friday("date"))
     return ops.aggregate_decompose(by_date)
 
 

@@ -16,13 +16,29 @@ from pyspark.sql.types import StructType
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` as Parquet to ``path``, replacing what is there."""
+    """Write ``df`` as Parquet to ``path``, replacing what is there.
+
+    A partitioned write is rebalanced on the partition columns first:
+    adaptive execution groups each partition value into few tasks (one
+    file each) and splits a very large value over several, instead of
+    every task writing a small file for every value.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
 
 
+def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    """Replace only the partitions of ``path`` present in ``df``."""
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col)
+     .parquet(path))
+
+
 def read_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a table written by ``write_table`` with its declared schema and
     column order."""
@@ -60,11 +76,7 @@ def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
     else:
         merged = combine(updates)
     write_table(merged.select(*cols), staging_path, [partition_col])
-    staged = read_written(spark, staging_path, schema)
-    (staged.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
-     .parquet(table_path))
+    write_partitions(read_written(spark, staging_path, schema), table_path, partition_col)
 
 
 def assert_unique_key(df: DataFrame, key: list[str], not_null: list[str], name: str) -> None:

@@ -37,7 +37,12 @@ from salescast.operators.quality import LATE_AFTER_DAYS, late_records
 from salescast.operators.reports import store_week_totals
 from salescast.sources.schemas import SALES_SCHEMA
 from salescast.sources.tables import _nullable
-from salescast.sources.tables_io import path_exists, read_written, upsert_partitions
+from salescast.sources.tables_io import (
+    path_exists,
+    read_written,
+    upsert_partitions,
+    write_partitions,
+)
 
 FEED_SCHEMA = _nullable(SALES_SCHEMA)
 _TYPES = {"bigint": LongType(), "date": DateType(), "double": DoubleType(),
@@ -132,8 +137,7 @@ def start_store_week_totals(spark: SparkSession, source: str, paths: StreamPaths
         current = read_written(spark, paths.state, FEED_SCHEMA).join(touched, "date",
                                                                      "left_semi")
         totals = store_week_totals(current).select(*TOTALS_SCHEMA.fieldNames())
-        (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(paths.result))
+        write_partitions(totals, paths.result, "date")
 
     return _run(read_feed(spark, source, max_files_per_trigger), handle, paths,
                 "store_week_totals", available_now)
@@ -158,9 +162,7 @@ def start_late_rows_by_week(spark: SparkSession, source: str, paths: StreamPaths
         rows = read_written(spark, paths.state, LATE_SCHEMA).join(touched, "date", "left_semi")
         counts = rows.groupBy("date").agg(F.count("*").alias("n_late"),
                                           F.max("delay_days").alias("max_delay_days"))
-        (counts.select(*LATE_BY_WEEK_SCHEMA.fieldNames()).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("date")
-         .parquet(paths.result))
+        write_partitions(counts.select(*LATE_BY_WEEK_SCHEMA.fieldNames()), paths.result, "date")
 
     return _run(read_feed(spark, source, max_files_per_trigger), handle, paths,
                 "late_rows_by_week", available_now)

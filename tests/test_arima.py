@@ -1,0 +1,102 @@
+"""Seasonal ARIMA helpers: closed forms and recovery of known processes."""
+
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from salescast.operators import arima, unitroot
+
+
+def test_random_walk_forecasts_last_value():
+    rng = np.random.default_rng(1)
+    y = np.cumsum(rng.normal(size=120)) + 50
+    order = arima.Order(0, 1, 0, 0, 0, 0, 52)
+    fit = arima.fit_css(order, arima.difference(y, 1, 0, 52))
+    mean, lo, hi = arima.forecast(fit, y, 4)
+    assert np.allclose(mean, y[-1])
+    half = 1.959964 * np.sqrt(fit.sigma2 * np.arange(1, 5))
+    assert np.allclose(hi - mean, half)
+
+
+def test_seasonal_random_walk_forecasts_value_a_season_back():
+    rng = np.random.default_rng(2)
+    y = rng.normal(size=131) + 10
+    order = arima.Order(0, 0, 0, 0, 1, 0, 52)
+    fit = arima.fit_css(order, arima.difference(y, 0, 1, 52))
+    mean, _, _ = arima.forecast(fit, y, 12)
+    assert np.allclose(mean, y[131 - 52:131 - 52 + 12])
+
+
+@pytest.mark.parametrize("order,true", [
+    (arima.Order(1, 0, 0, 0, 0, 0, 52), [0.6]),
+    (arima.Order(0, 0, 1, 0, 0, 0, 52), [0.5]),
+])
+def test_known_processes(order, true):
+    rng = np.random.default_rng(3)
+    e = rng.normal(size=2000)
+    y = np.zeros_like(e)
+    for t in range(1, len(e)):
+        y[t] = (0.6 * y[t - 1] + e[t]) if order.p else (e[t] + 0.5 * e[t - 1])
+    fit = arima.fit_css(order, y)
+    se = np.sqrt(np.diag(fit.cov))
+    assert abs(fit.params[0] - true[0]) < 4 * se[0]
+
+
+def test_seasonal_ar_and_regression_recovered():
+    rng = np.random.default_rng(4)
+    n, m = 1500, 52
+    e = rng.normal(size=n)
+    u = np.zeros(n)
+    for t in range(n):
+        u[t] = (0.5 * u[t - m] if t >= m else 0.0) + e[t]
+    x = rng.normal(size=(n, 2))
+    y = 3.0 * x[:, 0] - 2.0 * x[:, 1] + u
+    fit = arima.fit_css(arima.Order(0, 0, 0, 1, 0, 0, m), y, x)
+    assert fit.params[0] == pytest.approx(0.5, abs=0.08)
+    assert fit.params[1:] == pytest.approx([3.0, -2.0], abs=0.1)
+
+
+def test_interval_coverage_near_95_percent():
+    rng = np.random.default_rng(5)
+    hits = total = 0
+    for _ in range(200):
+        e = rng.normal(size=212)
+        y = np.zeros(212)
+        for t in range(1, 212):
+            y[t] = 0.5 * y[t - 1] + e[t]
+        order = arima.Order(1, 0, 0, 0, 0, 0, 52)
+        fit = arima.fit_css(order, y[:200])
+        _, lo, hi = arima.forecast(fit, y[:200], 12)
+        hits += int(np.sum((y[200:] >= lo) & (y[200:] <= hi)))
+        total += 12
+    assert 0.90 < hits / total < 0.99
+
+
+def test_order_search_stays_in_bounds():
+    rng = np.random.default_rng(6)
+    t = np.arange(131)
+    y = 1000 + 300 * np.sin(2 * np.pi * t / 52) + rng.normal(scale=30, size=131)
+    best, n_models = arima.select_order(y, 52)
+    o = best.order
+    assert o.p <= 3 and o.q <= 3 and o.P <= 2 and o.Q <= 2 and o.D <= 1 and o.d <= 2
+    assert n_models >= 4
+
+
+def test_adf_example_and_untestable_series():
+    res = unitroot.adf_test(np.array([3, 1, 4, 1, 5, 9, 2, 6, 5, 3.0]), max_lag=0)
+    assert res["adf_stat"] == pytest.approx(-3.071609, abs=1e-6)
+    with pytest.raises(ValueError):
+        unitroot.adf_test(np.full(20, 5.0))
+    with pytest.raises(ValueError):
+        unitroot.adf_test(np.array([1.0, 2.0, 3.0]))
+
+
+def test_adf_rejection_rate_on_random_walks():
+    rng = np.random.default_rng(7)
+    stats = [unitroot.adf_test(np.cumsum(rng.normal(size=100)), max_lag=0)
+             for _ in range(400)]
+    rate = np.mean([s["adf_stat"] < s["crit_5pct"] for s in stats])
+    assert 0.02 < rate < 0.09
+    stationary = unitroot.adf_test(rng.normal(size=200))
+    assert stationary["p_value"] < 0.05
