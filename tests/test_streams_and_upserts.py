@@ -97,6 +97,9 @@ def test_stream_restart_and_replay_give_the_batch_result(spark):
     commits = os.path.join(paths.checkpoint, "commits")
     last = max(int(f) for f in os.listdir(commits) if f.isdigit())
     os.remove(os.path.join(commits, str(last)))
+    crc = os.path.join(commits, f".{last}.crc")
+    if os.path.exists(crc):
+        os.remove(crc)
     feed.run_to_end(feed.start_latest_sales(spark, landing, t.stores, paths,
                                             max_files_per_trigger=1))
     assert_rows_equal(_sorted(feed.read_result(spark, paths, feed.FEED_SCHEMA)), expected)
