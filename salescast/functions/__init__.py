@@ -12,6 +12,7 @@ from salescast.functions.columns import (
     is_friday,
     iso_week,
     one_hot,
+    parse_date,
     scale_units,
     sum_or_zero,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "is_friday",
     "iso_week",
     "one_hot",
+    "parse_date",
     "scale_units",
     "sum_or_zero",
 ]

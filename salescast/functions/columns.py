@@ -22,6 +22,11 @@ def is_friday(date: str | Column) -> Column:
     return F.dayofweek(_col(date)) == 6
 
 
+def parse_date(text: str | Column, fmt: str = "yyyy-MM-dd") -> Column:
+    """ISO date text to a date (null when it does not parse)."""
+    return F.try_to_date(_col(text), fmt)
+
+
 def calendar_year(date: str | Column) -> Column:
     """Calendar year as int."""
     return F.year(_col(date)).cast("int")

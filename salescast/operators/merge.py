@@ -32,10 +32,19 @@ MODEL_COLUMNS = ["date", "weekly_sales", *PREDICTORS]
 
 
 def join_features(rows: DataFrame, features: DataFrame) -> DataFrame:
-    """Left equi-join on (store, date, is_holiday) to the indicator table,
-    carrying the four indicators and not the markdowns."""
-    f = distinct_store_features(features).select("store", "date", "is_holiday", *INDICATORS)
-    return rows.join(f, ["store", "date", "is_holiday"], "left")
+    """Left join to the indicator table on (store, date) with equal holiday
+    flags, carrying the four indicators and not the markdowns.
+
+    The flag is a join condition rather than a key, so rows partitioned by
+    (store, date) - as the current sales rows of ``merged_sales`` are -
+    join without another shuffle. A null or differing flag finds no row.
+    """
+    f = distinct_store_features(features).select(
+        F.col("store").alias("_f_store"), F.col("date").alias("_f_date"),
+        F.col("is_holiday").alias("_f_flag"), *INDICATORS)
+    cond = ((rows["store"] == f["_f_store"]) & (rows["date"] == f["_f_date"])
+            & F.coalesce(rows["is_holiday"] == f["_f_flag"], F.lit(False)))
+    return rows.join(f, cond, "left").drop("_f_store", "_f_date", "_f_flag")
 
 
 def join_stores(rows: DataFrame, stores: DataFrame) -> DataFrame:
@@ -49,8 +58,14 @@ def merge_sales(current: DataFrame, features: DataFrame, stores: DataFrame) -> D
 
 
 def merged_sales(sales: DataFrame, features: DataFrame, stores: DataFrame) -> DataFrame:
-    """Merged rows built from the raw feed (current rows first)."""
-    return merge_sales(current_sales(sales), features, stores)
+    """Merged rows built from the raw feed.
+
+    The feed is hash-partitioned by (store, date): the latest-record
+    aggregation on (store, dept, date) and the indicator join on
+    (store, date) both use that partitioning, so the feed is shuffled once.
+    """
+    current = current_sales(sales.repartition("store", "date"))
+    return merge_sales(current, features, stores)
 
 
 def encode_predictors(rows: DataFrame) -> DataFrame:

@@ -38,6 +38,18 @@ def _to_double_or_zero(col: str) -> F.Column:
     return F.coalesce(F.col(col).cast("double"), F.lit(0.0))
 
 
+def sales_in_year(rows: DataFrame, year: int) -> DataFrame:
+    """Rows dated in one calendar year, as a date range that reaches the
+    Parquet scan as pushed filters."""
+    first, last = f"{year:04d}-01-01", f"{year:04d}-12-31"
+    return rows.where(F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+
+
+def store_types(merged: DataFrame) -> DataFrame:
+    """Distinct (store, type) pairs."""
+    return merged.select("store", "type").distinct()
+
+
 def yearly_sales(current: DataFrame) -> DataFrame:
     """Total sales per calendar year, in millions."""
     return (

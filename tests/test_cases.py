@@ -193,3 +193,39 @@ def test_random_split_depends_only_on_key(spark):
     assert joined.where(F.col("is_test") != F.col("t2")).count() == 0
     share = a.agg(F.avg(F.col("is_test").cast("double"))).collect()[0][0]
     assert abs(share - 0.3) < 0.02
+
+
+def test_csv_dialect_bare_cr_na_and_booleans(spark, tmp_path):
+    from salescast.sources import read_csv
+    from salescast.sources.schemas import STORE_FEATURES_SCHEMA
+    # Made-up indicator rows in the delivered CSV dialect: bare carriage
+    # returns between records, NA for missing values, TRUE/FALSE flags.
+    text = ("Store,Date,Temperature,Fuel_Price,MarkDown1,MarkDown2,MarkDown3,MarkDown4,"
+            "MarkDown5,CPI,Unemployment,IsHoliday\r"
+            "1,2010-02-05,42.31,2.572,NA,NA,NA,NA,NA,211.0963582,8.106,FALSE\r"
+            "1,2010-02-12,38.51,2.548,NA,NA,NA,NA,NA,211.2421698,8.106,TRUE\r")
+    path = tmp_path / "features.csv"
+    path.write_bytes(text.encode())
+    df = read_csv(spark, str(path), STORE_FEATURES_SCHEMA)
+    rows = df.collect()
+    assert len(rows) == 2
+    assert rows[0].markdown1 is None and rows[0].cpi == pytest.approx(211.0963582)
+    assert [r.is_holiday for r in rows] == [False, True]
+    assert rows[1].date == d("2010-02-12")
+
+
+def test_year_filter_reaches_the_scan(spark, small_dir):
+    from salescast.operators.reports import sales_in_year
+    from salescast.sources import RetailTables
+    df = sales_in_year(RetailTables.load(spark, small_dir).weekly_sales, 2016)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "date" in plan.split("PushedFilters")[1][:200]
+    years = {r[0] for r in df.select(F.year("date")).distinct().collect()}
+    assert years == {2016}
+
+
+def test_parse_date_text(spark):
+    from salescast.functions import parse_date
+    df = spark.createDataFrame([("2012-10-26",), ("bad",)], "t string")
+    got = [r[0] for r in df.select(parse_date("t")).collect()]
+    assert got == [d("2012-10-26"), None]
