@@ -18,7 +18,9 @@ def duplicate_sales_keys(sales: DataFrame) -> DataFrame:
     """Keys delivered more than once: record count, distinct records and
     the arrival span. Two aggregation levels replace a distinct count;
     grouping treats nulls as equal."""
-    per_record = sales.groupBy(*SALES_COLUMNS).agg(F.count("*").alias("_c"))
+    # Partitioned by key first, so both aggregation levels share one shuffle.
+    per_record = sales.repartition(*SALES_KEY).groupBy(*SALES_COLUMNS).agg(
+        F.count("*").alias("_c"))
     return (
         per_record.groupBy(*SALES_KEY)
         .agg(
@@ -37,7 +39,7 @@ def sales_corrections(sales: DataFrame) -> DataFrame:
     Records are first reduced to one amount per (key, instant) - the
     greatest, nulls lowest - so the first and final versions are unique.
     """
-    per_instant = sales.groupBy(*SALES_KEY, "received_at").agg(
+    per_instant = sales.repartition(*SALES_KEY).groupBy(*SALES_KEY, "received_at").agg(
         F.max("weekly_sales").alias("_amount"))
     return (
         per_instant.groupBy(*SALES_KEY)
@@ -69,7 +71,8 @@ def late_rows_by_week(sales: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFram
 
 def feature_duplicates(features: DataFrame) -> DataFrame:
     """Store-weeks delivered more than once and whether the copies agree."""
-    per_row = features.groupBy(*features.columns).agg(F.count("*").alias("_c"))
+    per_row = features.repartition("store", "date").groupBy(*features.columns).agg(
+        F.count("*").alias("_c"))
     return (
         per_row.groupBy("store", "date")
         .agg(F.sum("_c").alias("n_rows"), F.count("*").alias("_distinct"))

@@ -86,17 +86,25 @@ def adf_test(y: np.ndarray, max_lag: int | None = None) -> dict:
         cols += [dy[rows - j] for j in range(1, k + 1)]
         return dy[rows], np.column_stack(cols)
 
+    # The candidate models are nested on one common sample, so one QR of
+    # the largest design gives every model's residual sum of squares.
     best_k, best_aic = 0, math.inf
+    target, x = design(max_lag, max_lag)
+    nobs = len(target)
+    q, r = np.linalg.qr(x)
+    qty = q.T @ target
+    total = float(target @ target)
+    scale = np.abs(np.diag(r))
+    tol = max(scale.max(), 1.0) * 1e-10 * x.shape[0]
     for k in range(max_lag + 1):
-        target, x = design(k, max_lag)
-        nobs = len(target)
-        if nobs <= x.shape[1]:
+        p = 2 + k
+        if nobs <= p or np.any(scale[:p] <= tol):
             continue
-        _, ssr, _ = _ols(target, x)
+        ssr = total - float(qty[:p] @ qty[:p])
         if ssr <= 0:
             continue
         llf = -nobs / 2.0 * (math.log(2 * math.pi) + math.log(ssr / nobs) + 1)
-        aic = -2 * llf + 2 * x.shape[1]
+        aic = -2 * llf + 2 * p
         if aic < best_aic:
             best_k, best_aic = k, aic
     target, x = design(best_k, best_k)

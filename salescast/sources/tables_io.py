@@ -69,9 +69,11 @@ def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
     cols = schema.fieldNames()
     updates = updates.select(*cols)
     if path_exists(spark, table_path):
-        touched = updates.select(partition_col).distinct()
-        existing = read_written(spark, table_path, schema).join(
-            touched, partition_col, "left_semi")
+        # The touched partition values (weeks) are bounded by the calendar;
+        # as literals they prune the table scan to those partitions.
+        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
+        existing = read_written(spark, table_path, schema).where(
+            F.col(partition_col).isin(touched))
         merged = combine(existing.unionByName(updates))
     else:
         merged = combine(updates)

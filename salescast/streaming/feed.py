@@ -111,8 +111,12 @@ def start_latest_sales(spark: SparkSession, source: str, stores: DataFrame,
     table, upserting every micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, paths.result, paths.staging("latest", batch_id),
-                          valid_sales(batch, stores), FEED_SCHEMA, "date", latest_per_key)
+        batch = batch.persist()
+        try:
+            upsert_partitions(spark, paths.result, paths.staging("latest", batch_id),
+                              valid_sales(batch, stores), FEED_SCHEMA, "date", latest_per_key)
+        finally:
+            batch.unpersist()
 
     return _run(read_feed(spark, source, max_files_per_trigger), handle, paths,
                 "weekly_sales_latest", available_now)
@@ -131,13 +135,17 @@ def start_store_week_totals(spark: SparkSession, source: str, paths: StreamPaths
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_partitions(spark, paths.state, paths.staging("state", batch_id), batch,
-                          FEED_SCHEMA, "date", latest_per_key)
-        touched = batch.select("date").distinct()
-        current = read_written(spark, paths.state, FEED_SCHEMA).join(touched, "date",
-                                                                     "left_semi")
-        totals = store_week_totals(current).select(*TOTALS_SCHEMA.fieldNames())
-        write_partitions(totals, paths.result, "date")
+        batch = batch.persist()
+        try:
+            upsert_partitions(spark, paths.state, paths.staging("state", batch_id), batch,
+                              FEED_SCHEMA, "date", latest_per_key)
+            touched = [r[0] for r in batch.select("date").distinct().collect()]
+            current = read_written(spark, paths.state, FEED_SCHEMA).where(
+                F.col("date").isin(touched))
+            totals = store_week_totals(current).select(*TOTALS_SCHEMA.fieldNames())
+            write_partitions(totals, paths.result, "date")
+        finally:
+            batch.unpersist()
 
     return _run(read_feed(spark, source, max_files_per_trigger), handle, paths,
                 "store_week_totals", available_now)
@@ -155,14 +163,19 @@ def start_late_rows_by_week(spark: SparkSession, source: str, paths: StreamPaths
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        late = late_records(batch, days)
-        upsert_partitions(spark, paths.state, paths.staging("late", batch_id), late,
-                          LATE_SCHEMA, "date", lambda df: df.dropDuplicates())
-        touched = late.select("date").distinct()
-        rows = read_written(spark, paths.state, LATE_SCHEMA).join(touched, "date", "left_semi")
-        counts = rows.groupBy("date").agg(F.count("*").alias("n_late"),
-                                          F.max("delay_days").alias("max_delay_days"))
-        write_partitions(counts.select(*LATE_BY_WEEK_SCHEMA.fieldNames()), paths.result, "date")
+        late = late_records(batch, days).persist()
+        try:
+            upsert_partitions(spark, paths.state, paths.staging("late", batch_id), late,
+                              LATE_SCHEMA, "date", lambda df: df.dropDuplicates())
+            touched = [r[0] for r in late.select("date").distinct().collect()]
+            rows = read_written(spark, paths.state, LATE_SCHEMA).where(
+                F.col("date").isin(touched))
+            counts = rows.groupBy("date").agg(F.count("*").alias("n_late"),
+                                              F.max("delay_days").alias("max_delay_days"))
+            write_partitions(counts.select(*LATE_BY_WEEK_SCHEMA.fieldNames()), paths.result,
+                             "date")
+        finally:
+            late.unpersist()
 
     return _run(read_feed(spark, source, max_files_per_trigger), handle, paths,
                 "late_rows_by_week", available_now)
