@@ -197,38 +197,65 @@ def approx_group_quantiles(rows: DataFrame, group: str, value: str,
 def correlation_matrix(merged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair, pairwise complete.
 
-    Every row is expanded to one (pair, x, y) entry per unordered pair and
-    one partial aggregation computes the co-moments per pair: a few simple
-    aggregates per group instead of hundreds in one row, which keeps the
-    aggregation inside generated code. Null when fewer than two complete
-    pairs or a zero variance.
+    Rows are grouped by their null pattern (which columns are present);
+    real data has only a handful of patterns. Pass one computes per pattern
+    the count, means and extremes of the present columns; pass two the
+    centred co-moments of every column pair. For a pair, the patterns where
+    both columns are present are combined with the parallel update of
+    Chan et al. (1979), so each correlation uses exactly the rows where both
+    values exist. Null when fewer than two such rows or a column is
+    constant on them. Only per-pattern summaries reach the driver.
     """
     columns = columns or CORRELATION_COLUMNS
-    pairs = [(x, y) for i, x in enumerate(columns) for y in columns[i:]]
+    k = len(columns)
     data = merged.select(*[F.col(c).cast("double").alias(c) for c in columns])
-    entries = F.array(*[
-        F.struct(F.lit(k).alias("pair"), F.col(x).alias("x"), F.col(y).alias("y"))
-        for k, (x, y) in enumerate(pairs)
-    ])
-    moments = data.select(F.inline(entries)).groupBy("pair").agg(
-        F.regr_count("y", "x").alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-    )
-    ok = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
-    corr = F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy")))
-    xs = F.array(*[F.lit(x) for x, _ in pairs])
-    ys = F.array(*[F.lit(y) for _, y in pairs])
-    named = moments.select(
-        F.element_at(xs, F.col("pair") + 1).alias("a"),
-        F.element_at(ys, F.col("pair") + 1).alias("b"),
-        corr.alias("corr"),
-    )
-    forward = named.select(F.col("a").alias("col_x"), F.col("b").alias("col_y"), "corr")
-    backward = named.where(F.col("a") != F.col("b")).select(
-        F.col("b").alias("col_x"), F.col("a").alias("col_y"), "corr")
-    return forward.unionByName(backward)
+    mask = sum(F.when(F.col(c).isNotNull(), F.lit(1 << i)).otherwise(F.lit(0))
+               for i, c in enumerate(columns))
+    data = data.withColumn("_mask", mask)
+    first = data.groupBy("_mask").agg(
+        F.count("*").alias("_n"),
+        *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)],
+        *[F.min(c).alias(f"_lo{i}") for i, c in enumerate(columns)],
+        *[F.max(c).alias(f"_hi{i}") for i, c in enumerate(columns)],
+    ).collect()
+    means = merged.sparkSession.createDataFrame(
+        [(r["_mask"], *[r[f"_m{i}"] for i in range(k)]) for r in first],
+        "_mask int, " + ", ".join(f"_m{i} double" for i in range(k)))
+    pairs = [(i, j) for i in range(k) for j in range(i, k)]
+    centred = [F.col(c) - F.col(f"_m{i}") for i, c in enumerate(columns)]
+    second = {r["_mask"]: r for r in data.join(F.broadcast(means), "_mask").groupBy("_mask").agg(
+        *[F.sum(centred[i] * centred[j]).alias(f"_c{i}_{j}") for i, j in pairs]).collect()}
+
+    def combined(i: int, j: int):
+        both = [r for r in first if r["_mask"] >> i & 1 and r["_mask"] >> j & 1]
+        n = sum(r["_n"] for r in both)
+        if n < 2:
+            return None
+        mi = sum(r["_n"] * r[f"_m{i}"] for r in both) / n
+        mj = sum(r["_n"] * r[f"_m{j}"] for r in both) / n
+
+        def comoment(a, b, ma, mb):
+            key = f"_c{min(a, b)}_{max(a, b)}"
+            return sum(second[r["_mask"]][key] + r["_n"] * (r[f"_m{a}"] - ma) * (r[f"_m{b}"] - mb)
+                       for r in both)
+
+        def constant(a):
+            return min(r[f"_lo{a}"] for r in both) == max(r[f"_hi{a}"] for r in both)
+
+        if constant(i) or constant(j):
+            return None
+        cxx, cyy = comoment(i, i, mi, mi), comoment(j, j, mj, mj)
+        if cxx <= 0 or cyy <= 0:
+            return None
+        return comoment(i, j, mi, mj) / (cxx * cyy) ** 0.5
+
+    out = []
+    for i, j in pairs:
+        c = combined(i, j)
+        out.append((columns[i], columns[j], c))
+        if i != j:
+            out.append((columns[j], columns[i], c))
+    return merged.sparkSession.createDataFrame(out, "col_x string, col_y string, corr double")
 
 
 def table_preview(sales: DataFrame, n: int = 5) -> DataFrame:
