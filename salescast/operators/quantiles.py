@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ACCURACY = 10_000
+_ACCURACY = 2_000
 _RESOLVE_DISTINCT = 50_000
 _MAX_ROUNDS = 12
 
@@ -49,51 +49,64 @@ class _Band:
         return all(self.below <= k < self.below + self.inside for k in self.ranks)
 
 
-def _band_table(spark, bands: list[_Band], group_col: str) -> DataFrame:
-    """One row per group with the array of its bands (id, lo, hi)."""
-    by_group: dict[str, list] = {}
+def _by_group(bands: list[_Band]) -> dict[str, list[tuple[int, _Band]]]:
+    out: dict[str, list[tuple[int, _Band]]] = {}
     for i, b in enumerate(bands):
-        by_group.setdefault(b.group, []).append((i, b.lo, b.hi))
-    rows = [(g, items) for g, items in by_group.items()]
-    schema = (f"{group_col} string, _bands array<struct<id:int, lo:double, hi:double>>")
-    return spark.createDataFrame(rows, schema)
+        out.setdefault(b.group, []).append((i, b))
+    return out
+
 
+def _digit(v, b: _Band):
+    """0 below the band, 1 inside, 2 above (open ends are unbounded)."""
+    below = v < F.lit(b.lo) if b.lo is not None else F.lit(False)
+    above = v > F.lit(b.hi) if b.hi is not None else F.lit(False)
+    return F.when(below, 0).when(above, 2).otherwise(1)
 
-def _position(v):
-    """-1 below the band, 0 inside, 1 above (open ends are unbounded)."""
-    def pos(b):
-        below = b["lo"].isNotNull() & (v < b["lo"])
-        above = b["hi"].isNotNull() & (v > b["hi"])
-        return F.when(below, -1).when(above, 1).otherwise(0)
-    return pos
 
+def _inside(v, b: _Band):
+    return _digit(v, b) == 1
 
-def _with_bands(data: DataFrame, bands: list[_Band], group_col: str) -> DataFrame:
-    # The band table has one row per group (a handful of columns), so it is
-    # broadcast.
-    table = _band_table(data.sparkSession, bands, group_col)
-    return data.join(F.broadcast(table), group_col)
+
+def _per_group(group_col: str, exprs: dict[str, F.Column]) -> F.Column:
+    """CASE group WHEN g THEN exprs[g] ... END, built from literals, so the
+    bands of every group are applied without a join."""
+    g = F.col(group_col)
+    out = None
+    for name, expr in exprs.items():
+        out = F.when(g == F.lit(name), expr) if out is None else out.when(g == F.lit(name), expr)
+    return out
 
 
 def _measure(data: DataFrame, bands: list[_Band], group_col: str, value_col: str) -> None:
     """Count values below and inside every band in one small grouped
-    aggregation: rows are grouped by their position relative to all bands
-    of their group, which takes at most 2 x bands + 1 distinct keys."""
+    aggregation: a row's position relative to each band of its group
+    (below, inside, above) is encoded as one base-3 integer, which takes at
+    most 2 x bands + 1 distinct values per group."""
     v = F.col(value_col)
-    keyed = _with_bands(data, bands, group_col).select(
-        group_col, v.alias("_v"),
-        F.transform("_bands", lambda b: F.struct(b["id"].alias("id"),
-                                                 _position(v)(b).alias("pos"))).alias("_key"))
-    slots = keyed.groupBy(group_col, "_key").agg(
-        F.count("*").alias("_n"), F.approx_count_distinct("_v").alias("_d")).collect()
+    groups = _by_group(bands)
+    keys = {}
+    for name, items in groups.items():
+        k = F.lit(0)
+        for _, b in items:
+            k = k * 3 + _digit(v, b)
+        keys[name] = k
+    slots = (
+        data.where(F.col(group_col).isin(list(groups)))
+        .select(group_col, v.alias("_v"), _per_group(group_col, keys).alias("_key"))
+        .groupBy(group_col, "_key")
+        .agg(F.count("*").alias("_n"), F.approx_count_distinct("_v").alias("_d"))
+        .collect()
+    )
     for b in bands:
         b.below = b.inside = b.distinct = 0
     for row in slots:
-        for entry in row["_key"]:
-            b = bands[entry["id"]]
-            if entry["pos"] < 0:
+        code = row["_key"]
+        for band_id, _ in reversed(groups[row[group_col]]):
+            code, digit = divmod(code, 3)
+            b = bands[band_id]
+            if digit == 0:
                 b.below += row["_n"]
-            elif entry["pos"] == 0:
+            elif digit == 1:
                 b.inside += row["_n"]
                 b.distinct += row["_d"]
 
@@ -102,10 +115,19 @@ def _inside_rows(data: DataFrame, bands: list[_Band], group_col: str,
                  value_col: str) -> DataFrame:
     """(band id, value) for every row inside a band."""
     v = F.col(value_col)
-    ids = F.transform(
-        F.filter("_bands", lambda b: _position(v)(b) == 0), lambda b: b["id"])
-    return _with_bands(data, bands, group_col).select(
-        F.explode(ids).alias("_band"), v.alias("_v"))
+    groups = _by_group(bands)
+    width = max(len(items) for items in groups.values())
+    slots = []
+    for k in range(width):
+        slots.append(_per_group(group_col, {
+            name: F.when(_inside(v, items[k][1]), F.lit(items[k][0]))
+            for name, items in groups.items() if k < len(items)
+        }))
+    return (
+        data.where(F.col(group_col).isin(list(groups)))
+        .select(F.explode(F.array(*slots)).alias("_band"), v.alias("_v"))
+        .where(F.col("_band").isNotNull())
+    )
 
 
 def _resolve(data: DataFrame, bands: list[_Band], group_col: str, value_col: str) -> None:
