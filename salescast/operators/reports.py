@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from salescast.functions import (
     calendar_year,
     exact_mean,
-    exact_sum,
     is_friday,
     iso_week,
     scale_units,

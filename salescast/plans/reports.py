@@ -12,7 +12,6 @@ from salescast.plans.sql_common import (
     CURRENT_SALES_CTE,
     MERGED_SALES_CTE,
     money_mean,
-    money_sum,
     money_sum_or_zero,
 )
 from salescast.sources import RetailTables
