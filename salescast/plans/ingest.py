@@ -20,7 +20,12 @@ from salescast.sources import RetailTables
 from salescast.sources import ingest as jobs
 from salescast.sources.schemas import SALES_SCHEMA
 from salescast.sources.tables import _nullable
-from salescast.sources.tables_io import read_written, write_table
+from salescast.sources.tables_io import (
+    buckets_for,
+    read_week_buckets,
+    write_table,
+    write_week_buckets,
+)
 
 UPSERT_CUTOFF = datetime(2017, 1, 1, tzinfo=timezone.utc)
 
@@ -83,9 +88,10 @@ def upsert_weekly_sales(spark: SparkSession, data_dir: str,
     base = new_work_path(spark, "weekly_sales_upsert")
     table = f"{base}/table"
     before, after = jobs.split_by_arrival(t.weekly_sales, cutoff)
-    write_table(latest_per_key(valid_sales(before, t.stores)), table, ["date"])
+    write_week_buckets(spark, latest_per_key(valid_sales(before, t.stores)), table,
+                       buckets_for(t.weekly_sales))
     jobs.upsert_weekly_sales(spark, table, f"{base}/staging-1", after, t.stores)
-    return read_written(spark, table, _nullable(SALES_SCHEMA))
+    return read_week_buckets(spark, table, _nullable(SALES_SCHEMA))
 
 
 UPSERT_WEEKLY_SALES_SQL = LATEST_VALID_SALES_SQL

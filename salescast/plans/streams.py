@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.session import new_work_path
+from salescast.sources.tables_io import buckets_for
 from salescast.sources import RetailTables
 from salescast.streaming import feed
 
@@ -20,8 +21,9 @@ def _source(data_dir: str) -> str:
 def stream_weekly_sales_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Always-current table of the latest valid record per key."""
     paths = feed.StreamPaths(new_work_path(spark, "stream_weekly_sales_latest"))
-    stores = RetailTables.load(spark, data_dir).stores
-    feed.run_to_end(feed.start_latest_sales(spark, _source(data_dir), stores, paths))
+    t = RetailTables.load(spark, data_dir)
+    feed.run_to_end(feed.start_latest_sales(spark, _source(data_dir), t.stores, paths,
+                                            store_buckets=buckets_for(t.weekly_sales)))
     return feed.read_result(spark, paths, feed.FEED_SCHEMA)
 
 
@@ -29,7 +31,9 @@ def stream_store_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total sales per store and week, kept current by late and corrected
     records."""
     paths = feed.StreamPaths(new_work_path(spark, "stream_store_week_totals"))
-    feed.run_to_end(feed.start_store_week_totals(spark, _source(data_dir), paths))
+    sales = RetailTables.load(spark, data_dir).weekly_sales
+    feed.run_to_end(feed.start_store_week_totals(spark, _source(data_dir), paths,
+                                                 store_buckets=buckets_for(sales)))
     return feed.read_result(spark, paths, feed.TOTALS_SCHEMA).select(
         "store", "date", "total_sales", "n_depts")
 
@@ -37,8 +41,10 @@ def stream_store_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_rows_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late records per sales week, counted as the feed streams in."""
     paths = feed.StreamPaths(new_work_path(spark, "stream_late_rows_by_week"))
-    feed.run_to_end(feed.start_late_rows_by_week(spark, _source(data_dir), paths))
-    return feed.read_result(spark, paths, feed.LATE_BY_WEEK_SCHEMA)
+    sales = RetailTables.load(spark, data_dir).weekly_sales
+    feed.run_to_end(feed.start_late_rows_by_week(spark, _source(data_dir), paths,
+                                                 store_buckets=buckets_for(sales)))
+    return feed.read_result(spark, paths, feed.LATE_BY_WEEK_SCHEMA, bucketed=False)
 
 
 STREAM_WEEKLY_SALES_LATEST_SQL = """

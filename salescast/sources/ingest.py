@@ -29,9 +29,12 @@ from salescast.sources.schemas import (
 from salescast.sources.tables import _nullable
 from salescast.sources.tables_io import (
     assert_unique_key,
+    buckets_for,
+    read_week_buckets,
     read_written,
-    upsert_partitions,
+    upsert_week_buckets,
     write_table,
+    write_week_buckets,
 )
 
 QUARANTINE_SCHEMA_EXTRA = "reason"
@@ -61,10 +64,11 @@ def ingest_weekly_sales(spark: SparkSession, raw: DataFrame, stores: DataFrame,
                         out_path: str, quarantine_path: str) -> DataFrame:
     """Clean sales table: invalid records set aside with their reason, and
     the latest valid record per (store, dept, date) written partitioned by
-    week."""
+    week and store bucket."""
     write_table(quarantined_sales(raw, stores), quarantine_path)
-    write_table(latest_per_key(valid_sales(raw, stores)), out_path, ["date"])
-    return read_written(spark, out_path, _nullable(SALES_SCHEMA))
+    write_week_buckets(spark, latest_per_key(valid_sales(raw, stores)), out_path,
+                       buckets_for(raw))
+    return read_week_buckets(spark, out_path, _nullable(SALES_SCHEMA))
 
 
 def upsert_weekly_sales(spark: SparkSession, table_path: str, staging_path: str,
@@ -77,8 +81,8 @@ def upsert_weekly_sales(spark: SparkSession, table_path: str, staging_path: str,
     older record never overwrites a newer one. Merging the same batch again
     changes nothing.
     """
-    upsert_partitions(spark, table_path, staging_path, valid_sales(batch, stores),
-                      _nullable(SALES_SCHEMA), "date", latest_per_key)
+    upsert_week_buckets(spark, table_path, staging_path, valid_sales(batch, stores),
+                        _nullable(SALES_SCHEMA), latest_per_key)
 
 
 def split_by_arrival(raw: DataFrame, cutoff: datetime) -> tuple[DataFrame, DataFrame]:

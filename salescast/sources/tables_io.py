@@ -1,8 +1,13 @@
 """Writing clean tables and merging new records into them.
 
 Tables are Parquet folders. The sales tables are partitioned by week
-(``date``): a late or corrected record touches one week, so a merge reads
-and rewrites only the touched week partitions, never the whole table.
+(``date``) and by a bucket of the store number: a late or corrected record
+touches one bucket of one week, so a merge reads and rewrites only the
+touched (week, bucket) partitions, never the whole table or a whole week.
+The number of buckets is chosen when a table is created, from the size of
+its input (about ``TARGET_PARTITION_BYTES`` per week and bucket), and kept
+in a small metadata file beside the data so later merges use the same
+layout. All departments of a store-week share a partition.
 """
 
 from __future__ import annotations
@@ -12,7 +17,99 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
+
+BUCKET = "store_bucket"
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+_META = "_salescast_layout"
+
+
+def with_store_bucket(df: DataFrame, buckets: int) -> DataFrame:
+    """Add the store bucket partition column."""
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64("store"), F.lit(buckets)).cast("int"))
+
+
+def bucketed_schema(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(BUCKET, IntegerType(), True)])
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def input_bytes(df: DataFrame) -> int:
+    """Total size of the files a DataFrame reads (file metadata only)."""
+    total = 0
+    for f in df.inputFiles():
+        fs, p = _fs(df.sparkSession, f)
+        total += fs.getFileStatus(p).getLen()
+    return total
+
+
+def buckets_for(sales: DataFrame) -> int:
+    """Store buckets for a table built from the ``sales`` input: its file
+    size from metadata, its number of weeks from the date range (one
+    aggregation over the date column)."""
+    row = sales.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).collect()[0]
+    weeks = 1 if row["lo"] is None else (row["hi"] - row["lo"]).days // 7 + 1
+    return choose_buckets(input_bytes(sales), weeks)
+
+
+def choose_buckets(n_bytes: int, n_weeks: int) -> int:
+    """Store buckets so a (week, bucket) partition holds about
+    ``TARGET_PARTITION_BYTES`` of input."""
+    per_week = n_bytes / max(n_weeks, 1)
+    return max(1, int(-(-per_week // TARGET_PARTITION_BYTES)))
+
+
+def write_layout(spark: SparkSession, table_path: str, buckets: int) -> None:
+    fs, p = _fs(spark, f"{table_path}/{_META}")
+    out = fs.create(p, True)
+    out.write(bytearray(str(buckets).encode()))
+    out.close()
+
+
+def read_layout(spark: SparkSession, table_path: str) -> int:
+    fs, p = _fs(spark, f"{table_path}/{_META}")
+    stream = fs.open(p)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+    value = int(reader.readLine())
+    reader.close()
+    return value
+
+
+def write_week_buckets(spark: SparkSession, df: DataFrame, path: str, buckets: int) -> None:
+    """Write a sales-like table partitioned by (week, store bucket)."""
+    write_table(with_store_bucket(df, buckets), path, ["date", BUCKET])
+    write_layout(spark, path, buckets)
+
+
+def read_week_buckets(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a (week, store bucket) table with ``schema`` (no bucket column)."""
+    return read_written(spark, path, bucketed_schema(schema)).select(*schema.fieldNames())
+
+
+def upsert_week_buckets(spark: SparkSession, table_path: str, staging_path: str,
+                        updates: DataFrame, schema: StructType,
+                        combine: Callable[[DataFrame], DataFrame],
+                        buckets: int = 1) -> None:
+    """Merge ``updates`` (``schema`` columns) into a (week, store bucket)
+    table, creating it with ``buckets`` buckets when it does not exist."""
+    if path_exists(spark, f"{table_path}/{_META}"):
+        buckets = read_layout(spark, table_path)
+    else:
+        write_layout(spark, table_path, buckets)
+    cols = schema.fieldNames()
+
+    def combine_keep_bucket(rows: DataFrame) -> DataFrame:
+        return with_store_bucket(combine(rows.drop(BUCKET)).select(*cols), buckets)
+
+    upsert_partitions(spark, table_path, staging_path,
+                      with_store_bucket(updates.select(*cols), buckets),
+                      bucketed_schema(schema), ["date", BUCKET], combine_keep_bucket)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -31,11 +128,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     writer.parquet(path)
 
 
-def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace only the partitions of ``path`` present in ``df``."""
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
+     .partitionBy(*partition_cols)
      .parquet(path))
 
 
@@ -53,32 +150,37 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
-                      updates: DataFrame, schema: StructType, partition_col: str,
+                      updates: DataFrame, schema: StructType, partition_cols: list[str],
                       combine: Callable[[DataFrame], DataFrame]) -> None:
     """Merge ``updates`` into a partitioned table, rewriting only the
     partitions the updates touch.
 
+    ``schema`` includes the partition columns, which ``updates`` carry.
     ``combine`` reduces existing rows of the touched partitions plus the
-    updates to the rows to keep (for example, the latest record per key);
-    it must be idempotent, so that merging the same updates twice changes
-    nothing and a replayed micro-batch is harmless. The combined rows are
-    first written to ``staging_path`` - Spark cannot overwrite the files it
-    is reading - and then replace the touched partitions with dynamic
-    partition overwrite.
+    updates to the rows to keep (for example, the latest record per key),
+    keeping the partition columns; it must be idempotent, so that merging
+    the same updates twice changes nothing and a replayed micro-batch is
+    harmless. The combined rows are first written to ``staging_path`` -
+    Spark cannot overwrite the files it is reading - and then replace the
+    touched partitions with dynamic partition overwrite.
     """
     cols = schema.fieldNames()
     updates = updates.select(*cols)
     if path_exists(spark, table_path):
-        # The touched partition values (weeks) are bounded by the calendar;
-        # as literals they prune the table scan to those partitions.
-        touched = [r[0] for r in updates.select(partition_col).distinct().collect()]
-        existing = read_written(spark, table_path, schema).where(
-            F.col(partition_col).isin(touched))
+        # Touched partitions number at most weeks x buckets, a count set by
+        # the calendar and the table's size in partition-sized pieces.
+        touched = updates.select(*partition_cols).distinct().collect()
+        keys = spark.createDataFrame([tuple(r) for r in touched],
+                                     StructType([schema[c] for c in partition_cols]))
+        existing = read_written(spark, table_path, schema)
+        for i, c in enumerate(partition_cols):
+            existing = existing.where(F.col(c).isin(sorted({r[i] for r in touched})))
+        existing = existing.join(F.broadcast(keys), partition_cols, "left_semi")
         merged = combine(existing.unionByName(updates))
     else:
         merged = combine(updates)
-    write_table(merged.select(*cols), staging_path, [partition_col])
-    write_partitions(read_written(spark, staging_path, schema), table_path, partition_col)
+    write_table(merged.select(*cols), staging_path, partition_cols)
+    write_partitions(read_written(spark, staging_path, schema), table_path, partition_cols)
 
 
 def assert_unique_key(df: DataFrame, key: list[str], not_null: list[str], name: str) -> None:

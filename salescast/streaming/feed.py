@@ -38,9 +38,14 @@ from salescast.operators.reports import store_week_totals
 from salescast.sources.schemas import SALES_SCHEMA
 from salescast.sources.tables import _nullable
 from salescast.sources.tables_io import (
+    BUCKET,
+    bucketed_schema,
     path_exists,
+    read_layout,
+    read_week_buckets,
     read_written,
-    upsert_partitions,
+    upsert_week_buckets,
+    with_store_bucket,
     write_partitions,
 )
 
@@ -106,15 +111,17 @@ def _run(stream: DataFrame, handler, paths: StreamPaths, name: str,
 
 def start_latest_sales(spark: SparkSession, source: str, stores: DataFrame,
                        paths: StreamPaths, max_files_per_trigger: int | None = None,
-                       available_now: bool = True) -> StreamingQuery:
+                       available_now: bool = True, store_buckets: int = 1) -> StreamingQuery:
     """Keep the latest valid record per (store, dept, date) in the result
-    table, upserting every micro-batch."""
+    table (partitioned by week and store bucket), upserting every
+    micro-batch."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            upsert_partitions(spark, paths.result, paths.staging("latest", batch_id),
-                              valid_sales(batch, stores), FEED_SCHEMA, "date", latest_per_key)
+            upsert_week_buckets(spark, paths.result, paths.staging("latest", batch_id),
+                                valid_sales(batch, stores), FEED_SCHEMA, latest_per_key,
+                                store_buckets)
         finally:
             batch.unpersist()
 
@@ -124,26 +131,32 @@ def start_latest_sales(spark: SparkSession, source: str, stores: DataFrame,
 
 def start_store_week_totals(spark: SparkSession, source: str, paths: StreamPaths,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            store_buckets: int = 1) -> StreamingQuery:
     """Maintain total sales per (store, week): a restatement replaces its
     key's earlier amount and a late record updates its week.
 
-    State: the latest record per key (no validation), partitioned by week.
+    State: the latest record per key (no validation), partitioned by week
+    and store bucket, so all departments of a store-week share a partition.
     Every micro-batch merges into the state, then recomputes the totals of
-    the touched weeks from the state and replaces those week partitions of
-    the result.
+    the touched (week, bucket) partitions from the state and replaces those
+    partitions of the result.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            upsert_partitions(spark, paths.state, paths.staging("state", batch_id), batch,
-                              FEED_SCHEMA, "date", latest_per_key)
-            touched = [r[0] for r in batch.select("date").distinct().collect()]
-            current = read_written(spark, paths.state, FEED_SCHEMA).where(
-                F.col("date").isin(touched))
-            totals = store_week_totals(current).select(*TOTALS_SCHEMA.fieldNames())
-            write_partitions(totals, paths.result, "date")
+            upsert_week_buckets(spark, paths.state, paths.staging("state", batch_id), batch,
+                                FEED_SCHEMA, latest_per_key, store_buckets)
+            buckets = read_layout(spark, paths.state)
+            touched = with_store_bucket(batch, buckets).select("date", BUCKET).distinct()
+            state = read_written(spark, paths.state, bucketed_schema(FEED_SCHEMA))
+            current = state.where(F.col("date").isin(
+                [r[0] for r in touched.select("date").distinct().collect()])).join(
+                F.broadcast(touched), ["date", BUCKET], "left_semi")
+            totals = with_store_bucket(
+                store_week_totals(current).select(*TOTALS_SCHEMA.fieldNames()), buckets)
+            write_partitions(totals, paths.result, ["date", BUCKET])
         finally:
             batch.unpersist()
 
@@ -154,7 +167,8 @@ def start_store_week_totals(spark: SparkSession, source: str, paths: StreamPaths
 def start_late_rows_by_week(spark: SparkSession, source: str, paths: StreamPaths,
                             days: int = LATE_AFTER_DAYS,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            store_buckets: int = 1) -> StreamingQuery:
     """Count, per sales week, the distinct records that arrived more than
     ``days`` days after the week's date, with the largest delay.
 
@@ -165,15 +179,15 @@ def start_late_rows_by_week(spark: SparkSession, source: str, paths: StreamPaths
     def handle(batch: DataFrame, batch_id: int) -> None:
         late = late_records(batch, days).persist()
         try:
-            upsert_partitions(spark, paths.state, paths.staging("late", batch_id), late,
-                              LATE_SCHEMA, "date", lambda df: df.dropDuplicates())
+            upsert_week_buckets(spark, paths.state, paths.staging("late", batch_id), late,
+                                LATE_SCHEMA, lambda df: df.dropDuplicates(), store_buckets)
             touched = [r[0] for r in late.select("date").distinct().collect()]
-            rows = read_written(spark, paths.state, LATE_SCHEMA).where(
+            rows = read_week_buckets(spark, paths.state, LATE_SCHEMA).where(
                 F.col("date").isin(touched))
             counts = rows.groupBy("date").agg(F.count("*").alias("n_late"),
                                               F.max("delay_days").alias("max_delay_days"))
             write_partitions(counts.select(*LATE_BY_WEEK_SCHEMA.fieldNames()), paths.result,
-                             "date")
+                             ["date"])
         finally:
             late.unpersist()
 
@@ -181,10 +195,14 @@ def start_late_rows_by_week(spark: SparkSession, source: str, paths: StreamPaths
                 "late_rows_by_week", available_now)
 
 
-def read_result(spark: SparkSession, paths: StreamPaths, schema: StructType) -> DataFrame:
-    """The result table of a streaming job (empty before its first write)."""
+def read_result(spark: SparkSession, paths: StreamPaths, schema: StructType,
+                bucketed: bool = True) -> DataFrame:
+    """The result table of a streaming job (empty before its first write);
+    ``bucketed`` when it is partitioned by week and store bucket."""
     if not path_exists(spark, paths.result):
         return spark.createDataFrame([], schema)
+    if bucketed:
+        return read_week_buckets(spark, paths.result, schema)
     return read_written(spark, paths.result, schema)
 
 

@@ -13,7 +13,7 @@ from salescast.sources import RetailTables
 from salescast.sources.ingest import split_by_arrival, upsert_weekly_sales
 from salescast.sources.schemas import SALES_SCHEMA
 from salescast.sources.tables import _nullable
-from salescast.sources.tables_io import read_written, write_table
+from salescast.sources.tables_io import read_layout, read_week_buckets, write_week_buckets
 from salescast.streaming import feed
 from tests.conftest import assert_rows_equal, sf_dir
 
@@ -25,21 +25,23 @@ def _sorted(df):
 def test_upsert_equals_batch_for_any_cutoff_and_is_idempotent(spark):
     t = RetailTables.load(spark, sf_dir("sf0.001"))
     expected = _sorted(latest_valid_sales(t.weekly_sales, t.stores))
-    for cutoff in (dt.datetime(2016, 3, 1, tzinfo=dt.timezone.utc),
-                   dt.datetime(2017, 6, 1, tzinfo=dt.timezone.utc)):
+    schema = _nullable(SALES_SCHEMA)
+    for cutoff, buckets in ((dt.datetime(2016, 3, 1, tzinfo=dt.timezone.utc), 1),
+                            (dt.datetime(2017, 6, 1, tzinfo=dt.timezone.utc), 3)):
         base = tempfile.mkdtemp(prefix="upsert-")
         table = os.path.join(base, "table")
         before, after = split_by_arrival(t.weekly_sales, cutoff)
-        write_table(latest_valid_sales(before, t.stores), table, ["date"])
+        write_week_buckets(spark, latest_valid_sales(before, t.stores), table, buckets)
         upsert_weekly_sales(spark, table, os.path.join(base, "s1"), after, t.stores)
-        got = _sorted(read_written(spark, table, _nullable(SALES_SCHEMA)))
+        assert read_layout(spark, table) == buckets
+        got = _sorted(read_week_buckets(spark, table, schema))
         assert_rows_equal(got, expected)
         # Merging the same batch again changes nothing.
         upsert_weekly_sales(spark, table, os.path.join(base, "s2"), after, t.stores)
-        assert_rows_equal(_sorted(read_written(spark, table, _nullable(SALES_SCHEMA))), expected)
+        assert_rows_equal(_sorted(read_week_buckets(spark, table, schema)), expected)
         # An older batch never overwrites newer records.
         upsert_weekly_sales(spark, table, os.path.join(base, "s3"), before, t.stores)
-        assert_rows_equal(_sorted(read_written(spark, table, _nullable(SALES_SCHEMA))), expected)
+        assert_rows_equal(_sorted(read_week_buckets(spark, table, schema)), expected)
 
 
 def _land_in_pieces(spark, data_dir, folder, pieces):
@@ -85,7 +87,7 @@ def test_stream_restart_and_replay_give_the_batch_result(spark):
     # First run sees half of the files, then stops.
     land(len(files) // 2)
     feed.run_to_end(feed.start_latest_sales(spark, landing, t.stores, paths,
-                                            max_files_per_trigger=1))
+                                            max_files_per_trigger=1, store_buckets=2))
     # The rest arrives; a restart continues from the checkpoint.
     land(len(files))
     feed.run_to_end(feed.start_latest_sales(spark, landing, t.stores, paths,
@@ -103,3 +105,22 @@ def test_stream_restart_and_replay_give_the_batch_result(spark):
     feed.run_to_end(feed.start_latest_sales(spark, landing, t.stores, paths,
                                             max_files_per_trigger=1))
     assert_rows_equal(_sorted(feed.read_result(spark, paths, feed.FEED_SCHEMA)), expected)
+
+
+def test_store_week_totals_stream_in_pieces(spark):
+    from salescast.operators.current import current_sales
+    from salescast.operators.reports import store_week_totals
+    data_dir = sf_dir("sf0.001")
+    sales = RetailTables.load(spark, data_dir).weekly_sales
+    expected = _sorted(store_week_totals(current_sales(sales)).select(
+        "store", "date", "total_sales", "n_depts"))
+    scratch = tempfile.mkdtemp(prefix="stream-totals-")
+    pieces = _land_in_pieces(spark, data_dir, os.path.join(scratch, "staged"), 3)
+    paths = feed.StreamPaths(os.path.join(scratch, "job"))
+    source = os.path.join(scratch, "staged", "part-*")
+    feed.run_to_end(feed.start_store_week_totals(spark, source, paths, max_files_per_trigger=1,
+                                                 store_buckets=3))
+    got = _sorted(feed.read_result(spark, paths, feed.TOTALS_SCHEMA).select(
+        "store", "date", "total_sales", "n_depts"))
+    assert len(pieces) == 3
+    assert_rows_equal(got, expected)
