@@ -3,8 +3,8 @@ this package to Python workers."""
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
 import uuid
 import zipfile
 
@@ -71,28 +71,38 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 _SHIPPED: set[str] = set()
 
 
+def _package_zip() -> bytes:
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(package_dir):
+            if "__pycache__" in folder:
+                continue
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    return buffer.getvalue()
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make ``salescast`` importable in Python workers.
 
     Grouped pandas functions are pickled by reference, so workers must be
-    able to import this package. The package is zipped once per Spark
-    application and added with ``addPyFile``, as ``--py-files`` would.
+    able to import this package. Once per Spark application the package is
+    zipped, written to the shared checkpoint folder and added with
+    ``addPyFile``, as ``--py-files`` would.
     """
     sc = spark.sparkContext
     app_id = sc.applicationId
     if app_id in _SHIPPED:
         return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="salescast-pyfiles-")
-    archive = os.path.join(out_dir, "salescast.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            if "__pycache__" in folder:
-                continue
-            for name in files:
-                if name.endswith((".py", ".sql")):
-                    full = os.path.join(folder, name)
-                    rel = os.path.relpath(full, os.path.dirname(package_dir))
-                    zf.write(full, rel)
-    sc.addPyFile(archive)
+    target = f"{new_work_path(spark, 'pyfiles')}/salescast.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    fs = path.getFileSystem(sc._jsc.hadoopConfiguration())
+    out = fs.create(path, True)
+    out.write(bytearray(_package_zip()))
+    out.close()
+    sc.addPyFile(target)
     _SHIPPED.add(app_id)
