@@ -1,17 +1,20 @@
 """Per-series statistical jobs: ADF tests, seasonal ARIMA order search,
 fits, forecasts and model summaries, with or without regressors.
 
-Every job groups the model rows by series and runs a small NumPy function
-per series with ``applyInPandas``. Rows are hash-partitioned by series with
-an explicit partition count first, so adaptive execution cannot pack many
-CPU-heavy series into one task. A series that cannot be tested or fitted
-gets a ``status`` instead of failing the job.
+Rows are hash-partitioned by series with an explicit partition count, so
+adaptive execution cannot pack many CPU-heavy series into one task, and
+sorted by series and date within each partition. ``mapInPandas`` then
+streams each partition in Arrow batches: a batch is split into its series
+with one groupby, a small NumPy function runs per series, and one output
+frame is built per batch. A series that continues into the next batch is
+carried over, so memory holds one batch and one series, and the per-series
+cost is the NumPy work rather than a pandas round trip per group. A series
+that cannot be tested or fitted gets a ``status`` instead of failing the
+job.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,10 +39,37 @@ def series_partitions(df: DataFrame) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism * 4)
 
 
-def _grouped(rows: DataFrame, fn, schema: str) -> DataFrame:
+def _apply(pdf: pd.DataFrame, fn) -> list[dict]:
+    rows: list[dict] = []
+    for _, series in pdf.groupby(SERIES, sort=False):
+        rows.extend(fn(series.reset_index(drop=True)))
+    return rows
+
+
+def _per_series(rows: DataFrame, fn, schema: str) -> DataFrame:
+    """Run ``fn`` (one series, sorted by date -> list of output rows) on
+    every series; see the module notes."""
     ship_package(rows.sparkSession)
-    n = series_partitions(rows)
-    return rows.repartition(n, *SERIES).groupBy(*SERIES).applyInPandas(fn, schema)
+    ordered = rows.repartition(series_partitions(rows), *SERIES).sortWithinPartitions(
+        *SERIES, "date")
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+            if pdf.empty:
+                continue
+            tail = ((pdf["store"].to_numpy() == pdf["store"].iat[-1])
+                    & (pdf["dept"].to_numpy() == pdf["dept"].iat[-1]))
+            carry = pdf[tail]
+            out = _apply(pdf[~tail], fn)
+            if out:
+                yield _conform(pd.DataFrame(out), schema)
+        if carry is not None and len(carry):
+            yield _conform(pd.DataFrame(_apply(carry, fn)), schema)
+
+    return ordered.mapInPandas(run, schema)
 
 
 def _conform(pdf: pd.DataFrame, schema: str) -> pd.DataFrame:
@@ -51,7 +81,8 @@ def _conform(pdf: pd.DataFrame, schema: str) -> pd.DataFrame:
     for name, typ in fields:
         col = out[name]
         if typ == "double":
-            out[name] = pd.to_numeric(col, errors="coerce").astype("float64")
+            num = pd.to_numeric(col, errors="coerce").astype("float64")
+            out[name] = num.where(np.isfinite(num), np.nan)
         elif typ in ("int", "long"):
             num = pd.to_numeric(col, errors="coerce")
             out[name] = num.astype("float64") if num.isna().any() else num.astype("int64")
@@ -75,8 +106,7 @@ ADF_SCHEMA = (
 )
 
 
-def _adf_one(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("date")
+def _adf_one(pdf: pd.DataFrame) -> list[dict]:
     out = {"store": int(pdf["store"].iloc[0]), "dept": int(pdf["dept"].iloc[0]),
            "n_rows": len(pdf)}
     try:
@@ -85,7 +115,7 @@ def _adf_one(pdf: pd.DataFrame) -> pd.DataFrame:
         out.update(res, status="ok")
     except (ValueError, np.linalg.LinAlgError) as exc:
         out.update(status=_status_of(exc))
-    return _conform(pd.DataFrame([out]), ADF_SCHEMA)
+    return [out]
 
 
 def adf_by_series(rows: DataFrame) -> DataFrame:
@@ -93,7 +123,7 @@ def adf_by_series(rows: DataFrame) -> DataFrame:
 
     ``rows`` are model rows (store, dept, date, weekly_sales > 0).
     """
-    return _grouped(rows.select(*SERIES, "date", "weekly_sales"), _adf_one, ADF_SCHEMA)
+    return _per_series(rows.select(*SERIES, "date", "weekly_sales"), _adf_one, ADF_SCHEMA)
 
 
 def stationarity_summary(adf: DataFrame) -> DataFrame:
@@ -111,7 +141,6 @@ def stationarity_summary(adf: DataFrame) -> DataFrame:
 # ------------------------------------------------------------- SARIMA ----
 
 def _split(pdf: pd.DataFrame, horizon: int):
-    pdf = pdf.sort_values("date").reset_index(drop=True)
     n = len(pdf)
     m = n - horizon
     return pdf, n, m
@@ -135,7 +164,7 @@ ORDER_SEARCH_SCHEMA = (
 
 
 def _make_order_search(horizon: int, season: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame) -> list[dict]:
         pdf, n, m = _split(pdf, horizon)
         out = {"store": int(pdf["store"].iloc[0]), "dept": int(pdf["dept"].iloc[0]),
                "n_train": max(m, 0), "m": season}
@@ -148,7 +177,7 @@ def _make_order_search(horizon: int, season: int):
                        aic=best.aic, n_models=n_models, status="ok")
         except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
             out.update(_order_row(None), status=_status_of(exc))
-        return _conform(pd.DataFrame([out]), ORDER_SEARCH_SCHEMA)
+        return [out]
     return run
 
 
@@ -156,8 +185,8 @@ def sarima_order_search(rows: DataFrame, horizon: int = HORIZON,
                         season: int = SEASON) -> DataFrame:
     """Stepwise AIC search of (p,d,q)(P,D,Q,52) orders per series, on the
     training rows (all but the last ``horizon``)."""
-    return _grouped(rows.select(*SERIES, "date", "weekly_sales"),
-                    _make_order_search(horizon, season), ORDER_SEARCH_SCHEMA)
+    return _per_series(rows.select(*SERIES, "date", "weekly_sales"),
+                       _make_order_search(horizon, season), ORDER_SEARCH_SCHEMA)
 
 
 FORECAST_SCHEMA = (
@@ -166,23 +195,22 @@ FORECAST_SCHEMA = (
 )
 
 
-def _forecast_frame(pdf, m, horizon, mean, lower, upper, order, status):
+def _forecast_rows(pdf, m, mean, lower, upper, order, status) -> list[dict]:
     hold = pdf.iloc[max(m, 0):]
-    k = len(hold)
-    out = pd.DataFrame({
-        "store": hold["store"].astype("int64").to_numpy(),
-        "dept": hold["dept"].astype("int64").to_numpy(),
-        "date": hold["date"].to_numpy(),
-        "step": np.arange(1, k + 1) + max(-m, 0),
-        "observed": hold["weekly_sales"].to_numpy(float),
-        "forecast": mean if mean is not None else np.full(k, np.nan),
-        "lower": lower if lower is not None else np.full(k, np.nan),
-        "upper": upper if upper is not None else np.full(k, np.nan),
-    })
-    for f, v in _order_row(order).items():
-        out[f] = v
-    out["status"] = status
-    return _conform(out, FORECAST_SCHEMA)
+    first_step = 1 + max(-m, 0)
+    orders = _order_row(order)
+    store, dept = int(pdf["store"].iat[0]), int(pdf["dept"].iat[0])
+    rows = []
+    for i, (day, y) in enumerate(zip(hold["date"], hold["weekly_sales"])):
+        rows.append({
+            "store": store, "dept": dept, "date": day, "step": first_step + i,
+            "observed": float(y),
+            "forecast": None if mean is None else float(mean[i]),
+            "lower": None if lower is None else float(lower[i]),
+            "upper": None if upper is None else float(upper[i]),
+            **orders, "status": status,
+        })
+    return rows
 
 
 def _fill_regressors(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
@@ -194,7 +222,7 @@ def _fill_regressors(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
 
 
 def _make_forecaster(horizon: int, season: int, exog: list[str] | None):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame) -> list[dict]:
         pdf, n, m = _split(pdf, horizon)
         order = None
         try:
@@ -214,9 +242,9 @@ def _make_forecaster(horizon: int, season: int, exog: list[str] | None):
                 mean, lo, hi = arima.forecast(fit, y[:m], horizon)
             if not np.all(np.isfinite(mean)):
                 raise ValueError("diverged")
-            return _forecast_frame(pdf, m, horizon, mean, lo, hi, order, "ok")
+            return _forecast_rows(pdf, m, mean, lo, hi, order, "ok")
         except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
-            return _forecast_frame(pdf, m, horizon, None, None, None, order, _status_of(exc))
+            return _forecast_rows(pdf, m, None, None, None, order, _status_of(exc))
     return run
 
 
@@ -225,8 +253,8 @@ def sarima_forecasts(rows: DataFrame, horizon: int = HORIZON, season: int = SEAS
     seasonal ARIMA (no constant) and forecast the ``horizon`` holdout rows
     with 95% intervals. One row per holdout row; failed series keep their
     rows with a status and null forecasts."""
-    return _grouped(rows.select(*SERIES, "date", "weekly_sales"),
-                    _make_forecaster(horizon, season, None), FORECAST_SCHEMA)
+    return _per_series(rows.select(*SERIES, "date", "weekly_sales"),
+                       _make_forecaster(horizon, season, None), FORECAST_SCHEMA)
 
 
 def sarimax_forecasts(model_rows: DataFrame, horizon: int = HORIZON,
@@ -239,8 +267,8 @@ def sarimax_forecasts(model_rows: DataFrame, horizon: int = HORIZON,
     exog = exog or [c for c in PREDICTORS]
     cols = [*SERIES, "date", "weekly_sales", *[c for c in exog if c not in SERIES]]
     exog_cols = [c for c in exog]
-    return _grouped(model_rows.select(*cols), _make_forecaster(horizon, season, exog_cols),
-                    FORECAST_SCHEMA)
+    return _per_series(model_rows.select(*cols),
+                       _make_forecaster(horizon, season, exog_cols), FORECAST_SCHEMA)
 
 
 SUMMARY_SCHEMA = (
@@ -253,7 +281,7 @@ SUMMARY_SCHEMA = (
 
 
 def _make_summary(horizon: int, season: int):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(pdf: pd.DataFrame) -> list[dict]:
         pdf, n, m = _split(pdf, horizon)
         base = {"store": int(pdf["store"].iloc[0]), "dept": int(pdf["dept"].iloc[0])}
         try:
@@ -271,8 +299,7 @@ def _make_summary(horizon: int, season: int):
             rows = [{**model, **t} for t in terms]
         except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
             rows = [{**base, "status": _status_of(exc)}]
-        out = _conform(pd.DataFrame(rows), SUMMARY_SCHEMA)
-        return out.replace({math.inf: np.nan, -math.inf: np.nan})
+        return rows
     return run
 
 
@@ -281,8 +308,8 @@ def sarima_model_summary(rows: DataFrame, horizon: int = HORIZON,
     """Per fitted series model: one row per coefficient with standard error,
     z, p-value and 95% interval, carrying the model's likelihood, AIC, BIC,
     HQIC and residual diagnostics."""
-    return _grouped(rows.select(*SERIES, "date", "weekly_sales"),
-                    _make_summary(horizon, season), SUMMARY_SCHEMA)
+    return _per_series(rows.select(*SERIES, "date", "weekly_sales"),
+                       _make_summary(horizon, season), SUMMARY_SCHEMA)
 
 
 def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
