@@ -98,10 +98,11 @@ def upsert_week_buckets(spark: SparkSession, table_path: str, staging_path: str,
                         buckets: int = 1) -> None:
     """Merge ``updates`` (``schema`` columns) into a (week, store bucket)
     table, creating it with ``buckets`` buckets when it does not exist."""
-    if path_exists(spark, f"{table_path}/{_META}"):
-        buckets = read_layout(spark, table_path)
-    else:
+    fresh = not path_exists(spark, f"{table_path}/{_META}")
+    if fresh:
         write_layout(spark, table_path, buckets)
+    else:
+        buckets = read_layout(spark, table_path)
     cols = schema.fieldNames()
 
     def combine_keep_bucket(rows: DataFrame) -> DataFrame:
@@ -109,7 +110,7 @@ def upsert_week_buckets(spark: SparkSession, table_path: str, staging_path: str,
 
     upsert_partitions(spark, table_path, staging_path,
                       with_store_bucket(updates.select(*cols), buckets),
-                      bucketed_schema(schema), ["date", BUCKET], combine_keep_bucket)
+                      bucketed_schema(schema), ["date", BUCKET], combine_keep_bucket, fresh)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -151,7 +152,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
                       updates: DataFrame, schema: StructType, partition_cols: list[str],
-                      combine: Callable[[DataFrame], DataFrame]) -> None:
+                      combine: Callable[[DataFrame], DataFrame],
+                      fresh: bool | None = None) -> None:
     """Merge ``updates`` into a partitioned table, rewriting only the
     partitions the updates touch.
 
@@ -162,23 +164,27 @@ def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
     the same updates twice changes nothing and a replayed micro-batch is
     harmless. The combined rows are first written to ``staging_path`` -
     Spark cannot overwrite the files it is reading - and then replace the
-    touched partitions with dynamic partition overwrite.
+    touched partitions with dynamic partition overwrite. A ``fresh`` table
+    (by default: one whose folder does not exist) has nothing to merge with,
+    so its rows are written directly.
     """
     cols = schema.fieldNames()
     updates = updates.select(*cols)
-    if path_exists(spark, table_path):
-        # Touched partitions number at most weeks x buckets, a count set by
-        # the calendar and the table's size in partition-sized pieces.
-        touched = updates.select(*partition_cols).distinct().collect()
-        keys = spark.createDataFrame([tuple(r) for r in touched],
-                                     StructType([schema[c] for c in partition_cols]))
-        existing = read_written(spark, table_path, schema)
-        for i, c in enumerate(partition_cols):
-            existing = existing.where(F.col(c).isin(sorted({r[i] for r in touched})))
-        existing = existing.join(F.broadcast(keys), partition_cols, "left_semi")
-        merged = combine(existing.unionByName(updates))
-    else:
-        merged = combine(updates)
+    if fresh is None:
+        fresh = not path_exists(spark, table_path)
+    if fresh:
+        write_partitions(combine(updates).select(*cols), table_path, partition_cols)
+        return
+    # Touched partitions number at most weeks x buckets, a count set by
+    # the calendar and the table's size in partition-sized pieces.
+    touched = updates.select(*partition_cols).distinct().collect()
+    keys = spark.createDataFrame([tuple(r) for r in touched],
+                                 StructType([schema[c] for c in partition_cols]))
+    existing = read_written(spark, table_path, schema)
+    for i, c in enumerate(partition_cols):
+        existing = existing.where(F.col(c).isin(sorted({r[i] for r in touched})))
+    existing = existing.join(F.broadcast(keys), partition_cols, "left_semi")
+    merged = combine(existing.unionByName(updates))
     write_table(merged.select(*cols), staging_path, partition_cols)
     write_partitions(read_written(spark, staging_path, schema), table_path, partition_cols)
 
