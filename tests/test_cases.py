@@ -229,3 +229,21 @@ def test_parse_date_text(spark):
     df = spark.createDataFrame([("2012-10-26",), ("bad",)], "t string")
     got = [r[0] for r in df.select(parse_date("t")).collect()]
     assert got == [d("2012-10-26"), None]
+
+
+def test_bucketed_rank_equals_window_rank_with_ties(spark):
+    from pyspark.sql import Window
+
+    from salescast.operators.ranking import rank_desc_within
+    # Many stores per year and only 37 distinct totals, so ties cross
+    # bucket boundaries everywhere.
+    df = spark.range(20_000).select(
+        (F.col("id") % 3 + 2015).cast("int").alias("year"),
+        F.col("id").alias("store"),
+        ((F.col("id") * 7919) % 37).cast("double").alias("total_sales"))
+    got = rank_desc_within(df, ["year"], "total_sales", "r", buckets=16)
+    want = df.withColumn("w", F.rank().over(
+        Window.partitionBy("year").orderBy(F.desc("total_sales"))).cast("int"))
+    joined = got.join(want, ["year", "store"])
+    assert joined.count() == 20_000
+    assert joined.where(F.col("r") != F.col("w")).count() == 0
