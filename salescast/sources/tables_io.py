@@ -95,9 +95,10 @@ def read_week_buckets(spark: SparkSession, path: str, schema: StructType) -> Dat
 def upsert_week_buckets(spark: SparkSession, table_path: str, staging_path: str,
                         updates: DataFrame, schema: StructType,
                         combine: Callable[[DataFrame], DataFrame],
-                        buckets: int = 1) -> None:
+                        buckets: int = 1) -> str:
     """Merge ``updates`` (``schema`` columns) into a (week, store bucket)
-    table, creating it with ``buckets`` buckets when it does not exist."""
+    table, creating it with ``buckets`` buckets when it does not exist.
+    Returns the path holding the new content of the touched partitions."""
     fresh = not path_exists(spark, f"{table_path}/{_META}")
     if fresh:
         write_layout(spark, table_path, buckets)
@@ -108,9 +109,10 @@ def upsert_week_buckets(spark: SparkSession, table_path: str, staging_path: str,
     def combine_keep_bucket(rows: DataFrame) -> DataFrame:
         return with_store_bucket(combine(rows.drop(BUCKET)).select(*cols), buckets)
 
-    upsert_partitions(spark, table_path, staging_path,
-                      with_store_bucket(updates.select(*cols), buckets),
-                      bucketed_schema(schema), ["date", BUCKET], combine_keep_bucket, fresh)
+    return upsert_partitions(spark, table_path, staging_path,
+                             with_store_bucket(updates.select(*cols), buckets),
+                             bucketed_schema(schema), ["date", BUCKET], combine_keep_bucket,
+                             fresh)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -153,7 +155,7 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
                       updates: DataFrame, schema: StructType, partition_cols: list[str],
                       combine: Callable[[DataFrame], DataFrame],
-                      fresh: bool | None = None) -> None:
+                      fresh: bool | None = None) -> str:
     """Merge ``updates`` into a partitioned table, rewriting only the
     partitions the updates touch.
 
@@ -166,7 +168,9 @@ def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
     Spark cannot overwrite the files it is reading - and then replace the
     touched partitions with dynamic partition overwrite. A ``fresh`` table
     (by default: one whose folder does not exist) has nothing to merge with,
-    so its rows are written directly.
+    so its rows are written directly. Returns the path holding the new
+    content of exactly the touched partitions (the staging copy, or the
+    table itself when it was new).
     """
     cols = schema.fieldNames()
     updates = updates.select(*cols)
@@ -174,7 +178,7 @@ def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
         fresh = not path_exists(spark, table_path)
     if fresh:
         write_partitions(combine(updates).select(*cols), table_path, partition_cols)
-        return
+        return table_path
     # Touched partitions number at most weeks x buckets, a count set by
     # the calendar and the table's size in partition-sized pieces.
     touched = updates.select(*partition_cols).distinct().collect()
@@ -187,6 +191,7 @@ def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
     merged = combine(existing.unionByName(updates))
     write_table(merged.select(*cols), staging_path, partition_cols)
     write_partitions(read_written(spark, staging_path, schema), table_path, partition_cols)
+    return staging_path
 
 
 def assert_unique_key(df: DataFrame, key: list[str], not_null: list[str], name: str) -> None:

@@ -39,7 +39,6 @@ from salescast.sources.schemas import SALES_SCHEMA
 from salescast.sources.tables import _nullable
 from salescast.sources.tables_io import (
     BUCKET,
-    bucketed_schema,
     path_exists,
     read_layout,
     read_week_buckets,
@@ -139,21 +138,19 @@ def start_store_week_totals(spark: SparkSession, source: str, paths: StreamPaths
     State: the latest record per key (no validation), partitioned by week
     and store bucket, so all departments of a store-week share a partition.
     Every micro-batch merges into the state, then recomputes the totals of
-    the touched (week, bucket) partitions from the state and replaces those
-    partitions of the result.
+    the touched (week, bucket) partitions from their new content and
+    replaces those partitions of the result.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            upsert_week_buckets(spark, paths.state, paths.staging("state", batch_id), batch,
-                                FEED_SCHEMA, latest_per_key, store_buckets)
+            touched = upsert_week_buckets(spark, paths.state, paths.staging("state", batch_id),
+                                          batch, FEED_SCHEMA, latest_per_key, store_buckets)
+            # The new content of the touched (week, bucket) partitions holds
+            # every department of the touched store-weeks.
             buckets = read_layout(spark, paths.state)
-            touched = with_store_bucket(batch, buckets).select("date", BUCKET).distinct()
-            state = read_written(spark, paths.state, bucketed_schema(FEED_SCHEMA))
-            current = state.where(F.col("date").isin(
-                [r[0] for r in touched.select("date").distinct().collect()])).join(
-                F.broadcast(touched), ["date", BUCKET], "left_semi")
+            current = read_week_buckets(spark, touched, FEED_SCHEMA)
             totals = with_store_bucket(
                 store_week_totals(current).select(*TOTALS_SCHEMA.fieldNames()), buckets)
             write_partitions(totals, paths.result, ["date", BUCKET])
