@@ -1,10 +1,12 @@
 """Removal of passages that an earlier document already holds.
 
 A window is a fixed number of consecutive words. Consecutive windows of a
-document that share their minimiser (the three-word run with the smallest
-hash) travel as one packed string to the minimiser's bucket, so every copy of a
-window meets there although its words are sent about three times, not thirteen.
-Sorting a bucket's windows shows which ones start in an earlier document.
+document that share their minimiser (the four-word run with the smallest hash)
+travel as one packed string to the minimiser's bucket, so every copy of a window
+meets there although its words are sent about three times, not thirteen. Sorting
+a bucket's windows shows which ones start in an earlier document. As a copy also
+shares the minimiser, only strings whose minimiser occurs in two documents are
+packed at all; numbers alone find those first.
 """
 
 from __future__ import annotations
@@ -18,16 +20,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salescast.llm.texts import Words, blocks, runs_of, utf8
-from salescast.session import ship_package
+from salescast.session import new_work_path, ship_package
 
 WINDOW = 13
-_ANCHOR = 3
+_ANCHOR = 4
 _SECOND = 0xA0761D6478BD642F
-
-_PIECES = pa.schema([("bucket", pa.int32()), ("id", pa.int64()), ("start", pa.int32()),
-                     ("words", pa.binary())])
-_SPANS = pa.schema([("id", pa.int64()), ("start", pa.int32()), ("size", pa.int32()),
-                    ("digest", pa.int64())])
+_NOTHING = np.zeros(0, np.int64)
 
 
 def _sliding_min(values: np.ndarray, length: int) -> np.ndarray:
@@ -40,8 +38,8 @@ def _sliding_min(values: np.ndarray, length: int) -> np.ndarray:
 
 
 def _later(low: np.ndarray, high: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which windows also start in a document with a smaller id, and one row
-    number of each distinct window: that of its smallest id."""
+    """Which windows, given by 128 bits of hash, also start in a document with a
+    smaller id, and one position of each distinct window: that of its smallest id."""
     order = np.lexsort((ids, low))
     l, h = low[order], high[order]
     new = np.ones(len(order), bool)
@@ -52,92 +50,122 @@ def _later(low: np.ndarray, high: np.ndarray, ids: np.ndarray) -> tuple[np.ndarr
     return out, heads
 
 
-def _gather(buffer: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    """The byte ranges of a buffer, which may overlap, as a binary column."""
-    sizes = ends - starts
-    offsets = np.concatenate([[0], np.cumsum(sizes)])
-    at = np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [
-        None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(buffer[at])])
+def _spans(words: Words, ids: np.ndarray, found: np.ndarray,
+           offsets: np.ndarray = _NOTHING) -> pa.RecordBatch:
+    """One row for each run of found windows: the words they cover in the
+    document, and a digest of these words. ``offsets`` is where each text starts
+    in its document."""
+    text = words.text[:len(found)]
+    parted = np.append(True, text[1:] != text[:-1])
+    begin = np.flatnonzero(found & (parted | ~np.append(False, found[:-1])))
+    last = np.flatnonzero(found & (np.append(parted[1:], True) | ~np.append(found[1:], False)))
+    start = begin - words.first[text[begin]]
+    if len(offsets):
+        start = start + offsets[text[begin]]
+    data = memoryview(words.buffer)
+    digests = [xxhash.xxh64_intdigest(data[a:b]) for a, b in
+               zip(words.starts[begin].tolist(), words.ends[last + WINDOW - 1].tolist())]
+    return pa.record_batch([
+        pa.array(ids[begin]), pa.array(start.astype(np.int32)),
+        pa.array((last - begin + WINDOW).astype(np.int32)),
+        pa.array(np.array(digests, np.uint64).view(np.int64)),
+    ], names=["id", "start", "size", "digest"])
 
 
 def _spaced(text: bytes) -> bytes:
     return b" ".join(text.split())
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packed strings of the windows that no earlier document of the same
-    block holds. The others are settled here and pass through as spans (bucket
-    -1), so thousands of copies leave a block as one."""
+def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs of windows with one minimiser, without their words.
+
+    Windows that an earlier document of the same block holds are settled here
+    and leave as spans with a digest, so thousands of copies leave a block as one.
+    """
     for batch in blocks(batches):
         words = Words([_spaced(x) for x in utf8(batch.column("text"))])
         count = len(words.starts) - WINDOW + 1
         if count <= 0:
             continue
         whole = words.text[:count] == words.text[WINDOW - 1:]
-        if not whole.any():
-            continue
+        where = np.flatnonzero(whole)
         ids = batch.column("id").to_numpy()[words.text[:count]]
         hashes = words.hashes()
-        least = _sliding_min(runs_of(hashes, _ANCHOR), WINDOW - _ANCHOR + 1)
-        where = np.flatnonzero(whole)
         settled = np.zeros(count, bool)
         settled[where] = _later(runs_of(hashes, WINDOW)[where],
                                 runs_of(hashes, WINDOW, _SECOND)[where], ids[where])[0]
-        yield from _spans(words, ids, settled, np.zeros(0))
-        # A piece ends where the document, the minimiser or the open windows end.
+        spans = _spans(words, ids, settled)
+        yield spans.add_column(0, "anchor", pa.array(np.arange(spans.num_rows)))
+        least = _sliding_min(runs_of(hashes, _ANCHOR), WINDOW - _ANCHOR + 1)
         open_ = whole & ~settled
         edge = np.ones(count, bool)
-        edge[1:] = ((least[1:] != least[:-1]) | (words.text[1:count] != words.text[:count - 1])
-                    | (open_[1:] != open_[:-1]))
+        edge[1:] = ((least[1:] != least[:-1]) | (open_[1:] != open_[:-1])
+                    | (words.text[1:count] != words.text[:count - 1]))
         begin = np.flatnonzero(edge)
         end = np.append(begin[1:], count)
         begin, end = begin[open_[begin]], end[open_[begin]]
         yield pa.record_batch([
-            pa.array((least[begin] >> np.uint64(33)).astype(np.int32)),
-            pa.array(ids[begin]),
+            pa.array(least[begin].view(np.int64)), pa.array(ids[begin]),
             pa.array((begin - words.first[words.text[begin]]).astype(np.int32)),
-            _gather(words.buffer, words.starts[begin], words.ends[end + WINDOW - 2]),
-        ], schema=_PIECES)
-
-
-def _spans(words: Words, ids: np.ndarray, found: np.ndarray, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each run of found windows: its words and their place."""
-    joined = np.zeros(len(found) + 2, bool)
-    joined[1:-1] = found
-    same = words.text[1:len(found)] == words.text[:len(found) - 1]
-    begin = np.flatnonzero(found & ~(joined[:-2] & np.append(False, same)))
-    end = np.flatnonzero(found & ~(joined[2:] & np.append(same, False))) + WINDOW - 1
-    if not len(begin):
-        return
-    at = begin - words.first[words.text[begin]]
-    if len(starts):
-        at = at + starts[words.text[begin]]
-    yield pa.record_batch([
-        pa.array(np.full(len(begin), -1, np.int32)), pa.array(ids[begin]),
-        pa.array(at.astype(np.int32)), _gather(words.buffer, words.starts[begin], words.ends[end]),
-    ], schema=_PIECES)
+            pa.array((end - begin + WINDOW - 1).astype(np.int32)),
+            pa.nulls(len(begin), pa.int64()),
+        ], names=["anchor", "id", "start", "size", "digest"])
+
+
+def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The runs whose minimiser occurs in two documents, and all settled spans.
+
+    Rows come sorted by minimiser and id. Those of one minimiser wait only as
+    long as they are all of one document.
+    """
+    waiting, shared = None, None
+    for batch in batches:
+        if waiting is not None:
+            batch = pa.Table.from_batches([waiting, batch]).combine_chunks().to_batches()[0]
+        anchors, ids = batch.column("anchor").to_numpy(), batch.column("id").to_numpy()
+        if not len(anchors):
+            continue
+        heads = np.flatnonzero(np.append(True, anchors[1:] != anchors[:-1]))
+        tails = np.append(heads[1:], len(anchors)) - 1
+        several = (ids[heads] != ids[tails]) | (anchors[heads] == shared)
+        keep = np.repeat(several, tails - heads + 1)
+        keep |= batch.column("digest").is_valid().to_numpy(zero_copy_only=False)
+        yield batch.filter(pa.array(keep))
+        shared = anchors[-1] if several[-1] else None
+        waiting = None if several[-1] else batch.slice(heads[-1]).filter(pa.array(~keep[heads[-1]:]))
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of each run, for the bucket of its minimiser."""
+    for batch in blocks(batches):
+        buckets, ids, starts, packed = [], [], [], []
+        for key, text, runs in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")),
+                                   batch.column("runs").to_pylist()):
+            words = text.split() if runs else []
+            for run in runs or ():
+                buckets.append(run["anchor"])
+                ids.append(key)
+                starts.append(run["start"])
+                packed.append(b" ".join(words[run["start"]:run["start"] + run["size"]]))
+        yield pa.record_batch([pa.array(buckets, pa.int64()), pa.array(ids, pa.int64()),
+                               pa.array(starts, pa.int32()), pa.array(packed, pa.binary())],
+                              names=["bucket", "id", "start", "words"])
 
 
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans of repeated words from pieces sorted by bucket and id.
+    """Spans of repeated words from packed strings sorted by bucket and id.
 
     Only the distinct windows of the bucket at hand are kept from one block to
     the next; their ids are the smallest, as a bucket comes in order of id.
     """
-    bucket, low, high, ids = -1, *(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64))
+    bucket, low, high, ids = None, *(np.zeros(0, t) for t in (np.uint64, np.uint64, np.int64))
     for batch in blocks(batches, "words"):
-        buckets = batch.column("bucket").to_numpy()
-        ready = int(np.searchsorted(buckets, 0))
-        if ready:
-            yield _signed(batch.slice(0, ready))
-        batch = batch.slice(ready)
-        if not batch.num_rows:
-            continue
-        buckets = buckets[ready:]
         words = Words(utf8(batch.column("words")))
-        count = len(words.starts) - WINDOW + 1
-        whole = np.flatnonzero(words.text[:count] == words.text[WINDOW - 1:])
+        count = max(0, len(words.starts) - WINDOW + 1)
+        whole = np.flatnonzero(words.text[:count] == words.text[WINDOW - 1:][:count])
+        if not len(whole):
+            continue
+        buckets = batch.column("bucket").to_numpy()
         hashes = words.hashes()
         own = batch.column("id").to_numpy()[words.text[:count]]
         if buckets[0] != bucket:
@@ -149,26 +177,17 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         later, heads = _later(low, high, ids)
         found = np.zeros(count, bool)
         found[whole] = later[kept:]
-        for spans in _spans(words, own, found, batch.column("start").to_numpy()):
-            yield _signed(spans)
+        yield _spans(words, own, found, batch.column("start").to_numpy())
         bucket = buckets[-1]
         last = np.concatenate([np.full(kept, buckets[0]), buckets[words.text[whole]]]) == bucket
         heads = heads[last[heads]]
         low, high, ids = low[heads], high[heads], ids[heads]
 
 
-def _signed(spans: pa.RecordBatch) -> pa.RecordBatch:
-    words = spans.column("words").to_pylist()
-    return pa.record_batch([
-        spans.column("id"), spans.column("start"),
-        pa.array([x.count(b" ") + 1 for x in words], pa.int32()),
-        pa.array(np.array([xxhash.xxh64_intdigest(x) for x in words], np.uint64).view(np.int64)),
-    ], schema=_SPANS)
-
-
 def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts without the words of their spans."""
     for batch in blocks(batches):
-        out = []
+        sizes, gone, kept = [], [], []
         for text, spans in zip(utf8(batch.column("text")), batch.column("spans").to_pylist()):
             words = text.split()
             drop = bytearray(len(words))
@@ -179,10 +198,9 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = xxhash.xxh64_intdigest(b" ".join(words[low:high]))
                 if own == span["digest"] % (1 << 64):
                     drop[low:high] = b"\1" * (high - low)
-            gone = sum(drop)
-            kept = b" ".join(w for w, d in zip(words, drop) if not d) if gone else b" ".join(words)
-            out.append((len(words), gone, kept))
-        sizes, gone, kept = zip(*out)
+            sizes.append(len(words))
+            gone.append(sum(drop))
+            kept.append(b" ".join(w for w, d in zip(words, drop) if not d))
         yield pa.record_batch([batch.column("doc_id"), pa.array(sizes, pa.int64()),
                                pa.array(gone, pa.int64()), pa.array(kept, pa.binary()).cast(pa.string())],
                               names=["doc_id", "n_words", "n_removed", "kept_text"])
@@ -198,19 +216,27 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Words are parted by ASCII white space. A null text has no words. Rows with
     the same ``doc_id`` don't count as earlier than each other; a row without
-    one stays whole and removes nothing elsewhere. No task needs more memory than a block of text
-    and the distinct windows of one bucket.
+    one stays whole and removes nothing elsewhere. No task needs more memory
+    than a block of text and the distinct windows of one bucket. The runs that
+    may repeat are written to the shared checkpoint folder.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    keyed = rows.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text")
-    pieces = keyed.mapInArrow(_pack, "bucket int, id long, start int, words binary")
-    # Settled spans (bucket -1) go where their document's id leads.
-    spread = F.when(F.col("bucket") < 0, F.xxhash64("id")).otherwise(F.col("bucket").cast("long"))
-    spans = (pieces.repartition(spread).sortWithinPartitions("bucket", "id")
-             .mapInArrow(_settle, "id long, start int, size int, digest long")
+    outline = rows.where("doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "text").mapInArrow(
+        _outline, "anchor long, id long, start int, size int, digest long")
+    path = new_work_path(spark, "shared-runs")
+    (outline.repartition("anchor").sortWithinPartitions("anchor", "id")
+     .mapInArrow(_shared, outline.schema).write.parquet(path))
+    shared = spark.read.parquet(path)
+    runs = (shared.where("digest IS NULL").groupBy(F.col("id").alias("run_id"))
+            .agg(F.collect_list(F.struct("anchor", "start", "size")).alias("runs")))
+    # Both joins deal the texts by doc_id, so Spark shuffles them once.
+    packed = rows.join(runs, rows["doc_id"] == runs["run_id"], "left").select(
+        "doc_id", "text", "runs").mapInArrow(_pack, "bucket long, id long, start int, words binary")
+    found = (packed.repartition("bucket").sortWithinPartitions("bucket", "id")
+             .mapInArrow(_settle, "id long, start int, size int, digest long"))
+    spans = (found.union(shared.where("digest IS NOT NULL").select(found.columns))
              .groupBy("id").agg(F.collect_list(F.struct("start", "size", "digest")).alias("spans")))
-    return (rows.join(spans, rows["doc_id"] == spans["id"], "left")
-            .select("doc_id", "text", "spans")
+    return (rows.join(spans, rows["doc_id"] == spans["id"], "left").select("doc_id", "text", "spans")
             .mapInArrow(_strip, "doc_id long, n_words long, n_removed long, kept_text string"))
-
