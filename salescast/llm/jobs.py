@@ -9,11 +9,27 @@ would repeat long texts, it carries their SHA-256 instead.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salescast.llm.decontamination import find_benchmark_text
 from salescast.llm.near_duplicates import near_duplicates
 from salescast.llm.substring_dedup import remove_repeated_passages
+from salescast.llm.token_counts import count_tokens
+from salescast.llm.url_filter import judge_urls
+
+#: Tokens that a training sequence holds.
+CONTEXT_TOKENS = 512
+
+#: Host, path and verdict of the rules for crawled pages.
+URL_RULES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,3 +46,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash fingerprint and the group of near duplicates of each document."""
     return near_duplicates(_table(spark, data_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of each document, and whether it exceeds a training
+    sequence. The tokenizer is read from the folder named by ``TOKENIZER_DIR``."""
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return count_tokens(_table(spark, data_dir, "documents"), file).withColumn(
+        "over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(_table(spark, data_dir, "pages"), rules)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much benchmark text each document holds, and of how many items."""
+    found = find_benchmark_text(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "longest")
