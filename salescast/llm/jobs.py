@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.decontamination import find_benchmark_text
+from salescast.llm.language import identify_languages, learn_languages
 from salescast.llm.near_duplicates import near_duplicates
+from salescast.llm.quality_model import learn_quality, score_quality
+from salescast.llm.quality_rules import judge_quality
 from salescast.llm.substring_dedup import remove_repeated_passages
 from salescast.llm.token_counts import count_tokens
 from salescast.llm.url_filter import judge_urls
@@ -68,3 +71,33 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "longest")
+
+
+def _part(parts: int) -> Column:
+    """The part of a deal by ``doc_id`` that a document belongs to."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts for plain quality rules and the verdict on each document, with
+    documents labelled as good for trusted text."""
+    labels = _table(spark, data_dir, "labels")
+    good = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).where("quality = 1")
+    return judge_quality(_table(spark, data_dir, "documents"), good)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of them."""
+    docs = _table(spark, data_dir, "documents")
+    held_out = _part(4) == 2
+    found = identify_languages(docs, learn_languages(docs.where(~held_out).select("text", "lang")))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of each document, learned from two thirds of the labels."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = _part(3) == 1
+    model = learn_quality(docs, _table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
