@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from salescast.llm.decontamination import find_benchmark_text
 from salescast.llm.language import identify_languages, learn_languages
 from salescast.llm.near_duplicates import near_duplicates
+from salescast.llm.personal_data import KINDS, find_personal_data, learn_personal_data
+from salescast.llm.pieces import encode_pieces
 from salescast.llm.quality_model import learn_quality, score_quality
 from salescast.llm.quality_rules import judge_quality
 from salescast.llm.substring_dedup import remove_repeated_passages
@@ -101,3 +103,25 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = learn_quality(docs, _table(spark, data_dir, "labels").where(~held_out))
     return score_quality(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each kind the
+    patterns alone find."""
+    docs = _table(spark, data_dir, "documents")
+    found = find_personal_data(docs, learn_personal_data(docs))
+    listed = "array_join(transform({}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) AS long)").alias(f"n_{k}") for k in KINDS]
+    return found.select("doc_id", *counts, F.sha2(F.expr(listed.format("base")), 256).alias("base_sha256"),
+                        F.expr(listed.format("spans")).alias("spans"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SentencePiece encoding of each document. The model is read from the
+    folder named by ``TOKENIZER_DIR``."""
+    return encode_pieces(_table(spark, data_dir, "documents"), piece_model())
+
+
+def piece_model() -> str:
+    """The file of the piece model that documents are encoded with."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 BUCKETS = 16_384
 #: The mean log-likelihood ratio that a document needs.
 LEAST_RATIO = -0.25
+#: Trusted documents that are counted for the model, about.
+TRUSTED = 10_000
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 _REPEAT = 8
 
@@ -71,13 +73,18 @@ def gram_buckets(df: DataFrame, buckets: int) -> DataFrame:
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """The log-likelihood ratio of each bucket, trusted text against all text.
 
-    All documents are counted; ``trusted`` names some by ``doc_id``. One more
-    occurrence is added to each bucket. The list is as long as there are buckets,
-    whatever the size of the corpus.
+    All documents are counted; ``trusted`` names some by ``doc_id``, of which a
+    hash picks about ``TRUSTED``, few enough to send their ids to every task. One
+    more occurrence is added to each bucket. The list is as long as there are
+    buckets, whatever the size of the corpus.
     """
-    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
-    counts = (gram_buckets(docs.select("doc_id", "text").join(marks, "doc_id", "left"), buckets)
-              .select("trusted", F.explode("grams").alias("bucket"))
+    names = trusted.select("doc_id").distinct()
+    share = min(1.0, TRUSTED / max(names.count(), 1))
+    marks = names.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    # Outer, as Spark would else compute the n-grams twice to drop empty lists early.
+    counts = (gram_buckets(docs.select("doc_id", "text"), buckets)
+              .join(F.broadcast(marks.withColumn("trusted", F.lit(1))), "doc_id", "left")
+              .select("trusted", F.explode_outer("grams").alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted")))
     spread = docs.sparkSession.range(buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")
     plus = spread.select("bucket", *((F.coalesce(c, F.lit(0)) + 1).alias(c) for c in ("n", "n_trusted")))
