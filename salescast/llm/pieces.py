@@ -22,8 +22,9 @@ from salescast.session import ship_package
 
 #: Stands for a space in front of a word.
 MARK = "▁"
+INFINITE = float("inf")
 #: Words that a task remembers before it starts anew.
-_REMEMBERED = 300_000
+_REMEMBERED = 1_000_000
 
 
 class PieceLattice:
@@ -33,7 +34,7 @@ class PieceLattice:
         import sentencepiece
 
         own = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.pieces: dict[str, tuple[int, float]] = {}
+        self.pieces: dict[str, tuple[tuple[int, ...], float]] = {}
         self.raw: list[bytes] = []
         self.bytes = [0] * 256
         for i in range(own.get_piece_size()):
@@ -44,7 +45,7 @@ class PieceLattice:
                 continue
             self.raw.append(piece.replace(MARK, " ").encode())
             if MARK not in piece[1:] and not (own.is_control(i) or own.is_unknown(i)):
-                self.pieces[piece] = (i, own.get_score(i))
+                self.pieces[piece] = ((i,), own.get_score(i))
         if all(score.is_integer() for _, score in self.pieces.values()):
             # The scores of a BPE model are ranks of merges, not log-probabilities:
             # fewer pieces come first, and ranks decide between as many.
@@ -55,18 +56,29 @@ class PieceLattice:
 
     def best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a word that starts with the mark."""
+        size, get, longest = len(word), self.pieces.get, self.longest
         into: list[list[tuple[int, tuple[int, ...], float]]] = [[]]
         ahead = [0.0]
-        for end in range(1, len(word) + 1):
-            ways = []
-            for start in range(max(0, end - self.longest), end):
-                found = self.pieces.get(word[start:end])
+        for end in range(1, size + 1):
+            ways, most = [], -INFINITE
+            for start in range(end - longest if end > longest else 0, end):
+                found = get(word[start:end])
                 if found and (start == 0 or word[start] != MARK):
-                    ways.append((start, (found[0],), found[1]))
+                    ways.append((start, found[0], found[1]))
+                    if (score := ahead[start] + found[1]) > most:
+                        most = score
             if not ways or ways[-1][0] != end - 1:
                 ways.append((end - 1, tuple(self.bytes[b] for b in word[end - 1].encode()), self.least))
+                most = max(most, ahead[end - 1] + self.least)
             into.append(ways)
-            ahead.append(max(ahead[s] + x for s, _, x in ways))
+            ahead.append(most)
+        if n == 1:  # the estimates are exact, so the search never turns back
+            ids, end = [], size
+            while end:
+                start, own, _ = next(x for x in into[end] if ahead[x[0]] + x[2] == ahead[end])
+                ids += own[::-1]
+                end = start
+            return [(ahead[-1], ids[::-1])]
         found, count = [], 0
         queue = [(-ahead[-1], 0, len(word), 0.0, None)]
         while queue and len(found) < n:
@@ -83,24 +95,28 @@ class PieceLattice:
                 heapq.heappush(queue, (-(ahead[start] + score + x), count, start, score + x, (own, tail)))
         return found
 
-    def encode(self, text: str) -> tuple[bytes, float, float | None]:
-        """The pieces of a text as 32-bit numbers, their score, and that of the
-        second-best segmentation, if there is one."""
+    def encode(self, text: str) -> tuple[bytes, float]:
+        """The best pieces of a text as 32-bit numbers, and their score."""
         if not text:
-            return b"", 0.0, None
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
-        parts, total, gap = [], 0.0, float("inf")
-        for word in text.split(" "):
-            known = self._known.get(word)
-            if known is None:
-                ways = self.best(MARK + word, 2)
-                apart = ways[0][0] - ways[1][0] if len(ways) > 1 else float("inf")
-                known = self._known[word] = (array("i", ways[0][1]).tobytes(), ways[0][0], apart)
-            parts.append(known[0])
-            total += known[1]
-            gap = min(gap, known[2])
-        return b"".join(parts), total, total - gap if gap < float("inf") else None
+            return b"", 0.0
+        words, known = text.split(" "), self._known
+        if len(known) > _REMEMBERED:
+            known.clear()
+        for word in words:
+            if word not in known:
+                score, ids = self.best(MARK + word, 1)[0]
+                known[word] = (array("i", ids).tobytes(), score)
+        parts, scores = zip(*map(known.__getitem__, words))
+        return b"".join(parts), sum(scores)
+
+    def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
+        """The ``n`` best segmentations of a text, with their scores. Each word
+        adds its own best ones to those of the words before it."""
+        found: list[tuple[float, list[int]]] = [(0.0, [])]
+        for word in text.split(" ") if text else ():
+            own = self.best(MARK + word, n)
+            found = heapq.nlargest(n, ((a + b, x + y) for a, x in found for b, y in own), key=lambda x: x[0])
+        return found
 
     def decode(self, ids: bytes) -> bytes:
         """The UTF-8 text of pieces."""
@@ -108,12 +124,10 @@ class PieceLattice:
 
 
 def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``piece_ids``, ``score``, ``second_score`` and ``exact`` of every
-    whole text.
+    """``doc_id``, ``piece_ids``, ``score`` and ``exact`` of every whole text.
 
-    The pieces are those of the best-scored segmentation; ``second_score`` is that of
-    the next best (null if there is none), and ``exact`` tells whether the pieces
-    decode to the same text. ``model_file`` is read on the driver and sent to the
+    The pieces are those of the best-scored segmentation, and ``exact`` tells
+    whether they decode to the same text. ``model_file`` is read on the driver and sent to the
     tasks. Null and empty texts have no pieces.
     """
     spark = docs.sparkSession
@@ -126,16 +140,16 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in blocks(batches):
             lattice = lattice or PieceLattice(model.value)
             texts = utf8(batch.column("text"))
-            ids, scores, seconds = zip(*(lattice.encode(x.decode()) for x in texts))
+            ids, scores = zip(*(lattice.encode(x.decode()) for x in texts))
             offsets = array("i", [0])
             for x in ids:
                 offsets.append(offsets[-1] + len(x) // 4)
             flat = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(ids))])
             yield pa.record_batch([
                 batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat),
-                pa.array(scores, pa.float64()), pa.array(seconds, pa.float64()),
+                pa.array(scores, pa.float64()),
                 pa.array([lattice.decode(i) == t for i, t in zip(ids, texts)]),
-            ], names=["doc_id", "piece_ids", "score", "second_score", "exact"])
+            ], names=["doc_id", "piece_ids", "score", "exact"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(work, "doc_id long, piece_ids array<int>, score double, second_score double, exact boolean"))
+            .mapInArrow(work, "doc_id long, piece_ids array<int>, score double, exact boolean"))

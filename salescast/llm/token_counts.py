@@ -85,7 +85,7 @@ class TokenCounter:
             parted.append([x for piece in pieces for x in self._parts.findall(piece)])
         if len(self._known) > len(self._whole) + _REMEMBERED:
             self._known = dict(self._whole)
-        rest = list(set().union(*parted) - self._known.keys())
+        rest = [x for x in set().union(*parted) if x not in self._known]
         self._known.update(zip(rest, self._merged(rest)))
         return [n + sum(map(self._known.__getitem__, x)) for n, x in zip(extra, parted)]
 
