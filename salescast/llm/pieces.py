@@ -3,8 +3,8 @@
 All ways to cut a word into pieces form a lattice. A forward pass (Viterbi) gives
 the best score up to each place; these are exact estimates for a search from the
 end (A*), which yields the best segmentations in order without trying others. No
-piece reaches over a space, so words are cut one by one and each distinct word
-once.
+piece reaches over a space, so each distinct word is cut once, and the new words
+of many texts are cut together.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import heapq
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ MARK = "▁"
 INFINITE = float("inf")
 #: Words that a task remembers before it starts anew.
 _REMEMBERED = 1_000_000
+#: Words cut together, and the length from which a word is cut alone: cutting
+#: together takes as many steps as the longest word has characters.
+_TOGETHER, _LONG = 50_000, 200
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 class PieceLattice:
@@ -52,7 +57,28 @@ class PieceLattice:
             self.pieces = {p: (i, s - len(self.raw)) for p, (i, s) in self.pieces.items()}
         self.longest = max(map(len, self.pieces))
         self.least = min(s for _, s in self.pieces.values()) - 10
-        self._known: dict[str, tuple[bytes, float, float]] = {}
+        self._known: dict[str, tuple[bytes, float]] = {}
+        self._index_starts()
+
+    def _index_starts(self) -> None:
+        """A sorted table of all starts of pieces by hash: the piece that ends
+        there, or -1, and its score. ``_from`` has the first row of each value of a
+        hash's upper 20 bits, ``_maybe`` whether there is one, and ``_run`` the most."""
+        starts = {piece[:n]: (-1, 0.0) for piece in self.pieces for n in range(1, len(piece))}
+        starts |= {piece: (ids[0], score) for piece, (ids, score) in self.pieces.items()}
+        keys = []
+        for start in starts:
+            key = 0
+            for char in start:
+                key = (key + ord(char)) * int(_FACTOR) % (1 << 64)
+            keys.append(key)
+        hashes = np.array(keys, np.uint64)
+        order = np.argsort(hashes)
+        self._hashes = hashes[order]
+        self._ids = np.array([i for i, _ in starts.values()])[order]
+        self._scores = np.array([x for _, x in starts.values()])[order]
+        rows = np.bincount((self._hashes >> np.uint64(44)).astype(np.int64), minlength=1 << 20)
+        self._from, self._maybe, self._run = (np.cumsum(rows) - rows).astype(np.int32), rows > 0, int(rows.max())
 
     def best(self, word: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a word that starts with the mark."""
@@ -95,19 +121,106 @@ class PieceLattice:
                 heapq.heappush(queue, (-(ahead[start] + score + x), count, start, score + x, (own, tail)))
         return found
 
-    def encode(self, text: str) -> tuple[bytes, float]:
-        """The best pieces of a text as 32-bit numbers, and their score."""
-        if not text:
-            return b"", 0.0
-        words, known = text.split(" "), self._known
+    def _edges(self, chars: np.ndarray, left: np.ndarray, inner: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Start, length, piece and score of all pieces in ``chars``, long ones
+        first; -1 for a character without a piece. ``left`` counts the characters
+        up to the end of the word, and ``inner`` marks those after its first."""
+        at = np.arange(len(chars))
+        single, worth = np.full(len(chars), -1), np.full(len(chars), self.least)
+        found = [(at, np.ones(len(chars), np.int64), single, worth)]
+        at = at[~(inner & (chars == ord(MARK)))]
+        hashes, length = np.zeros(len(at), np.uint64), 0
+        while len(at):
+            hashes = (hashes + chars[at + length]) * _FACTOR
+            length += 1
+            upper = (hashes >> np.uint64(44)).astype(np.int32)
+            alive = np.flatnonzero(self._maybe[upper])
+            at, hashes, place = at[alive], hashes[alive], self._from[upper[alive]]
+            for _ in range(self._run - 1):
+                place += (self._hashes[place] < hashes) & (place < len(self._hashes) - 1)
+            same = self._hashes[place] == hashes
+            at, hashes, place = at[same], hashes[same], place[same]
+            ends = self._ids[place] >= 0
+            start, ids, scores = at[ends], self._ids[place[ends]], self._scores[place[ends]]
+            if length == 1:
+                single[start], worth[start] = ids, scores
+            else:
+                found.append((start, np.full(len(start), length), ids, scores))
+            more = left[at] > length
+            at, hashes = at[more], hashes[more]
+        return tuple(map(np.concatenate, zip(*found[::-1])))
+
+    def best_of_each(self, words: list[str]) -> list[tuple[bytes, float]]:
+        """The best segmentation of each word, as 32-bit numbers, and its score:
+        what ``best`` gives, for many words at once.
+
+        A place is a gap between characters; each word has one more than characters.
+        """
+        marked = [MARK + word for word in words]
+        chars = np.frombuffer("".join(marked).encode("utf-32-le"), "<u4").astype(np.uint64)
+        sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+        word_of = np.repeat(np.arange(len(words)), sizes)
+        first = np.cumsum(sizes) - sizes
+        offset = np.arange(len(chars)) - first[word_of]
+        start, length, piece, worth = self._edges(chars, sizes[word_of] - offset, offset > 0)
+        source = start + word_of[start]
+        target, depth = source + length, offset[start] + length
+        order = np.argsort(depth * (len(chars) + len(words) + 1) + target, kind="stable")
+        start, piece, worth, source, target = (x[order] for x in (start, piece, worth, source, target))
+        # Forward: the best score up to each place, by distance from the word's start.
+        ahead = np.zeros(len(chars) + len(words))
+        choice = np.zeros(len(ahead), np.int64)
+        limits = np.concatenate([[0], np.cumsum(np.bincount(depth)[1:])])
+        for low, high in zip(limits, limits[1:]):
+            goal, score = target[low:high], ahead[source[low:high]] + worth[low:high]
+            heads = np.flatnonzero(np.diff(goal, prepend=-1))
+            ahead[goal[heads]] = np.maximum.reduceat(score, heads)
+            ties = np.flatnonzero(score == ahead[goal])[::-1]
+            choice[goal[ties]] = ties + low  # the last one written, so the longest piece
+        # Backward: the scores are exact estimates, so each word takes one way.
+        begin = first + np.arange(len(words))
+        place, active, steps = begin + sizes, np.arange(len(words)), []
+        total = ahead[place]
+        while len(active):
+            taken = choice[place]
+            steps.append((active, taken))
+            place = source[taken]
+            more = place > begin[active]
+            active, place = active[more], place[more]
+        owner, taken = (np.concatenate(x) for x in zip(*steps[::-1]))
+        order = np.argsort(owner, kind="stable")
+        owner, taken = owner[order], taken[order]
+        ids = np.full((len(taken), 4), -1, np.int32)
+        ids[:, 0] = piece[taken]
+        bare = np.flatnonzero(ids[:, 0] < 0)
+        kinds, which = np.unique(chars[start[taken[bare]]], return_inverse=True)
+        spelled = [[self.bytes[b] for b in chr(c).encode()] for c in kinds.tolist()]
+        ids[bare] = np.array([(x + [-1] * 4)[:4] for x in spelled], np.int32).reshape(-1, 4)[which]
+        used = ids >= 0
+        ends = np.cumsum(np.bincount(owner, used.sum(1), len(words)).astype(np.int64)) * 4
+        flat, ends = ids[used].tobytes(), ends.tolist()
+        return [(flat[a:b], x) for a, b, x in zip([0, *ends], ends, total.tolist())]
+
+    def encode(self, texts: list[str]) -> list[tuple[bytes, float]]:
+        """The best pieces of each text as 32-bit numbers, and their score."""
+        known = self._known
         if len(known) > _REMEMBERED:
             known.clear()
-        for word in words:
-            if word not in known:
+        split = [text.split(" ") if text else [] for text in texts]
+        new = list(set().union(*split).difference(known))
+        short = [word for word in new if len(word) < _LONG]
+        for at in range(0, len(short), _TOGETHER):
+            part = short[at:at + _TOGETHER]
+            known.update(zip(part, self.best_of_each(part)))
+        for word in new:
+            if len(word) >= _LONG:
                 score, ids = self.best(MARK + word, 1)[0]
                 known[word] = (array("i", ids).tobytes(), score)
-        parts, scores = zip(*map(known.__getitem__, words))
-        return b"".join(parts), sum(scores)
+        out = []
+        for words in split:
+            parts = [known[word] for word in words]
+            out.append((b"".join([ids for ids, _ in parts]), sum([score for _, score in parts])))
+        return out
 
     def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` best segmentations of a text, with their scores. Each word
@@ -140,14 +253,14 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in blocks(batches):
             lattice = lattice or PieceLattice(model.value)
             texts = utf8(batch.column("text"))
-            ids, scores = zip(*(lattice.encode(x.decode()) for x in texts))
+            ids, scores = zip(*lattice.encode([x.decode() for x in texts]))
             offsets = array("i", [0])
             for x in ids:
                 offsets.append(offsets[-1] + len(x) // 4)
             flat = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(ids))])
             yield pa.record_batch([
                 batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat),
-                pa.array(scores, pa.float64()),
+                pa.array(map(float, scores), pa.float64()),
                 pa.array([lattice.decode(i) == t for i, t in zip(ids, texts)]),
             ], names=["doc_id", "piece_ids", "score", "exact"])
 

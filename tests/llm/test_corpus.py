@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 
 import pytest
 
@@ -88,6 +89,20 @@ def test_pieces_decode_to_the_text_and_come_best_first(docs):
     assert ways[0] == lattice.best(f"{MARK}tokens", 1)[0]
 
 
+def test_words_cut_together_are_cut_as_alone():
+    with open(model_file("piece_bpe_32k.model"), "rb") as data:
+        lattice = PieceLattice(data.read())
+    # Made up for the test: odd characters, marks inside words, words without a known character.
+    words = ["", MARK, f"a{MARK}b", "tokenization", "a\n\nb", "日本語", "\U0001f600x", "\x00", "e" * 150, "ÉONOIRE!!"]
+    alone = [lattice.best(MARK + word, 1)[0] for word in words]
+    assert lattice.best_of_each(words) == [(array("i", ids).tobytes(), score) for score, ids in alone]
+    text = " ".join([*words, "long" * 100])
+    (ids, _), nothing = lattice.encode([text, ""])
+    assert lattice.decode(ids) == text.encode() and nothing == (b"", 0)
+    best, second = lattice.n_best("two words", 2)
+    assert best[0] >= second[0] and best[1] != second[1]
+
+
 def test_benchmark_words_are_hit_inside_windows_only(docs, spark):
     items = spark.createDataFrame([(9, PASSAGE.upper()), (9, None), (10, "x y")], "item_id long, text string")
     found = {r.doc_id: r for r in find_benchmark_text(docs, items).collect() if r.doc_id in (1, 3, 8)}
