@@ -54,11 +54,16 @@ def sales_corrections(sales: DataFrame) -> DataFrame:
     )
 
 
+def late_only(sales: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Distinct whole records received more than ``days`` days after 00:00 UTC
+    of their week's date."""
+    late = delay_micros("received_at", "date") > F.lit(days * MICROS_PER_DAY)
+    return sales.where(late).dropDuplicates()
+
+
 def late_records(sales: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
-    """Distinct records received more than ``days`` days after 00:00 UTC of
-    their week's date, with the delay in whole days."""
-    late = sales.where(delay_micros("received_at", "date") > F.lit(days * MICROS_PER_DAY))
-    return late.dropDuplicates().select(
+    """The records of ``late_only`` with their delay in whole days."""
+    return late_only(sales, days).select(
         "store", "dept", "date", "received_at", "weekly_sales",
         delay_days("received_at", "date").alias("delay_days"))
 

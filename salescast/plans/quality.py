@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from salescast.operators import quality as ops
 from salescast.operators.current import current_sales, quarantined_sales
 from salescast.operators.profile import approx_group_quantiles
+from salescast.session import new_work_path
 from salescast.sources import RetailTables
 
 
@@ -98,9 +99,12 @@ FROM f""" for c in ["markdown1", "markdown2", "markdown3", "markdown4", "markdow
 
 
 def quarantined_sales_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales records that fail validation, with the first rule broken."""
+    """Write the quarantine table, the sales records that fail validation with
+    the first rule broken, and return it."""
     t = RetailTables.load(spark, data_dir)
-    return quarantined_sales(t.weekly_sales, t.stores)
+    path = new_work_path(spark, "quarantined_sales")
+    quarantined_sales(t.weekly_sales, t.stores).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 QUARANTINED_SALES_ROWS_SQL = """

@@ -75,7 +75,7 @@ FROM current_sales GROUP BY store, date
 
 STREAM_LATE_ROWS_BY_WEEK_SQL = """
 WITH late AS (
-  SELECT DISTINCT store, dept, date, received_at, weekly_sales,
+  SELECT date,
          CAST(floor((epoch_us(received_at) - CAST(date - DATE '1970-01-01' AS BIGINT)
                 * 86400000000) / 86400000000) AS INTEGER) AS delay_days
   FROM (SELECT DISTINCT * FROM weekly_sales)

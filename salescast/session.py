@@ -49,8 +49,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        # Without a named checkpoint folder, fall back to the catalog's
-        # warehouse folder, which a cluster keeps on shared storage.
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("Set spark.checkpoint.dir to a folder on storage that every node sees")
+        # One machine runs everything, so its warehouse folder serves.
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_salescast_work"
     return root.rstrip("/")

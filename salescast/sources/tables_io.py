@@ -22,6 +22,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 BUCKET = "store_bucket"
 TARGET_PARTITION_BYTES = 256 * 1024 * 1024
 _META = "_salescast_layout"
+_COMPLETE = "_salescast_complete"
 
 
 def with_store_bucket(df: DataFrame, buckets: int) -> DataFrame:
@@ -64,13 +65,17 @@ def choose_buckets(n_bytes: int, n_weeks: int) -> int:
     return max(1, int(-(-per_week // TARGET_PARTITION_BYTES)))
 
 
-def write_layout(spark: SparkSession, table_path: str, buckets: int) -> None:
-    fs, p = _fs(spark, f"{table_path}/{_META}")
+def _write_note(spark: SparkSession, path: str, text: str) -> None:
+    fs, p = _fs(spark, path)
     out = fs.create(p, True)
-    out.write(bytearray(str(buckets).encode()))
+    out.write(bytearray(text.encode()))
     out.close()
 
 
+def write_layout(spark: SparkSession, table_path: str, buckets: int) -> None:
+    _write_note(spark, f"{table_path}/{_META}", str(buckets))
+
+
 def read_layout(spark: SparkSession, table_path: str) -> int:
     fs, p = _fs(spark, f"{table_path}/{_META}")
     stream = fs.open(p)
@@ -152,6 +157,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(conf).exists(p)
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder; for folders that the calling job has made itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
                       updates: DataFrame, schema: StructType, partition_cols: list[str],
                       combine: Callable[[DataFrame], DataFrame],
@@ -166,7 +177,11 @@ def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
     the same updates twice changes nothing and a replayed micro-batch is
     harmless. The combined rows are first written to ``staging_path`` -
     Spark cannot overwrite the files it is reading - and then replace the
-    touched partitions with dynamic partition overwrite. A ``fresh`` table
+    touched partitions with dynamic partition overwrite. That deletes old
+    partitions before it moves the new ones in, so a merge that was stopped
+    there must be repeated with the same ``staging_path``: a complete copy is
+    published again, without reading the damaged table. The path must
+    therefore belong to these updates alone. A ``fresh`` table
     (by default: one whose folder does not exist) has nothing to merge with,
     so its rows are written directly. Returns the path holding the new
     content of exactly the touched partitions (the staging copy, or the
@@ -179,17 +194,19 @@ def upsert_partitions(spark: SparkSession, table_path: str, staging_path: str,
     if fresh:
         write_partitions(combine(updates).select(*cols), table_path, partition_cols)
         return table_path
-    # Touched partitions number at most weeks x buckets, a count set by
-    # the calendar and the table's size in partition-sized pieces.
-    touched = updates.select(*partition_cols).distinct().collect()
-    keys = spark.createDataFrame([tuple(r) for r in touched],
-                                 StructType([schema[c] for c in partition_cols]))
-    existing = read_written(spark, table_path, schema)
-    for i, c in enumerate(partition_cols):
-        existing = existing.where(F.col(c).isin(sorted({r[i] for r in touched})))
-    existing = existing.join(F.broadcast(keys), partition_cols, "left_semi")
-    merged = combine(existing.unionByName(updates))
-    write_table(merged.select(*cols), staging_path, partition_cols)
+    if not path_exists(spark, f"{staging_path}/{_COMPLETE}"):
+        # The range of the first partition column prunes the scan; the join
+        # keeps just the touched partitions, nulls included.
+        first = F.col(partition_cols[0])
+        low, high = updates.agg(F.min(first), F.max(first)).first()
+        touched = updates.select(*[F.col(c).alias(f"_{c}") for c in partition_cols]).distinct()
+        same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in partition_cols])
+        existing = (read_written(spark, table_path, schema)
+                    .where(first.between(low, high) | first.isNull())
+                    .join(touched, same, "left_semi"))
+        merged = combine(existing.unionByName(updates))
+        write_table(merged.select(*cols), staging_path, partition_cols)
+        _write_note(spark, f"{staging_path}/{_COMPLETE}", "")
     write_partitions(read_written(spark, staging_path, schema), table_path, partition_cols)
     return staging_path
 

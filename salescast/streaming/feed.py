@@ -33,7 +33,7 @@ from pyspark.sql.types import (
 )
 
 from salescast.operators.current import latest_per_key, valid_sales
-from salescast.operators.quality import LATE_AFTER_DAYS, late_records
+from salescast.operators.quality import LATE_AFTER_DAYS, late_only, late_rows_by_week
 from salescast.operators.reports import store_week_totals
 from salescast.sources.schemas import SALES_SCHEMA
 from salescast.sources.tables import _nullable
@@ -43,6 +43,7 @@ from salescast.sources.tables_io import (
     read_layout,
     read_week_buckets,
     read_written,
+    remove_path,
     upsert_week_buckets,
     with_store_bucket,
     write_partitions,
@@ -60,9 +61,6 @@ def _schema(ddl: str) -> StructType:
 
 TOTALS_SCHEMA = _schema(
     "store bigint, date date, total_sales double, n_depts bigint, is_holiday boolean")
-LATE_SCHEMA = _schema(
-    "store bigint, dept bigint, date date, received_at timestamp, weekly_sales double, "
-    "delay_days int")
 LATE_BY_WEEK_SCHEMA = _schema("date date, n_late bigint, max_delay_days int")
 
 
@@ -84,8 +82,32 @@ class StreamPaths:
     def result(self) -> str:
         return f"{self.base}/result"
 
-    def staging(self, name: str, batch_id: int) -> str:
-        return f"{self.base}/staging/{name}/batch={batch_id}"
+    @property
+    def staging(self) -> str:
+        # Below the checkpoint, as both number the same micro-batches.
+        return f"{self.checkpoint}/staging"
+
+
+class StagedBatches:
+    """Where each micro-batch of a running stream stages its merge.
+
+    A replayed micro-batch gets the folder of its first try, so a merge that
+    was interrupted is published again. When a micro-batch begins, the ones
+    before it are committed, and the folders that this run made for them go.
+    """
+
+    def __init__(self, spark: SparkSession, paths: StreamPaths) -> None:
+        self.spark, self.folder = spark, paths.staging
+        self.made: list[str] = []
+
+    def begin(self, batch_id: int) -> str:
+        path = f"{self.folder}/batch={batch_id}"
+        for old in [p for p in self.made if p != path]:
+            remove_path(self.spark, old)
+            self.made.remove(old)
+        if path not in self.made and not path_exists(self.spark, path):
+            self.made.append(path)
+        return path
 
 
 def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None
@@ -114,11 +136,12 @@ def start_latest_sales(spark: SparkSession, source: str, stores: DataFrame,
     """Keep the latest valid record per (store, dept, date) in the result
     table (partitioned by week and store bucket), upserting every
     micro-batch."""
+    staged = StagedBatches(spark, paths)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            upsert_week_buckets(spark, paths.result, paths.staging("latest", batch_id),
+            upsert_week_buckets(spark, paths.result, staged.begin(batch_id),
                                 valid_sales(batch, stores), FEED_SCHEMA, latest_per_key,
                                 store_buckets)
         finally:
@@ -141,11 +164,12 @@ def start_store_week_totals(spark: SparkSession, source: str, paths: StreamPaths
     the touched (week, bucket) partitions from their new content and
     replaces those partitions of the result.
     """
+    staged = StagedBatches(spark, paths)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            touched = upsert_week_buckets(spark, paths.state, paths.staging("state", batch_id),
+            touched = upsert_week_buckets(spark, paths.state, staged.begin(batch_id),
                                           batch, FEED_SCHEMA, latest_per_key, store_buckets)
             # The new content of the touched (week, bucket) partitions holds
             # every department of the touched store-weeks.
@@ -172,17 +196,17 @@ def start_late_rows_by_week(spark: SparkSession, source: str, paths: StreamPaths
     State: the distinct late records, partitioned by week, so a repeat that
     arrives in a later micro-batch is not counted twice.
     """
+    staged = StagedBatches(spark, paths)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        late = late_records(batch, days).persist()
+        late = late_only(batch, days).persist()
         try:
-            upsert_week_buckets(spark, paths.state, paths.staging("late", batch_id), late,
-                                LATE_SCHEMA, lambda df: df.dropDuplicates(), store_buckets)
+            upsert_week_buckets(spark, paths.state, staged.begin(batch_id), late,
+                                FEED_SCHEMA, lambda df: df.dropDuplicates(), store_buckets)
             touched = [r[0] for r in late.select("date").distinct().collect()]
-            rows = read_week_buckets(spark, paths.state, LATE_SCHEMA).where(
+            rows = read_week_buckets(spark, paths.state, FEED_SCHEMA).where(
                 F.col("date").isin(touched))
-            counts = rows.groupBy("date").agg(F.count("*").alias("n_late"),
-                                              F.max("delay_days").alias("max_delay_days"))
+            counts = late_rows_by_week(rows, days)
             write_partitions(counts.select(*LATE_BY_WEEK_SCHEMA.fieldNames()), paths.result,
                              ["date"])
         finally:

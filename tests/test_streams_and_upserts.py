@@ -44,6 +44,37 @@ def test_upsert_equals_batch_for_any_cutoff_and_is_idempotent(spark):
         assert_rows_equal(_sorted(read_week_buckets(spark, table, schema)), expected)
 
 
+def test_interrupted_upsert_is_published_again(spark):
+    t = RetailTables.load(spark, sf_dir("sf0.001"))
+    base = tempfile.mkdtemp(prefix="upsert-stopped-")
+    table, staging = os.path.join(base, "table"), os.path.join(base, "staging")
+    before, after = split_by_arrival(t.weekly_sales, dt.datetime(2017, 6, 1, tzinfo=dt.timezone.utc))
+    write_week_buckets(spark, latest_valid_sales(before, t.stores), table, 1)
+    upsert_weekly_sales(spark, table, staging, after, t.stores)
+    # The state between deleting an old partition and moving the new one in.
+    week = next(d for d in sorted(os.listdir(staging)) if d.startswith("date=") and d < "date=2017-06")
+    os.rename(os.path.join(table, week), os.path.join(base, "lost"))
+    upsert_weekly_sales(spark, table, staging, after, t.stores)
+    got = _sorted(read_week_buckets(spark, table, _nullable(SALES_SCHEMA)))
+    assert_rows_equal(got, _sorted(latest_valid_sales(t.weekly_sales, t.stores)))
+
+
+def test_late_records_that_differ_in_the_flag_count_apart(spark):
+    scratch = tempfile.mkdtemp(prefix="stream-late-")
+    week, arrived = dt.date(2016, 1, 1), dt.datetime(2016, 1, 20)
+    rows = [(1, 1, week, 5.0, flag, arrived) for flag in (True, False, False)]
+    for i in range(2):  # the second file repeats the first
+        (spark.createDataFrame(rows, feed.FEED_SCHEMA).coalesce(1)
+         .write.parquet(os.path.join(scratch, "landing", f"part-{i}")))
+    paths = feed.StreamPaths(os.path.join(scratch, "job"))
+    feed.run_to_end(feed.start_late_rows_by_week(
+        spark, os.path.join(scratch, "landing", "part-*"), paths, max_files_per_trigger=1))
+    got = feed.read_result(spark, paths, feed.LATE_BY_WEEK_SCHEMA, bucketed=False).collect()
+    assert [(r.date, r.n_late, r.max_delay_days) for r in got] == [(week, 2, 19)]
+    # Only the last micro-batch may still need its staging copy.
+    assert len(os.listdir(paths.staging)) <= 1
+
+
 def _land_in_pieces(spark, data_dir, folder, pieces):
     """Write the feed as ``pieces`` files in arrival order."""
     sales = RetailTables.load(spark, data_dir).weekly_sales
