@@ -15,6 +15,7 @@ from salescast.plans import (
     forecasting,
     ingest,
     models,
+    outlook,
     profiling,
     quality,
     reports,
@@ -24,7 +25,7 @@ from salescast.plans import (
 )
 from salescast.session import build_session
 
-_MODULES = [reports, profiling, quality, ingest, features, series, forecasting, models,
+_MODULES = [reports, profiling, quality, ingest, features, series, forecasting, outlook, models,
             streams, runs]
 
 

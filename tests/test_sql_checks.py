@@ -5,10 +5,10 @@ from __future__ import annotations
 
 import pytest
 
-from salescast.plans import features, ingest, profiling, quality, reports, series, streams
+from salescast.plans import features, ingest, outlook, profiling, quality, reports, series, streams
 from tests.conftest import compare_with_sql, sf_dir
 
-MODULES = [reports, profiling, quality, ingest, series, features, streams]
+MODULES = [reports, profiling, quality, ingest, series, outlook, features, streams]
 
 
 def _pairs():
