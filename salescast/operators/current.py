@@ -17,25 +17,36 @@ SALES_KEY = ["store", "dept", "date"]
 SALES_COLUMNS = ["store", "dept", "date", "weekly_sales", "is_holiday", "received_at"]
 
 
-def latest_per_key(sales: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Keep the latest record per key of a sales feed.
+def _at_greatest(value: str, order: str) -> F.Column:
+    """``value`` of the row with the greatest ``order``, nulls lowest. Rows are
+    unique per ``order``, so where the greatest is null there is one row."""
+    return F.when(F.max(order).isNull(), F.max(value)).otherwise(F.max_by(value, order)).alias(value)
 
-    One hash-partitioned aggregation on the key. The maximum of the struct
-    (received_at, weekly_sales, is_holiday) orders by arrival first, then by
-    amount with nulls lowest, then by flag, so the result does not depend on
-    the order rows are read in and a rerun gives the same table. Identical
+
+def latest_within(sales: DataFrame) -> DataFrame:
+    """The latest record per key of rows that are partitioned by columns of it.
+
+    Three hash aggregations share that partitioning: one flag per amount, the
+    greatest amount per instant, and the latest instant, nulls lowest each time.
+    So the result does not depend on the order rows are read in, and identical
     records collapse to one.
     """
-    keys = keys or SALES_KEY
-    latest = F.max(F.struct("received_at", "weekly_sales", "is_holiday")).alias("_latest")
     return (
-        sales.groupBy(*keys)
-        .agg(latest)
-        .select(*keys, "_latest.weekly_sales", "_latest.is_holiday", "_latest.received_at")
+        sales.groupBy(*SALES_KEY, "received_at", "weekly_sales").agg(F.max("is_holiday").alias("is_holiday"))
+        .groupBy(*SALES_KEY, "received_at")
+        .agg(F.max("weekly_sales").alias("weekly_sales"), _at_greatest("is_holiday", "weekly_sales"))
+        .groupBy(*SALES_KEY)
+        .agg(F.max("received_at").alias("received_at"), _at_greatest("weekly_sales", "received_at"),
+             _at_greatest("is_holiday", "received_at"))
         .select(*SALES_COLUMNS)
     )
 
 
+def latest_per_key(sales: DataFrame) -> DataFrame:
+    """The latest record per (store, dept, date) of a sales feed, with one shuffle."""
+    return latest_within(sales.repartition(*SALES_KEY))
+
+
 def current_sales(sales: DataFrame) -> DataFrame:
     """Current rows: the latest record per (store, dept, date), with no
     validation applied."""
@@ -54,7 +65,7 @@ def current_series_rows(sales: DataFrame, num_partitions: int | None = None) ->
     """
     spread = sales.repartition(num_partitions, "store", "dept") if num_partitions \
         else sales.repartition("store", "dept")
-    return latest_per_key(spread)
+    return latest_within(spread)
 
 
 def validation_reason(stores_known: str = "_store_known") -> F.Column:

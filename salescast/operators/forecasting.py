@@ -1,5 +1,4 @@
-"""Per-series statistical jobs: ADF tests, seasonal ARIMA order search,
-fits, forecasts and model summaries, with or without regressors.
+"""Stationarity tests of every series.
 
 Rows are hash-partitioned by series with an explicit partition count, so
 adaptive execution cannot pack many CPU-heavy series into one task, and
@@ -20,17 +19,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salescast.operators import arima, unitroot
-from salescast.operators.merge import PREDICTORS
+from salescast.operators import unitroot
 from salescast.session import ship_package
 
 SERIES = ["store", "dept"]
-HORIZON = 12
-SEASON = 52
-SEARCH_BOUNDS = dict(max_p=3, max_q=3, max_P=2, max_Q=2)
-ORDER_FIELDS = ["p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q"]
-_ORDER_ATTRS = ["p", "d", "q", "P", "D", "Q"]
-_ORDER_SCHEMA = ", ".join(f"{f} int" for f in ORDER_FIELDS)
 
 
 def series_partitions(df: DataFrame) -> int:
@@ -93,12 +85,9 @@ def _conform(pdf: pd.DataFrame, schema: str) -> pd.DataFrame:
 
 def _status_of(exc: Exception) -> str:
     msg = str(exc)
-    return msg if msg in {"too_short", "constant", "singular", "no_model", "diverged"} \
-        else "failed"
+    return msg if msg in {"too_short", "constant", "singular"} else "failed"
 
 
-# ---------------------------------------------------------------- ADF ----
-
 ADF_SCHEMA = (
     "store long, dept long, n_rows int, n_obs int, used_lag int, adf_stat double, "
     "p_value double, crit_1pct double, crit_5pct double, crit_10pct double, aic double, "
@@ -136,192 +125,3 @@ def stationarity_summary(adf: DataFrame) -> DataFrame:
         .otherwise(F.lit("non_stationary"))
     )
     return adf.groupBy(verdict.alias("verdict")).agg(F.count("*").alias("n_series"))
-
-
-# ------------------------------------------------------------- SARIMA ----
-
-def _split(pdf: pd.DataFrame, horizon: int):
-    n = len(pdf)
-    m = n - horizon
-    return pdf, n, m
-
-
-def _order_row(order: arima.Order | None) -> dict:
-    if order is None:
-        return {f: None for f in ORDER_FIELDS}
-    return {f: getattr(order, a) for f, a in zip(ORDER_FIELDS, _ORDER_ATTRS)}
-
-
-def _no_intercept(order: arima.Order) -> arima.Order:
-    # The fit carries no constant term, whatever the search preferred.
-    return arima.Order(order.p, order.d, order.q, order.P, order.D, order.Q, order.m, False)
-
-
-ORDER_SEARCH_SCHEMA = (
-    f"store long, dept long, n_train int, {_ORDER_SCHEMA}, m int, with_intercept boolean, "
-    "aic double, n_models int, status string"
-)
-
-
-def _make_order_search(horizon: int, season: int):
-    def run(pdf: pd.DataFrame) -> list[dict]:
-        pdf, n, m = _split(pdf, horizon)
-        out = {"store": int(pdf["store"].iloc[0]), "dept": int(pdf["dept"].iloc[0]),
-               "n_train": max(m, 0), "m": season}
-        try:
-            if m < 4:
-                raise ValueError("too_short")
-            best, n_models = arima.select_order(pdf["weekly_sales"].to_numpy(float)[:m],
-                                                season, **SEARCH_BOUNDS)
-            out.update(_order_row(best.order), with_intercept=best.order.intercept,
-                       aic=best.aic, n_models=n_models, status="ok")
-        except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
-            out.update(_order_row(None), status=_status_of(exc))
-        return [out]
-    return run
-
-
-def sarima_order_search(rows: DataFrame, horizon: int = HORIZON,
-                        season: int = SEASON) -> DataFrame:
-    """Stepwise AIC search of (p,d,q)(P,D,Q,52) orders per series, on the
-    training rows (all but the last ``horizon``)."""
-    return _per_series(rows.select(*SERIES, "date", "weekly_sales"),
-                       _make_order_search(horizon, season), ORDER_SEARCH_SCHEMA)
-
-
-FORECAST_SCHEMA = (
-    "store long, dept long, date date, step int, observed double, forecast double, "
-    f"lower double, upper double, {_ORDER_SCHEMA}, status string"
-)
-
-
-def _forecast_rows(pdf, m, mean, lower, upper, order, status) -> list[dict]:
-    hold = pdf.iloc[max(m, 0):]
-    first_step = 1 + max(-m, 0)
-    orders = _order_row(order)
-    store, dept = int(pdf["store"].iat[0]), int(pdf["dept"].iat[0])
-    rows = []
-    for i, (day, y) in enumerate(zip(hold["date"], hold["weekly_sales"])):
-        rows.append({
-            "store": store, "dept": dept, "date": day, "step": first_step + i,
-            "observed": float(y),
-            "forecast": None if mean is None else float(mean[i]),
-            "lower": None if lower is None else float(lower[i]),
-            "upper": None if upper is None else float(upper[i]),
-            **orders, "status": status,
-        })
-    return rows
-
-
-def _fill_regressors(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
-    """Regressor matrix of a series; a missing value takes the series'
-    previous value (or the next one at the start); an all-missing column is
-    left out by the later rank check as zeros."""
-    x = pdf[cols].astype(float).ffill().bfill().fillna(0.0)
-    return x.to_numpy(float)
-
-
-def _make_forecaster(horizon: int, season: int, exog: list[str] | None):
-    def run(pdf: pd.DataFrame) -> list[dict]:
-        pdf, n, m = _split(pdf, horizon)
-        order = None
-        try:
-            if m < 4:
-                raise ValueError("too_short")
-            y = pdf["weekly_sales"].to_numpy(float)
-            best, _ = arima.select_order(y[:m], season, **SEARCH_BOUNDS)
-            order = _no_intercept(best.order)
-            w = arima.difference(y[:m], order.d, order.D, order.m)
-            if exog:
-                x = _fill_regressors(pdf, exog)
-                xw, keep = arima.prepare_regressors(x[:m], order)
-                fit = arima.fit_css(order, w, xw)
-                mean, lo, hi = arima.forecast(fit, y[:m], horizon, x[:m, keep], x[m:, keep])
-            else:
-                fit = arima.fit_css(order, w)
-                mean, lo, hi = arima.forecast(fit, y[:m], horizon)
-            if not np.all(np.isfinite(mean)):
-                raise ValueError("diverged")
-            return _forecast_rows(pdf, m, mean, lo, hi, order, "ok")
-        except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
-            return _forecast_rows(pdf, m, None, None, None, order, _status_of(exc))
-    return run
-
-
-def sarima_forecasts(rows: DataFrame, horizon: int = HORIZON, season: int = SEASON) -> DataFrame:
-    """Per series: search orders on the training rows, fit the chosen
-    seasonal ARIMA (no constant) and forecast the ``horizon`` holdout rows
-    with 95% intervals. One row per holdout row; failed series keep their
-    rows with a status and null forecasts."""
-    return _per_series(rows.select(*SERIES, "date", "weekly_sales"),
-                       _make_forecaster(horizon, season, None), FORECAST_SCHEMA)
-
-
-def sarimax_forecasts(model_rows: DataFrame, horizon: int = HORIZON,
-                      season: int = SEASON, exog: list[str] | None = None) -> DataFrame:
-    """As ``sarima_forecasts`` with the predictors as regressors: the orders
-    are searched on the sales alone, the regression with seasonal ARIMA
-    errors is fitted on the training rows and forecast given the holdout
-    rows' actual regressors. Regressors constant within a series vanish
-    after differencing and are dropped."""
-    exog = exog or [c for c in PREDICTORS]
-    cols = [*SERIES, "date", "weekly_sales", *[c for c in exog if c not in SERIES]]
-    exog_cols = [c for c in exog]
-    return _per_series(model_rows.select(*cols),
-                       _make_forecaster(horizon, season, exog_cols), FORECAST_SCHEMA)
-
-
-SUMMARY_SCHEMA = (
-    f"store long, dept long, {_ORDER_SCHEMA}, term string, coef double, std_err double, "
-    "z double, p_value double, ci_lower double, ci_upper double, nobs int, "
-    "log_likelihood double, aic double, bic double, hqic double, sigma2 double, "
-    "ljung_box_q double, ljung_box_p double, jarque_bera double, jarque_bera_p double, "
-    "heteroskedasticity double, skew double, kurtosis double, status string"
-)
-
-
-def _make_summary(horizon: int, season: int):
-    def run(pdf: pd.DataFrame) -> list[dict]:
-        pdf, n, m = _split(pdf, horizon)
-        base = {"store": int(pdf["store"].iloc[0]), "dept": int(pdf["dept"].iloc[0])}
-        try:
-            if m < 4:
-                raise ValueError("too_short")
-            y = pdf["weekly_sales"].to_numpy(float)
-            best, _ = arima.select_order(y[:m], season, **SEARCH_BOUNDS)
-            order = _no_intercept(best.order)
-            fit = arima.fit_css(order, arima.difference(y[:m], order.d, order.D, order.m))
-            model = {**base, **_order_row(order), "nobs": fit.nobs,
-                     "log_likelihood": fit.llf, "aic": fit.aic, "bic": fit.bic,
-                     "hqic": fit.hqic, "sigma2": fit.sigma2,
-                     **arima.residual_diagnostics(fit.resid), "status": "ok"}
-            terms = arima.coefficient_table(fit) or [{"term": None}]
-            rows = [{**model, **t} for t in terms]
-        except (ValueError, np.linalg.LinAlgError, FloatingPointError) as exc:
-            rows = [{**base, "status": _status_of(exc)}]
-        return rows
-    return run
-
-
-def sarima_model_summary(rows: DataFrame, horizon: int = HORIZON,
-                         season: int = SEASON) -> DataFrame:
-    """Per fitted series model: one row per coefficient with standard error,
-    z, p-value and 95% interval, carrying the model's likelihood, AIC, BIC,
-    HQIC and residual diagnostics."""
-    return _per_series(rows.select(*SERIES, "date", "weekly_sales"),
-                       _make_summary(horizon, season), SUMMARY_SCHEMA)
-
-
-def forecast_accuracy(forecasts: DataFrame) -> DataFrame:
-    """Per series: RMSE, MAE, MAPE and interval coverage of holdout
-    forecasts (rows with a forecast only)."""
-    ok = forecasts.where(F.col("forecast").isNotNull())
-    err = F.col("observed") - F.col("forecast")
-    inside = (F.col("observed") >= F.col("lower")) & (F.col("observed") <= F.col("upper"))
-    return ok.groupBy(*SERIES).agg(
-        F.count("*").cast("int").alias("n_points"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.avg(F.abs(err) / F.col("observed")).alias("mape"),
-        F.avg(inside.cast("double")).alias("coverage"),
-    )

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from salescast.functions import calendar_year, encode_flag, iso_week, one_hot
 from salescast.operators.current import (
-    current_sales,
     distinct_store_features,
     distinct_stores,
+    latest_within,
 )
 
 INDICATORS = ["temperature", "fuel_price", "cpi", "unemployment"]
@@ -64,7 +64,7 @@ def merged_sales(sales: DataFrame, features: DataFrame, stores: DataFrame) -> Da
     aggregation on (store, dept, date) and the indicator join on
     (store, date) both use that partitioning, so the feed is shuffled once.
     """
-    current = current_sales(sales.repartition("store", "date"))
+    current = latest_within(sales.repartition("store", "date"))
     return merge_sales(current, features, stores)
 
 

@@ -133,6 +133,13 @@ def _whiskers(long_df: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
+def _per_column(columns: list[str], fences: DataFrame, whiskers: DataFrame) -> DataFrame:
+    """One row for each of ``columns``; one without values has counts of 0."""
+    names = fences.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return (names.join(fences, "column_name", "left").join(whiskers, "column_name", "left")
+            .fillna(0, ["n", "n_outliers"]))
+
+
 def box_stats(merged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Box-plot numbers: quartiles, 1.5 IQR fences, whiskers, outlier counts."""
     columns = columns or BOX_COLUMNS
@@ -140,7 +147,7 @@ def box_stats(merged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     try:
         long_df = long_values(wide, columns)
         fences = _materialize(_fences(_quartiles_wide(long_df)))
-        out = fences.join(_whiskers(long_df, fences), "column_name").select(
+        out = _per_column(columns, fences, _whiskers(long_df, fences)).select(
             "column_name", "n", "q1", "median", "q3", "lo_fence", "hi_fence",
             "lo_whisker", "hi_whisker", "n_outliers")
         return _materialize(out)
@@ -159,7 +166,7 @@ def approx_box_stats(merged: DataFrame, columns: list[str] | None = None,
         F.col("quantiles")[0].alias("p25"), F.col("quantiles")[1].alias("p50"),
         F.col("quantiles")[2].alias("p75"))
     fences = _fences(q)
-    return fences.join(_whiskers(long_df, fences).drop("n_outliers"), "column_name").select(
+    return _per_column(columns, fences, _whiskers(long_df, fences)).select(
         "column_name", "n", "q1", "median", "q3", "lo_fence", "hi_fence",
         "lo_whisker", "hi_whisker")
 

@@ -1,8 +1,7 @@
-"""Stationarity and seasonal ARIMA jobs over every store/department series.
+"""Stationarity jobs over every store/department series.
 
 The series are the model rows: current rows with a positive amount,
-ordered by date, with gaps treated as adjacent weeks. The last twelve rows
-of a series are its holdout.
+ordered by date, with gaps treated as adjacent weeks.
 """
 
 from __future__ import annotations
@@ -12,14 +11,11 @@ from pyspark.sql import functions as F
 
 from salescast.operators import forecasting as ops
 from salescast.operators.current import current_series_rows
-from salescast.operators.merge import merge_sales, model_table
 from salescast.sources import RetailTables
 
 
-def _series_rows(spark: SparkSession, data_dir: str, where=None) -> DataFrame:
+def _series_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     sales = RetailTables.load(spark, data_dir).weekly_sales
-    if where is not None:
-        sales = sales.where(where)
     current = current_series_rows(sales, ops.series_partitions(sales))
     return current.where(F.col("weekly_sales") > 0)
 
@@ -37,56 +33,3 @@ def stationarity_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     feed directly.
     """
     return ops.stationarity_summary(adf_test(spark, data_dir))
-
-
-def sarima_order_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal ARIMA orders per series by stepwise AIC search."""
-    return ops.sarima_order_search(_series_rows(spark, data_dir))
-
-
-def sarima_forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal ARIMA forecast of every series' twelve holdout weeks."""
-    return ops.sarima_forecasts(_series_rows(spark, data_dir))
-
-
-def sarima_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every series' seasonal ARIMA holdout forecast: RMSE, MAE, MAPE
-    and the share of holdout weeks inside the 95% band."""
-    return ops.forecast_accuracy(sarima_forecast_all_series(spark, data_dir))
-
-
-def sarimax_forecast_all_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal ARIMA with the thirteen predictors as regressors, every
-    series, forecast over the holdout weeks given their regressors."""
-    t = RetailTables.load(spark, data_dir)
-    current = current_series_rows(t.weekly_sales, ops.series_partitions(t.weekly_sales))
-    rows = model_table(merge_sales(current, t.store_features, t.stores))
-    return ops.sarimax_forecasts(rows)
-
-
-def sarimax_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every series' SARIMAX holdout forecast like
-    ``sarima_forecast_accuracy``."""
-    return ops.forecast_accuracy(sarimax_forecast_all_series(spark, data_dir))
-
-
-def sarima_model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients and diagnostics of every series' fitted model."""
-    return ops.sarima_model_summary(_series_rows(spark, data_dir))
-
-
-def sarima_single_series_forecast(spark: SparkSession, data_dir: str, store: int = 1,
-                                  dept: int = 1) -> DataFrame:
-    """One series: search orders, fit on all but the last twelve weeks and
-    forecast them with a 95% band, beside the whole observed history.
-
-    The series filter is pushed down to the Parquet scan.
-    """
-    where = (F.col("store") == store) & (F.col("dept") == dept)
-    rows = _series_rows(spark, data_dir, where)
-    fc = ops.sarima_forecasts(rows).select(
-        "store", "dept", "date", "step", "forecast", "lower", "upper",
-        *ops.ORDER_FIELDS, "status")
-    history = rows.select("store", "dept", "date", F.col("weekly_sales").alias("observed"))
-    return history.join(fc, ["store", "dept", "date"], "left").withColumn(
-        "is_holdout", F.col("step").isNotNull())

@@ -21,7 +21,7 @@ from salescast.sources import ingest as jobs
 from salescast.sources.schemas import SALES_SCHEMA
 from salescast.sources.tables import _nullable
 from salescast.sources.tables_io import (
-    buckets_for,
+    STORE_BUCKETS,
     read_week_buckets,
     write_table,
     write_week_buckets,
@@ -81,15 +81,15 @@ INGEST_WEEKLY_SALES_SQL = LATEST_VALID_SALES_SQL
 
 
 def upsert_weekly_sales(spark: SparkSession, data_dir: str,
-                        cutoff: datetime = UPSERT_CUTOFF) -> DataFrame:
+                        cutoff: datetime = UPSERT_CUTOFF,
+                        store_buckets: int = STORE_BUCKETS) -> DataFrame:
     """Build the clean sales table from records received before ``cutoff``,
     then merge all later records into it."""
     t = RetailTables.load(spark, data_dir)
     base = new_work_path(spark, "weekly_sales_upsert")
     table = f"{base}/table"
     before, after = jobs.split_by_arrival(t.weekly_sales, cutoff)
-    write_week_buckets(spark, latest_per_key(valid_sales(before, t.stores)), table,
-                       buckets_for(t.weekly_sales))
+    write_week_buckets(spark, latest_per_key(valid_sales(before, t.stores)), table, store_buckets)
     jobs.upsert_weekly_sales(spark, table, f"{base}/staging-1", after, t.stores)
     return read_week_buckets(spark, table, _nullable(SALES_SCHEMA))
 

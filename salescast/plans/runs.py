@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.operators import forecasting as fc
-from salescast.operators import profile, quality, reports, series
+from salescast.operators import outlook, profile, quality, reports, series
 from salescast.operators.current import current_series_rows
 from salescast.operators.merge import merge_sales, model_table
 from salescast.operators.reports import date_coverage
@@ -53,7 +53,9 @@ def sales_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
                                                  "forecast_weeks")}),
         "describe_numeric": lambda: profile.describe_numeric(merged),
         "box_stats": lambda: profile.box_stats(merged),
+        "iqr_outliers": lambda: profile.iqr_outliers(merged),
         "correlation_matrix": lambda: profile.correlation_matrix(merged),
+        "sales_corrections": lambda: quality.sales_corrections(t.weekly_sales),
         "duplicate_sales_keys": lambda: quality.duplicate_sales_keys(t.weekly_sales),
         "late_arrivals": lambda: quality.late_records(t.weekly_sales),
         "feature_duplicates": lambda: quality.feature_duplicates(t.store_features),
@@ -64,6 +66,13 @@ def sales_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "store_yearly_sales": lambda: reports.store_yearly_sales(current, t.stores),
         "type_yearly_sales": lambda: reports.type_yearly_sales(current, t.stores),
         "dept_yearly_sales": lambda: reports.dept_yearly_sales(current),
+        "store_rank_by_year": lambda: reports.store_rank_by_year(current),
+        "dept_share_of_store": lambda: reports.dept_share_of_store(current),
+        "year_over_year_store_growth": lambda: reports.year_over_year_store_growth(current),
+        "holiday_lift_by_dept": lambda: reports.holiday_lift_by_dept(current),
+        "top_departments_per_store": lambda: reports.top_departments_per_store(current),
+        "store_departments": lambda: reports.store_departments(current),
+        "nonpositive_sales": lambda: reports.nonpositive_sales(current),
         "weekly_profile": lambda: reports.weekly_profile(current),
         "holiday_effect": lambda: reports.holiday_effect(current),
         "sales_by_fuel_price": lambda: reports.sales_by_value(merged, "fuel_price"),
@@ -79,7 +88,7 @@ def sales_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_forecast_run(spark: SparkSession, data_dir: str,
                        tree_sizes: list[int] | None = None) -> DataFrame:
     """The forecasting study: model table, decomposition, stationarity
-    tests, SARIMA and SARIMAX forecasts and the regressor comparison;
+    tests, seasonal forecasts and their errors, and the regressor comparison;
     returns the manifest of written tables."""
     t = RetailTables.load(spark, data_dir)
     base = new_work_path(spark, "sales_forecast")
@@ -88,14 +97,13 @@ def sales_forecast_run(spark: SparkSession, data_dir: str,
     current = spark.read.parquet(f"{base}/current_sales")
     write_table(model_table(merge_sales(current, t.store_features, t.stores)),
                 f"{base}/model_table")
-    model = spark.read.parquet(f"{base}/model_table")
     positive = current.where(F.col("weekly_sales") > 0)
     jobs: dict[str, Callable[[], DataFrame]] = {
         "sales_decomposition": lambda: series.aggregate_decompose(
             reports.mean_sales_by_date(current).where(F.dayofweek("date") == 6)),
         "adf_test": lambda: fc.adf_by_series(positive),
-        "sarima_forecasts": lambda: fc.sarima_forecasts(positive),
-        "sarimax_forecasts": lambda: fc.sarimax_forecasts(model),
+        "seasonal_ar_forecast": lambda: outlook.seasonal_ar_forecast(current),
+        "forecast_method_comparison": lambda: outlook.compare_methods(current),
         "regressor_comparison": lambda: regressor_comparison(spark, data_dir, tree_sizes),
     }
     manifest = _write_all(spark, base, jobs)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salescast.session import new_work_path
-from salescast.sources.tables_io import buckets_for
+from salescast.sources.tables_io import STORE_BUCKETS
 from salescast.sources import RetailTables
 from salescast.streaming import feed
 
@@ -18,32 +18,33 @@ def _source(data_dir: str) -> str:
     return f"{data_dir.rstrip('/')}/weekly_sales.parque[t]"
 
 
-def stream_weekly_sales_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_sales_latest(spark: SparkSession, data_dir: str,
+                               store_buckets: int = STORE_BUCKETS) -> DataFrame:
     """Always-current table of the latest valid record per key."""
     paths = feed.StreamPaths(new_work_path(spark, "stream_weekly_sales_latest"))
     t = RetailTables.load(spark, data_dir)
     feed.run_to_end(feed.start_latest_sales(spark, _source(data_dir), t.stores, paths,
-                                            store_buckets=buckets_for(t.weekly_sales)))
+                                            store_buckets=store_buckets))
     return feed.read_result(spark, paths, feed.FEED_SCHEMA)
 
 
-def stream_store_week_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_store_week_totals(spark: SparkSession, data_dir: str,
+                             store_buckets: int = STORE_BUCKETS) -> DataFrame:
     """Total sales per store and week, kept current by late and corrected
     records."""
     paths = feed.StreamPaths(new_work_path(spark, "stream_store_week_totals"))
-    sales = RetailTables.load(spark, data_dir).weekly_sales
     feed.run_to_end(feed.start_store_week_totals(spark, _source(data_dir), paths,
-                                                 store_buckets=buckets_for(sales)))
+                                                 store_buckets=store_buckets))
     return feed.read_result(spark, paths, feed.TOTALS_SCHEMA).select(
         "store", "date", "total_sales", "n_depts")
 
 
-def stream_late_rows_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_rows_by_week(spark: SparkSession, data_dir: str,
+                             store_buckets: int = STORE_BUCKETS) -> DataFrame:
     """Late records per sales week, counted as the feed streams in."""
     paths = feed.StreamPaths(new_work_path(spark, "stream_late_rows_by_week"))
-    sales = RetailTables.load(spark, data_dir).weekly_sales
     feed.run_to_end(feed.start_late_rows_by_week(spark, _source(data_dir), paths,
-                                                 store_buckets=buckets_for(sales)))
+                                                 store_buckets=store_buckets))
     return feed.read_result(spark, paths, feed.LATE_BY_WEEK_SCHEMA, bucketed=False)
 
 

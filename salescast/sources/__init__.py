@@ -8,7 +8,7 @@ from salescast.sources.schemas import (
     STORES_SCHEMA,
     TABLE_SCHEMAS,
 )
-from salescast.sources.tables import RetailTables, read_csv, read_table
+from salescast.sources.tables import RetailTables, read_csv, read_sales_csv, read_table
 
 __all__ = [
     "FORECAST_WEEKS_SCHEMA",
@@ -18,5 +18,6 @@ __all__ = [
     "TABLE_SCHEMAS",
     "RetailTables",
     "read_csv",
+    "read_sales_csv",
     "read_table",
 ]

@@ -28,8 +28,8 @@ from salescast.sources.schemas import (
 )
 from salescast.sources.tables import _nullable
 from salescast.sources.tables_io import (
+    STORE_BUCKETS,
     assert_unique_key,
-    buckets_for,
     read_week_buckets,
     read_written,
     upsert_week_buckets,
@@ -61,13 +61,13 @@ def ingest_forecast_weeks(spark: SparkSession, raw: DataFrame, out_path: str) ->
 
 
 def ingest_weekly_sales(spark: SparkSession, raw: DataFrame, stores: DataFrame,
-                        out_path: str, quarantine_path: str) -> DataFrame:
+                        out_path: str, quarantine_path: str,
+                        store_buckets: int = STORE_BUCKETS) -> DataFrame:
     """Clean sales table: invalid records set aside with their reason, and
     the latest valid record per (store, dept, date) written partitioned by
     week and store bucket."""
     write_table(quarantined_sales(raw, stores), quarantine_path)
-    write_week_buckets(spark, latest_per_key(valid_sales(raw, stores)), out_path,
-                       buckets_for(raw))
+    write_week_buckets(spark, latest_per_key(valid_sales(raw, stores)), out_path, store_buckets)
     return read_week_buckets(spark, out_path, _nullable(SALES_SCHEMA))
 
 

@@ -48,6 +48,16 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.csv(path)
 
 
+SALES_CSV_SCHEMA = "Store long, Dept long, Date date, Weekly_Sales double, IsHoliday boolean"
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The sales history from headed CSV files, with declared types: store, dept,
+    date, weekly_sales and is_holiday."""
+    rows = read_csv(spark, path, StructType.fromDDL(SALES_CSV_SCHEMA))
+    return rows.toDF("store", "dept", "date", "weekly_sales", "is_holiday")
+
+
 @dataclass(frozen=True)
 class RetailTables:
     """The four inputs of one data folder, read lazily."""

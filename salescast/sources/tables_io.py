@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 BUCKET = "store_bucket"
-TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+#: Buckets of stores that each week of a table is split into. Choose it when a table is
+#: first written, so that one week of a bucket stays near 256 MB.
+STORE_BUCKETS = 1
 _META = "_salescast_layout"
 _COMPLETE = "_salescast_complete"
 
@@ -40,31 +42,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def input_bytes(df: DataFrame) -> int:
-    """Total size of the files a DataFrame reads (file metadata only)."""
-    total = 0
-    for f in df.inputFiles():
-        fs, p = _fs(df.sparkSession, f)
-        total += fs.getFileStatus(p).getLen()
-    return total
-
-
-def buckets_for(sales: DataFrame) -> int:
-    """Store buckets for a table built from the ``sales`` input: its file
-    size from metadata, its number of weeks from the date range (one
-    aggregation over the date column)."""
-    row = sales.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).collect()[0]
-    weeks = 1 if row["lo"] is None else (row["hi"] - row["lo"]).days // 7 + 1
-    return choose_buckets(input_bytes(sales), weeks)
-
-
-def choose_buckets(n_bytes: int, n_weeks: int) -> int:
-    """Store buckets so a (week, bucket) partition holds about
-    ``TARGET_PARTITION_BYTES`` of input."""
-    per_week = n_bytes / max(n_weeks, 1)
-    return max(1, int(-(-per_week // TARGET_PARTITION_BYTES)))
-
-
 def _write_note(spark: SparkSession, path: str, text: str) -> None:
     fs, p = _fs(spark, path)
     out = fs.create(p, True)

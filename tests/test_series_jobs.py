@@ -6,7 +6,6 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from salescast.operators import forecasting as fc
 from salescast.plans import runs
@@ -37,20 +36,10 @@ def test_adf_statuses(spark):
     assert counts.get("untestable") == 2 and sum(counts.values()) == 3
 
 
-def test_sarima_forecast_statuses(spark):
-    out = fc.sarima_forecasts(_series_frame(spark))
-    by_dept = {r.dept: r for r in out.groupBy("dept").agg(
-        F.count("*").alias("n"), F.first("status").alias("status"),
-        F.count("forecast").alias("n_fc")).collect()}
-    assert by_dept[1].n == 12 and by_dept[1].status == "ok" and by_dept[1].n_fc == 12
-    # Short series keep their holdout rows, with a status and no forecast.
-    assert by_dept[3].n == 3 and by_dept[3].n_fc == 0 and by_dept[3].status == "too_short"
-
-
 def test_forecast_run_writes_every_table(spark):
     manifest = {r.table_name: r.n_rows for r in
                 runs.sales_forecast_run(spark, sf_dir("sf0.001"), tree_sizes=[2, 3]).collect()}
-    expected = {"sales_decomposition", "adf_test", "sarima_forecasts", "sarimax_forecasts",
+    expected = {"sales_decomposition", "adf_test", "seasonal_ar_forecast", "forecast_method_comparison",
                 "regressor_comparison", "stationarity_survey"}
     assert set(manifest) == expected
     assert manifest["regressor_comparison"] == 5
