@@ -4,7 +4,7 @@ The library joins weekly store/department sales to store facts and weekly
 economic indicators, profiles and aggregates the result, prepares model
 features, tests every store/department series for seasonality and
 stationarity, forecasts every series in parallel (naive, seasonal naive and
-seasonal ARIMA with or without regressors) and compares MLlib regressors.
+seasonal autoregression) and compares MLlib regressors.
 
 Every public function takes and returns Spark DataFrames; nothing row-level
 is collected to the driver.

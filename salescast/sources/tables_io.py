@@ -4,8 +4,7 @@ Tables are Parquet folders. The sales tables are partitioned by week
 (``date``) and by a bucket of the store number: a late or corrected record
 touches one bucket of one week, so a merge reads and rewrites only the
 touched (week, bucket) partitions, never the whole table or a whole week.
-The number of buckets is chosen when a table is created, from the size of
-its input (about ``TARGET_PARTITION_BYTES`` per week and bucket), and kept
+The number of buckets is given when a table is created and kept
 in a small metadata file beside the data so later merges use the same
 layout. All departments of a store-week share a partition.
 """
