@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 BUCKETS = 16_384
 #: The mean log-likelihood ratio that a document needs.
 LEAST_RATIO = -0.25
-#: Trusted documents that are counted for the model, about.
-TRUSTED = 10_000
 _TOKEN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
 _REPEAT = 8
 
@@ -63,9 +61,10 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 def gram_buckets(df: DataFrame, buckets: int) -> DataFrame:
     """``df`` with ``grams``, the buckets of the tokens of its ``text`` and of each
-    token with the next. A token is a run of letters and digits or of neither."""
-    single = F.transform("tokens", lambda t: F.pmod(F.xxhash64(t), F.lit(buckets)))
-    pairs = _with_next("tokens", 1, f"pmod(xxhash64(a, b), {buckets})")
+    token with the next. A token is a run of letters and digits or of neither.
+    There can be 32,768 buckets, so that each n-gram takes two bytes."""
+    single = F.transform("tokens", lambda t: F.pmod(F.xxhash64(t), F.lit(buckets)).cast("short"))
+    pairs = _with_next("tokens", 1, f"cast(pmod(xxhash64(a, b), {buckets}) AS short)")
     return (df.withColumn("tokens", F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_TOKEN), 0))
             .withColumn("grams", F.concat(single, pairs)).drop("tokens"))
 
@@ -73,17 +72,15 @@ def gram_buckets(df: DataFrame, buckets: int) -> DataFrame:
 def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> list[float]:
     """The log-likelihood ratio of each bucket, trusted text against all text.
 
-    All documents are counted; ``trusted`` names some by ``doc_id``, of which a
-    hash picks about ``TRUSTED``, few enough to send their ids to every task. One
+    All documents are counted, and all that ``trusted`` names by ``doc_id`` for the
+    trusted text. Only the buckets of a document meet its mark, not its text. One
     more occurrence is added to each bucket. The list is as long as there are
     buckets, whatever the size of the corpus.
     """
-    names = trusted.select("doc_id").distinct()
-    share = min(1.0, TRUSTED / max(names.count(), 1))
-    marks = names.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
+    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
     # Outer, as Spark would else compute the n-grams twice to drop empty lists early.
-    counts = (gram_buckets(docs.select("doc_id", "text"), buckets)
-              .join(F.broadcast(marks.withColumn("trusted", F.lit(1))), "doc_id", "left")
+    counts = (gram_buckets(docs.select("doc_id", "text"), buckets).select("doc_id", "grams")
+              .join(marks, "doc_id", "left")
               .select("trusted", F.explode_outer("grams").alias("bucket"))
               .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted")))
     spread = docs.sparkSession.range(buckets).withColumnRenamed("id", "bucket").join(counts, "bucket", "left")

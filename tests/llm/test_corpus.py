@@ -12,7 +12,7 @@ from salescast.llm.language import UNKNOWN, identify_languages, learn_languages
 from salescast.llm.near_duplicates import near_duplicates, simhash
 from salescast.llm.personal_data import PersonalDataField, find_personal_data, mask_personal_data
 from salescast.llm.pieces import MARK, PieceLattice, encode_pieces
-from salescast.llm.quality_rules import judge_quality
+from salescast.llm.quality_rules import judge_quality, log_ratios
 from salescast.llm.substring_dedup import WINDOW, remove_repeated_passages
 from salescast.llm.token_counts import count_tokens
 from salescast.llm.url_filter import judge_urls
@@ -138,3 +138,8 @@ def test_rules_count_repeats_and_languages_need_letters(docs, spark):
     known = spark.createDataFrame([("the cat and the dog", "en"), ("der Hund und die Katze", "de")], "text string, lang string")
     found = {r.doc_id: r.lang_pred for r in identify_languages(docs, learn_languages(known)).collect()}
     assert found[3] == found[5] == UNKNOWN and found[1] in ("en", "de")
+
+
+def test_every_trusted_document_counts(spark):
+    many = spark.range(20_000).selectExpr("id AS doc_id", "concat('word ', id % 7) AS text")
+    assert set(log_ratios(many, many.select("doc_id"))) == {0.0}
