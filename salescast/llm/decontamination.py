@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +23,7 @@ from salescast.llm.texts import Words, blocks, runs_of, utf8
 from salescast.session import ship_package
 
 WINDOW = 13
-#: Characters of benchmark text that one call searches for; the items go to every task.
+#: Characters of benchmark text that a task searches for at once; a longer item stands alone.
 MAX_ITEM_CHARS = 5_000_000
 #: A document is contaminated if at least one in so many of its words is hit.
 HIT_ONE_IN = 20
@@ -31,7 +33,7 @@ _LEAD = 4
 _APART = np.ones(256, bool)
 _APART[np.r_[48:58, 65:91, 97:123, 128:256]] = False
 
-_RESULT = ("doc_id long, n_words long, n_hit long, item_ids array<string>, "
+_RESULT = ("doc_id {}, n_words long, n_hit long, item_ids array<string>, "
            "longest int, hits array<struct<start:int,size:int>>")
 
 
@@ -64,13 +66,19 @@ class Items:
         bits = max(20, 3 + len(rows).bit_length())
         self._mask = np.uint64((1 << bits) - 1)
         self._leads = np.zeros(1 << bits, bool)
+        self._lead_of = np.zeros(0, np.uint64)
         if len(rows):
             leads = runs_of(np.ascontiguousarray(rows[:, :self.lead]).ravel(), self.lead)[::self.lead]
-            self._leads[leads & self._mask] = True
+            self._lead_of = leads & self._mask
+            self._leads[self._lead_of] = True
 
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """Where the first words of a window may stand."""
-        return np.flatnonzero(self._leads[runs_of(hashes, self.lead) & self._mask])
+    def candidates(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the first words of a window may stand, and the windows that may."""
+        leads = runs_of(hashes, self.lead) & self._mask
+        places = np.flatnonzero(self._leads[leads])
+        seen = np.zeros(len(self._leads), bool)
+        seen[leads[places]] = True
+        return places, np.flatnonzero(seen[self._lead_of])
 
 
 def _ahead(hashes: np.ndarray, words: Words, places: np.ndarray) -> np.ndarray:
@@ -106,15 +114,17 @@ class SuffixArray:
 
 def _matches(words: Words, hashes: np.ndarray, items: Items) -> tuple[np.ndarray, np.ndarray]:
     """Places in the block where a window stands, and the window's number."""
-    places = items.places(hashes) if len(items.sizes) else np.zeros(0, np.int64)
+    if not len(items.sizes):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    places, windows = items.candidates(hashes)
     if not len(places):
         return places, places
     array = SuffixArray(hashes, words, places)
-    low, high = (array.bounds(items.suffixes, items.sizes, after) for after in (False, True))
+    low, high = (array.bounds(items.suffixes[windows], items.sizes[windows], after) for after in (False, True))
     found = high - low
     window = np.repeat(np.arange(len(found)), found)
     rank = np.arange(len(window)) + np.repeat(low - np.cumsum(found) + found, found)
-    return array.places[rank], window
+    return array.places[rank], windows[window]
 
 
 def _longest(pairs: list[tuple[int, int, int]]) -> int:
@@ -159,6 +169,48 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Reco
         ], names=["doc_id", "n_words", "n_hit", "item_ids", "longest", "hits"])
 
 
+def _item_blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """All items in blocks of up to ``MAX_ITEM_CHARS``, at least one block."""
+    names, texts, size = [], [], 0
+    wanted = benchmark.where("length(text) > 0").select(F.col("item_id").cast("string"), "text")
+    for name, text in wanted.toLocalIterator():
+        if texts and size + len(text) > MAX_ITEM_CHARS:
+            yield Items(names, texts)
+            names, texts, size = [], [], 0
+        names.append(name)
+        texts.append(text.encode())
+        size += len(text)
+    yield Items(names, texts)
+
+
+def _found(texts: DataFrame, items: Broadcast[Items], key: str = "long") -> DataFrame:
+    return texts.mapInArrow(lambda batches: _search(batches, items.value), _RESULT.format(key))
+
+
+def _found_in_turn(texts: DataFrame, parts: list[Broadcast[Items]]) -> DataFrame:
+    """What ``_found`` gives for the items of all parts together.
+
+    Hits depend on the text alone, so its digest joins those of the parts: ids may
+    be missing or repeated.
+    """
+    keyed = texts.select(F.struct("doc_id", F.sha2("text", 256).alias("digest")).alias("doc_id"), "text")
+    first, *others = (_found(keyed, items, "struct<doc_id:long,digest:string>") for items in parts)
+    more = (reduce(DataFrame.unionAll, others).where("n_hit > 0").groupBy(F.col("doc_id.digest").alias("same"))
+            .agg(F.flatten(F.collect_set("item_ids")).alias("more_ids"), F.max("longest").alias("more_longest"),
+                 F.flatten(F.collect_set("hits")).alias("more_hits")))
+    both = "flatten(filter(array({}, {}), x -> x IS NOT NULL))"
+    return (first.join(more, F.col("doc_id.digest") == F.col("same"), "left")
+            .withColumn("places", F.expr("array_sort(array_distinct(flatten(transform("
+                                         f"{both.format('hits', 'more_hits')}, "
+                                         "h -> sequence(h.start, h.start + h.size - 1)))))"))
+            .withColumn("starts", F.expr("filter(places, (p, i) -> i = 0 OR get(places, i - 1) < p - 1)"))
+            .withColumn("ends", F.expr("filter(places, (p, i) -> coalesce(get(places, i + 1) > p + 1, true))"))
+            .selectExpr("doc_id.doc_id", "n_words", "cast(size(places) AS long) AS n_hit",
+                        f"array_sort(array_distinct({both.format('item_ids', 'more_ids')})) AS item_ids",
+                        "greatest(longest, more_longest) AS longest",
+                        "zip_with(starts, ends, (a, b) -> struct(a AS start, b - a + 1 AS size)) AS hits"))
+
+
 def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where the words of benchmark items stand in each document.
 
@@ -170,21 +222,15 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     (runs of hit words) and ``contaminated``: whether at least 5 % of the words are hit.
 
     Null and empty texts have no words and match nothing. An item without
-    ``item_id`` counts for its hits only. The items are sent to every task; more
-    than 5 million characters of them are refused, and can be searched for in
-    several calls.
+    ``item_id`` counts for its hits only. The items are sent to every task, in
+    blocks of up to 5 million characters; all documents are searched for each block.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    wanted = benchmark.where("length(text) > 0").select(F.col("item_id").cast("string"), "text")
-    size = wanted.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > MAX_ITEM_CHARS:
-        raise ValueError(f"{size} characters of benchmark text; search for {MAX_ITEM_CHARS} at a time")
-    rows = wanted.collect()
-    items = spark.sparkContext.broadcast(Items([r[0] for r in rows], [r[1].encode() for r in rows]))
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(lambda batches: _search(batches, items.value), _RESULT)
-            .withColumn("contaminated", F.expr(f"n_hit > 0 AND {HIT_ONE_IN} * n_hit >= n_words")))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    parts = [spark.sparkContext.broadcast(items) for items in _item_blocks(benchmark)]
+    found = _found(texts, parts[0]) if len(parts) == 1 else _found_in_turn(texts, parts)
+    return found.withColumn("contaminated", F.expr(f"n_hit > 0 AND {HIT_ONE_IN} * n_hit >= n_words"))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from array import array
 
 import pytest
 
+from salescast.llm import decontamination
 from salescast.llm.decontamination import find_benchmark_text
 from salescast.llm.language import UNKNOWN, identify_languages, learn_languages
 from salescast.llm.near_duplicates import near_duplicates, simhash
@@ -110,6 +111,15 @@ def test_benchmark_words_are_hit_inside_windows_only(docs, spark):
     assert (found[8].n_hit, found[8].item_ids) == (2, ["10"]) and not found[3].contaminated
 
 
+def test_items_beyond_one_block_are_all_searched_for(docs, spark, monkeypatch):
+    words = PASSAGE.split()
+    parts = [" ".join(words[a:b]) for a, b in [(0, 14), (5, 20), (2, 16)]]
+    items = spark.createDataFrame([*enumerate(parts), (9, "x y"), (None, "word"), (10, "two")], "item_id long, text string")
+    whole = sorted(map(str, find_benchmark_text(docs, items).collect()))
+    monkeypatch.setattr(decontamination, "MAX_ITEM_CHARS", 120)
+    assert sorted(map(str, find_benchmark_text(docs, items).collect())) == whole
+
+
 def test_longest_url_rule_wins(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/en/", "allow")],
                                   "host string, path string, verdict string")
