@@ -5,6 +5,10 @@ the best score up to each place; these are exact estimates for a search from the
 end (A*), which yields the best segmentations in order without trying others. No
 piece reaches over a space, so each distinct word is cut once, and the new words
 of many texts are cut together.
+
+The next best segmentations of a text change the words that lose least by it. What
+each word would lose follows from the best scores up to and from each place, so only
+the words that are changed need the search.
 """
 
 from __future__ import annotations
@@ -57,7 +61,8 @@ class PieceLattice:
             self.pieces = {p: (i, s - len(self.raw)) for p, (i, s) in self.pieces.items()}
         self.longest = max(map(len, self.pieces))
         self.least = min(s for _, s in self.pieces.values()) - 10
-        self._known: dict[str, tuple[bytes, float]] = {}
+        self._known: dict[str, tuple[bytes, float, float]] = {}
+        self._ways: dict[tuple[str, int], list[tuple[float, bytes]]] = {}
         self._index_starts()
 
     def _index_starts(self) -> None:
@@ -106,6 +111,7 @@ class PieceLattice:
                 end = start
             return [(ahead[-1], ids[::-1])]
         found, count = [], 0
+        # Of equal ways the newest goes first, or all their beginnings would be tried.
         queue = [(-ahead[-1], 0, len(word), 0.0, None)]
         while queue and len(found) < n:
             _, _, end, score, tail = heapq.heappop(queue)
@@ -116,8 +122,8 @@ class PieceLattice:
                     tail = tail[1]
                 found.append((score, ids))
                 continue
-            for start, own, x in into[end]:
-                count += 1
+            for start, own, x in reversed(into[end]):
+                count -= 1
                 heapq.heappush(queue, (-(ahead[start] + score + x), count, start, score + x, (own, tail)))
         return found
 
@@ -152,7 +158,12 @@ class PieceLattice:
 
     def best_of_each(self, words: list[str]) -> list[tuple[bytes, float]]:
         """The best segmentation of each word, as 32-bit numbers, and its score:
-        what ``best`` gives, for many words at once.
+        what ``best`` gives, for many words at once."""
+        return [(ids, score) for ids, score, _ in self._cut(words)]
+
+    def _cut(self, words: list[str]) -> list[tuple[bytes, float, float]]:
+        """The best segmentation of each word, its score, and what the second best
+        scores less; infinite if there is none.
 
         A place is a gap between characters; each word has one more than characters.
         """
@@ -187,6 +198,20 @@ class PieceLattice:
             place = source[taken]
             more = place > begin[active]
             active, place = active[more], place[more]
+        # The second best takes a piece that the best doesn't: the best way through each.
+        behind = np.full(len(ahead), -INFINITE)
+        behind[begin + sizes] = 0
+        for low, high in zip(limits[-2::-1], limits[:0:-1]):
+            # Pieces that end as far from the start of their words have different starts.
+            goal = source[low:high]
+            behind[goal] = np.maximum(behind[goal], worth[low:high] + behind[target[low:high]])
+        through = ahead[source] + worth + behind[target]
+        for _, taken in steps:
+            through[taken] = -INFINITE
+        second = np.full(len(ahead), -INFINITE)
+        heads = np.flatnonzero(np.diff(target, prepend=-1))
+        second[target[heads]] = np.maximum.reduceat(through, heads)
+        loss = total - np.maximum.reduceat(second, begin)
         owner, taken = (np.concatenate(x) for x in zip(*steps[::-1]))
         order = np.argsort(owner, kind="stable")
         owner, taken = owner[order], taken[order]
@@ -199,27 +224,66 @@ class PieceLattice:
         used = ids >= 0
         ends = np.cumsum(np.bincount(owner, used.sum(1), len(words)).astype(np.int64)) * 4
         flat, ends = ids[used].tobytes(), ends.tolist()
-        return [(flat[a:b], x) for a, b, x in zip([0, *ends], ends, total.tolist())]
+        return [(flat[a:b], x, y) for a, b, x, y in zip([0, *ends], ends, total.tolist(), loss.tolist())]
+
+    def _other_ways(self, word: str, n: int) -> list[tuple[float, bytes]]:
+        """Up to ``n`` segmentations of a known word after its best, and what each scores less."""
+        if (word, n) not in self._ways:
+            best, score, _ = self._known[word]
+            ways = [(score - x, array("i", ids).tobytes()) for x, ids in self.best(MARK + word, n + 1)]
+            self._ways[word, n] = [way for way in ways if way[1] != best][:n]
+        return self._ways[word, n]
+
+    def _next_best(self, words: list[str], parts: list[bytes], losses: list[float], score: float,
+                   n: int) -> list[tuple[bytes, float]]:
+        """Up to ``n`` segmentations of a text after its best, with their scores.
+
+        They change no other words than the ``n`` that lose least, as each of these
+        alone gives one that is no worse.
+        """
+        least = [losses.index(min(losses))] if n == 1 else heapq.nsmallest(n, range(len(words)), losses.__getitem__)
+        found: list[tuple[float, dict[int, bytes]]] = [(0.0, {})]
+        for at in least:
+            if losses[at] < INFINITE:
+                changed = [(a + b, x | {at: ids}) for b, ids in self._other_ways(words[at], n) for a, x in found]
+                found = [found[0], *heapq.nsmallest(n, found[1:] + changed, key=lambda way: way[0])]
+        out = []
+        for less, changes in found[1:]:
+            own = parts.copy()
+            for at, ids in changes.items():
+                own[at] = ids
+            out.append((b"".join(own), score - less))
+        return out
 
     def encode(self, texts: list[str]) -> list[tuple[bytes, float]]:
         """The best pieces of each text as 32-bit numbers, and their score."""
+        return [ways[0] for ways in self.n_best_of_each(texts, 1)]
+
+    def n_best_of_each(self, texts: list[str], n: int) -> list[list[tuple[bytes, float]]]:
+        """The ``n`` best segmentations of each text, best first: pieces as 32-bit
+        numbers, and their score. There are fewer if the text has no more."""
         known = self._known
         if len(known) > _REMEMBERED:
             known.clear()
+            self._ways.clear()
         split = [text.split(" ") if text else [] for text in texts]
         new = list(set().union(*split).difference(known))
         short = [word for word in new if len(word) < _LONG]
         for at in range(0, len(short), _TOGETHER):
             part = short[at:at + _TOGETHER]
-            known.update(zip(part, self.best_of_each(part)))
+            known.update(zip(part, self._cut(part)))
         for word in new:
             if len(word) >= _LONG:
-                score, ids = self.best(MARK + word, 1)[0]
-                known[word] = (array("i", ids).tobytes(), score)
+                (score, ids), *more = self.best(MARK + word, 2)
+                known[word] = (array("i", ids).tobytes(), score, score - more[0][0] if more else INFINITE)
         out = []
         for words in split:
-            parts = [known[word] for word in words]
-            out.append((b"".join([ids for ids, _ in parts]), sum([score for _, score in parts])))
+            found = [known[word] for word in words]
+            parts, score = [x[0] for x in found], sum([x[1] for x in found])
+            ways = [(b"".join(parts), score)]
+            if n > 1 and words:
+                ways += self._next_best(words, parts, [x[2] for x in found], score, n - 1)
+            out.append(ways)
         return out
 
     def n_best(self, text: str, n: int) -> list[tuple[float, list[int]]]:
@@ -236,12 +300,22 @@ class PieceLattice:
         return b"".join(map(self.raw.__getitem__, array("i", ids)))[1:]
 
 
-def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
-    """``doc_id``, ``piece_ids``, ``score`` and ``exact`` of every whole text.
+def _lists(ids: list[bytes]) -> pa.ListArray:
+    offsets = array("i", [0])
+    for x in ids:
+        offsets.append(offsets[-1] + len(x) // 4)
+    flat = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(ids))])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat)
+
+
+def encode_pieces(docs: DataFrame, model_file: str, n: int = 2) -> DataFrame:
+    """``doc_id``, ``piece_ids``, ``score``, ``exact`` and ``others`` of every whole text.
 
     The pieces are those of the best-scored segmentation, and ``exact`` tells
-    whether they decode to the same text. ``model_file`` is read on the driver and sent to the
-    tasks. Null and empty texts have no pieces.
+    whether they decode to the same text. ``others`` holds ``piece_ids`` and
+    ``score`` of the next best, so that there are ``n`` in all, or as many as the
+    text has. ``model_file`` is read on the driver and sent to the tasks. Null and
+    empty texts have no pieces.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -253,16 +327,18 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
         for batch in blocks(batches):
             lattice = lattice or PieceLattice(model.value)
             texts = utf8(batch.column("text"))
-            ids, scores = zip(*lattice.encode([x.decode() for x in texts]))
-            offsets = array("i", [0])
-            for x in ids:
-                offsets.append(offsets[-1] + len(x) // 4)
-            flat = pa.Array.from_buffers(pa.int32(), offsets[-1], [None, pa.py_buffer(b"".join(ids))])
+            ways = lattice.n_best_of_each([x.decode() for x in texts], n)
+            ids, scores = zip(*(x[0] for x in ways))
+            others = [way for x in ways for way in x[1:]]
+            ends = np.cumsum([0, *(len(x) - 1 for x in ways)])
+            listed = pa.StructArray.from_arrays(
+                [_lists([x for x, _ in others]), pa.array([x for _, x in others], pa.float64())], ["piece_ids", "score"])
             yield pa.record_batch([
-                batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat),
-                pa.array(map(float, scores), pa.float64()),
+                batch.column("doc_id"), _lists(ids), pa.array(map(float, scores), pa.float64()),
                 pa.array([lattice.decode(i) == t for i, t in zip(ids, texts)]),
-            ], names=["doc_id", "piece_ids", "score", "exact"])
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), listed),
+            ], names=["doc_id", "piece_ids", "score", "exact", "others"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(work, "doc_id long, piece_ids array<int>, score double, exact boolean"))
+            .mapInArrow(work, "doc_id long, piece_ids array<int>, score double, exact boolean, "
+                              "others array<struct<piece_ids:array<int>,score:double>>"))

@@ -104,6 +104,22 @@ def test_words_cut_together_are_cut_as_alone():
     assert best[0] >= second[0] and best[1] != second[1]
 
 
+def test_documents_keep_their_next_best_pieces(docs):
+    file = model_file("piece_bpe_32k.model")
+    with open(file, "rb") as data:
+        lattice = PieceLattice(data.read())
+    # Made up for the test: equal ways, a word longer than those cut together.
+    texts = ["two words", "a", "", "tokenization of  odd日本 words", "e" * 150 + " x", "ab" * 300, "the the the"]
+    for n in (2, 5):
+        for text, ways in zip(texts, lattice.n_best_of_each(texts, n)):
+            assert [score for _, score in ways] == [score for score, _ in lattice.n_best(text, n)]
+            assert len({ids for ids, _ in ways}) == len(ways)
+            assert all(lattice.decode(ids) == text.encode() for ids, _ in ways)
+    for r in encode_pieces(docs, file).collect():
+        assert len(r.others) == (r.doc_id not in (3, 4, 5))  # without letters there is one way at most
+        assert all(x.score <= r.score and x.piece_ids != r.piece_ids for x in r.others)
+
+
 def test_benchmark_words_are_hit_inside_windows_only(docs, spark):
     items = spark.createDataFrame([(9, PASSAGE.upper()), (9, None), (10, "x y")], "item_id long, text string")
     found = {r.doc_id: r for r in find_benchmark_text(docs, items).collect() if r.doc_id in (1, 3, 8)}
