@@ -17,14 +17,16 @@ from salescast.llm.personal_data import learn_personal_data, mask_personal_data
 from salescast.llm.pieces import encode_pieces
 from salescast.session import new_work_path
 
-#: A document that is less like every known language is in none of them.
-LEAST_LANGUAGE_SCORE = 0.2
+#: A document of whose n-grams every known language has a smaller share is in none
+#: of them. Held-out documents have 0.65 at least, and 0.54 if cut to three words;
+#: sentences in Polish, Finnish, Turkish, Russian and Chinese have 0.47 at most.
+LEAST_FAMILIAR = 0.5
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that are in a known language. Rows without ``doc_id`` stay."""
     found = identify_languages(docs, learn_languages(docs.select("text", "lang")))
-    other = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    other = found.where((F.col("lang_pred") == UNKNOWN) | (F.col("familiar") < LEAST_FAMILIAR))
     gone = other.select(F.col("doc_id").alias("gone_id")).distinct()
     return docs.join(gone, docs["doc_id"] == gone["gone_id"], "left_anti")
 

@@ -29,6 +29,7 @@ LEARNED_CHARS = 4_000
 UNKNOWN = "und"
 _RIDGE = 1e-2
 _LETTER = re.compile(r"[^\W\d_]")
+_OTHERS = re.compile(r"[\W\d_]+")
 
 
 def _codes(data: np.ndarray) -> Iterator[np.ndarray]:
@@ -45,11 +46,13 @@ _ALL_CODES = (1 << 24) + (1 << 16) + (1 << 8)
 @dataclass
 class LanguageModel:
     """``grams`` are the n-grams of the landmarks, ``landmarks`` marks which one
-    holds which, and ``weights`` scores likenesses to the landmarks."""
+    holds which, ``held`` which language's landmarks do, and ``weights`` scores
+    likenesses to the landmarks."""
 
     languages: list[str]
     grams: np.ndarray
     landmarks: np.ndarray
+    held: np.ndarray
     weights: np.ndarray
 
     def table(self) -> np.ndarray:
@@ -73,6 +76,24 @@ class LanguageModel:
         likeness = self.likeness(texts, table)
         return np.clip(np.c_[likeness, np.ones(len(texts))] @ self.weights, 0, 1)
 
+    def familiar(self, texts: list[str], table: np.ndarray) -> np.ndarray:
+        """The share of each text's n-grams that the landmarks of one language
+        hold, for the language that holds most. Only letters count. Unlike scores,
+        which add up to 1, it is low for a text in none of the languages."""
+        out = np.zeros(len(texts))
+        for i, text in enumerate(texts):
+            data = np.frombuffer(_plain(_OTHERS.sub(" ", text)), np.uint8)
+            if not len(data):
+                continue
+            codes = np.concatenate(list(_codes(data)))
+            columns = table[codes]
+            strange = columns == len(self.grams)
+            present = np.zeros(len(self.grams) + 1, bool)
+            present[columns] = True
+            known = np.flatnonzero(present[:-1])
+            out[i] = self.held[:, known].sum(axis=1).max() / (len(known) + len(np.unique(codes[strange])))
+        return out
+
 
 def _plain(text: str) -> bytes:
     return " ".join(text.lower().split()).encode()
@@ -104,7 +125,9 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> La
     landmarks = np.zeros((len(marks), len(grams)), np.float32)
     for row, codes in zip(landmarks, held):
         row[np.searchsorted(grams, codes)] = 1
-    model = LanguageModel(list(texts), grams, landmarks, np.zeros(0))
+    owner = np.repeat(np.arange(len(texts)), [len(own[:LANDMARKS]) for own in texts.values()])
+    by_language = np.stack([landmarks[owner == i].any(axis=0) for i in range(len(texts))])
+    model = LanguageModel(list(texts), grams, landmarks, by_language, np.zeros(0))
     table = model.table()
     # Nyström features: likenesses times the inverse root of the landmarks' own kernel.
     values, vectors = np.linalg.eigh(model.likeness(marks, table).astype(float))
@@ -121,9 +144,11 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> La
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and ``score`` (0 to 1) of every whole text.
+    """``doc_id``, ``lang_pred``, ``score`` and ``familiar`` of every whole text.
 
-    A null text, or one without a letter, is ``und`` with a score of 0.
+    ``score`` (0 to 1) compares the languages with each other; ``familiar`` (0 to 1)
+    tells how much of the text's n-grams any of them has. A null text, or one
+    without a letter, is ``und`` with 0 for both.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -141,7 +166,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 batch.column("doc_id"),
                 pa.array([shared.value.languages[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
                 pa.array(np.where(known, scores.max(axis=1), 0).astype(float)),
-            ], names=["doc_id", "lang_pred", "score"])
+                pa.array(shared.value.familiar(texts, table)),
+            ], names=["doc_id", "lang_pred", "score", "familiar"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(work, "doc_id long, lang_pred string, score double"))
+            .mapInArrow(work, "doc_id long, lang_pred string, score double, familiar double"))

@@ -35,3 +35,16 @@ def test_pipeline_drops_copies_and_benchmark_text_and_keeps_the_rest(spark):
     texts = {i: b"".join(lattice.raw[x] for x in r.piece_ids)[1:].decode() for i, r in found.items()}
     assert texts[3] == rows[3][1]
     assert "mail.example" not in texts[102] and texts[102].startswith(rows[32][1][:100])
+
+
+def test_texts_in_an_unlabelled_language_go_and_short_ones_in_a_known_one_stay(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(rng.choices(WORDS[lang], k=60)), lang) for i in range(30) for lang in [("en", "de")[i % 2]]]
+    # Made up for the test: documents without a label.
+    rows += [(100, "Старый дом стоял на краю деревни, и каждый вечер люди собирались у ворот.", None),
+             (101, "老房子在村子的边上,每天晚上人们聚在门口谈论天气和收成。", None),
+             (102, "Stary dom stał na skraju wsi i każdego wieczoru ludzie zbierali się przy bramie.", None),
+             (103, "The old house.", None), (104, "Der Garten dieser Stadt", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {*range(30), 103, 104}
