@@ -9,7 +9,6 @@ are left out of the array.
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 
@@ -43,10 +42,10 @@ def _words(texts: list[bytes]) -> tuple[Words, np.ndarray]:
 
 
 class Items:
-    """The distinct windows of benchmark items and where items hold them.
+    """The distinct windows of benchmark items and which items hold them.
 
-    An item with fewer words than a window is one window. Window ``w`` is held
-    at ``held[first[w]:first[w + 1]]``, rows of item and place.
+    An item with fewer words than a window is one window. Window ``w`` is held by
+    the items ``held[first[w]:first[w + 1]]``, each once.
     """
 
     def __init__(self, names: list[str | None], texts: list[bytes]) -> None:
@@ -55,13 +54,13 @@ class Items:
         left = words.first[words.text + 1] - np.arange(len(hashes))
         at = np.flatnonzero((left >= WINDOW) | (place == 0))
         rows, inverse = np.unique(_ahead(hashes, words, at), axis=0, return_inverse=True)
-        order = np.argsort(inverse, kind="stable")
-        self.names = names
+        pairs = np.unique(np.stack([inverse.ravel(), words.text[at]], axis=1), axis=0)
+        self.names = np.array(names, object)
         self.suffixes = rows
         self.sizes = np.zeros(len(rows), np.int64)
         self.sizes[inverse] = np.minimum(left[at], WINDOW)
-        self.held = np.stack([words.text[at], place[at]], axis=1)[order]
-        self.first = np.searchsorted(inverse[order], np.arange(len(rows) + 1))
+        self.held = pairs[:, 1]
+        self.first = np.searchsorted(pairs[:, 0], np.arange(len(rows) + 1))
         self.lead = int(min(_LEAD, self.sizes.min())) if len(rows) else 0
         bits = max(20, 3 + len(rows).bit_length())
         self._mask = np.uint64((1 << bits) - 1)
@@ -72,6 +71,11 @@ class Items:
             self._lead_of = leads & self._mask
             self._leads[self._lead_of] = True
 
+    def named(self, windows: np.ndarray) -> list[str]:
+        """The items that hold any of the windows, sorted; those without a name are left out."""
+        held = [self.held[self.first[w]:self.first[w + 1]] for w in np.unique(windows)]
+        return sorted({self.names[i] for i in np.unique(np.concatenate(held))} - {None})
+
     def candidates(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where the first words of a window may stand, and the windows that may."""
         leads = runs_of(hashes, self.lead) & self._mask
@@ -127,18 +131,6 @@ def _matches(words: Words, hashes: np.ndarray, items: Items) -> tuple[np.ndarray
     return array.places[rank], windows[window]
 
 
-def _longest(pairs: list[tuple[int, int, int]]) -> int:
-    """Words of the longest verbatim match. A pair is an item, the distance
-    between a place in the document and one in the item, and the former."""
-    best = run = 0
-    last = None
-    for item, shift, place in sorted(pairs):
-        run = run + 1 if last == (item, shift, place - 1) else 1
-        last = (item, shift, place)
-        best = max(best, run)
-    return best
-
-
 def _search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.RecordBatch]:
     for batch in blocks(batches):
         words, hashes = _words(utf8(batch.column("text")))
@@ -149,18 +141,15 @@ def _search(batches: Iterator[pa.RecordBatch], items: Items) -> Iterator[pa.Reco
         np.add.at(cover, places + sizes, -1)
         hit = np.cumsum(cover)[:-1] > 0
         before = np.concatenate([[0], np.cumsum(hit)])
-        by_text: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for text, place, window in zip(words.text[places].tolist(), places.tolist(), windows.tolist()):
-            by_text[text].append((place, window))
+        order = np.argsort(words.text[places], kind="stable")
+        windows, owners = windows[order], words.text[places][order]
         names, longest, hits = [], [], []
         for text in range(batch.num_rows):
-            found = by_text.get(text, [])
-            pairs = [(item, place - at, place) for place, window in found
-                     for item, at in items.held[items.first[window]:items.first[window + 1]].tolist()]
-            names.append(sorted({items.names[x[0]] for x in pairs} - {None}))
-            longest.append(_longest(pairs) + max(int(items.sizes[w]) for _, w in found) - 1 if found else 0)
+            first, end = np.searchsorted(owners, [text, text + 1])
             low, high = words.first[text:text + 2]
-            edges = np.flatnonzero(np.diff(hit[low:high], prepend=False, append=False)) if found else []
+            edges = np.flatnonzero(np.diff(hit[low:high], prepend=False, append=False)) if end > first else np.zeros(0, int)
+            names.append(items.named(windows[first:end]) if end > first else [])
+            longest.append(int((edges[1::2] - edges[::2]).max(initial=0)))
             hits.append([{"start": int(a), "size": int(b - a)} for a, b in zip(edges[::2], edges[1::2])])
         yield pa.record_batch([
             batch.column("doc_id"), pa.array(np.diff(words.first)), pa.array(np.diff(before[words.first])),
@@ -196,7 +185,7 @@ def _found_in_turn(texts: DataFrame, parts: list[Broadcast[Items]]) -> DataFrame
     keyed = texts.select(F.struct("doc_id", F.sha2("text", 256).alias("digest")).alias("doc_id"), "text")
     first, *others = (_found(keyed, items, "struct<doc_id:long,digest:string>") for items in parts)
     more = (reduce(DataFrame.unionAll, others).where("n_hit > 0").groupBy(F.col("doc_id.digest").alias("same"))
-            .agg(F.flatten(F.collect_set("item_ids")).alias("more_ids"), F.max("longest").alias("more_longest"),
+            .agg(F.flatten(F.collect_set("item_ids")).alias("more_ids"),
                  F.flatten(F.collect_set("hits")).alias("more_hits")))
     both = "flatten(filter(array({}, {}), x -> x IS NOT NULL))"
     return (first.join(more, F.col("doc_id.digest") == F.col("same"), "left")
@@ -207,7 +196,7 @@ def _found_in_turn(texts: DataFrame, parts: list[Broadcast[Items]]) -> DataFrame
             .withColumn("ends", F.expr("filter(places, (p, i) -> coalesce(get(places, i + 1) > p + 1, true))"))
             .selectExpr("doc_id.doc_id", "n_words", "cast(size(places) AS long) AS n_hit",
                         f"array_sort(array_distinct({both.format('item_ids', 'more_ids')})) AS item_ids",
-                        "greatest(longest, more_longest) AS longest",
+                        "coalesce(array_max(zip_with(starts, ends, (a, b) -> b - a + 1)), 0) AS longest",
                         "zip_with(starts, ends, (a, b) -> struct(a AS start, b - a + 1 AS size)) AS hits"))
 
 
@@ -218,8 +207,8 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ASCII, in lower case (A to Z). A word is hit inside any verbatim occurrence of
     13 consecutive words of an item, or of a whole item that has fewer. Returns for
     every row ``doc_id``, ``n_words``, ``n_hit``, ``item_ids`` (the items found, as
-    sorted strings), ``longest`` (words of the longest verbatim match), ``hits``
-    (runs of hit words) and ``contaminated``: whether at least 5 % of the words are hit.
+    sorted strings), ``longest`` (words of the longest run that is hit), ``hits``
+    (all such runs) and ``contaminated``: whether at least 5 % of the words are hit.
 
     Null and empty texts have no words and match nothing. An item without
     ``item_id`` counts for its hits only. The items are sent to every task, in

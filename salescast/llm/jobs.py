@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescast.llm.decontamination import find_benchmark_text
+from salescast.llm.exact_dedup import exact_copies
 from salescast.llm.language import identify_languages, learn_languages
 from salescast.llm.near_duplicates import near_duplicates
 from salescast.llm.personal_data import KINDS, find_personal_data, learn_personal_data
@@ -125,3 +126,17 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_model() -> str:
     """The file of the piece model that documents are encoded with."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+COPY_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+       doc_id IS NOT DISTINCT FROM max(doc_id) OVER same AS kept, sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
+
+def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact copies of each document and which of them stays."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"))
+    return exact_copies(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -24,11 +24,8 @@ from salescast.session import ship_package
 #: Labelled texts that each language is learned from, about, and the landmarks among them.
 PER_LANGUAGE = 300
 LANDMARKS = 32
-#: Characters of a text that is learned from; texts to be judged are read whole.
-LEARNED_CHARS = 4_000
 UNKNOWN = "und"
 _RIDGE = 1e-2
-_LETTER = re.compile(r"[^\W\d_]")
 _OTHERS = re.compile(r"[\W\d_]+")
 
 
@@ -41,6 +38,13 @@ def _codes(data: np.ndarray) -> Iterator[np.ndarray]:
 
 
 _ALL_CODES = (1 << 24) + (1 << 16) + (1 << 8)
+#: Texts whose n-grams are marked at once.
+_ROWS = 256
+
+
+def grams_of(text: str) -> np.ndarray:
+    """The distinct n-grams of a text, in lower case and with single spaces."""
+    return np.unique(np.concatenate(list(_codes(np.frombuffer(_plain(text), np.uint8)))))
 
 
 @dataclass
@@ -61,18 +65,21 @@ class LanguageModel:
         table[self.grams] = np.arange(len(self.grams))
         return table
 
-    def likeness(self, texts: list[bytes], table: np.ndarray) -> np.ndarray:
-        """The normalised kernel of each text with each landmark."""
-        present = np.zeros((len(texts), len(self.grams) + 1), np.float32)
-        for row, text in zip(present, texts):
-            for codes in _codes(np.frombuffer(text, np.uint8)):
+    def likeness(self, texts: list[np.ndarray], table: np.ndarray) -> np.ndarray:
+        """The normalised kernel of each text, given by its n-grams, with each landmark."""
+        own = np.sqrt(np.maximum(self.landmarks.sum(axis=1), 1))
+        parts = [np.zeros((0, len(own)), np.float32)]
+        for at in range(0, len(texts), _ROWS):
+            some = texts[at:at + _ROWS]
+            present = np.zeros((len(some), len(self.grams) + 1), np.float32)
+            for row, codes in zip(present, some):
                 row[table[codes]] = 1
-        present = present[:, :-1]
-        sizes = np.sqrt(np.maximum(present.sum(axis=1), 1))
-        own = np.sqrt(self.landmarks.sum(axis=1))
-        return present @ self.landmarks.T / sizes[:, None] / own
+            present = present[:, :-1]
+            sizes = np.sqrt(np.maximum(present.sum(axis=1), 1))
+            parts.append(present @ self.landmarks.T / sizes[:, None] / own)
+        return np.concatenate(parts)
 
-    def scores(self, texts: list[bytes], table: np.ndarray) -> np.ndarray:
+    def scores(self, texts: list[np.ndarray], table: np.ndarray) -> np.ndarray:
         likeness = self.likeness(texts, table)
         return np.clip(np.c_[likeness, np.ones(len(texts))] @ self.weights, 0, 1)
 
@@ -99,30 +106,43 @@ def _plain(text: str) -> bytes:
     return " ".join(text.lower().split()).encode()
 
 
+def _sampled_grams(labelled: DataFrame, per_language: int) -> dict[str, list[np.ndarray]]:
+    """The n-grams of about ``per_language`` different texts of each language, from tasks."""
+    rows = labelled.where("lang IS NOT NULL AND length(text) > 0").select("lang", "text", F.xxhash64("text").alias("h"))
+    counts = rows.groupBy("lang").agg(F.approx_count_distinct("h").alias("n")).collect()
+    share = F.pmod("h", F.lit(1 << 30)) / (1 << 30)
+    taken = F.lit(False)
+    for lang, n in counts:
+        taken |= (F.col("lang") == lang) & (share < per_language / max(n, 1))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches):
+            found = [grams_of(x.decode()) for x in utf8(batch.column("text"))]
+            yield pa.record_batch([batch.column("lang"), batch.column("h"), pa.array(found, pa.list_(pa.int32()))],
+                                  names=["lang", "h", "grams"])
+
+    # Copies of a text are one text, however many there are.
+    sample = rows.where(taken).dropDuplicates(["lang", "h"]).mapInArrow(work, "lang string, h long, grams array<int>")
+    texts: dict[str, list[np.ndarray]] = {}
+    for lang, _, grams in sorted(sample.collect(), key=lambda r: r[:2]):
+        texts.setdefault(lang, []).append(np.array(grams, np.int32))
+    return texts
+
+
 def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> LanguageModel:
-    """Learn from about ``per_language`` texts of each ``lang``, at most twice as many.
+    """Learn from about ``per_language`` different texts of each ``lang``, read whole.
 
-    Which rows are taken depends on a hash of their text alone. ``labelled`` has
-    ``text`` and ``lang``; rows without either are passed over.
+    Which are taken depends on a hash of their text alone. ``labelled`` has ``text``
+    and ``lang``; rows without either are passed over. Without any other row the model
+    knows no language, and every text is ``und``.
     """
-    rows = labelled.where("lang IS NOT NULL AND length(text) > 0")
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
-    if not counts:
-        raise ValueError("no labelled text to learn a language from")
-    share = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    taken = F.lit(False)
-    for lang, n in counts.items():
-        taken |= (F.col("lang") == lang) & (share < per_language / n)
-    texts: dict[str, list[bytes]] = {x: [] for x in sorted(counts)}
-    sample = rows.where(taken).select("lang", F.substring("text", 1, LEARNED_CHARS), F.xxhash64("text"))
-    for lang, text, _ in sorted(sample.collect(), key=lambda r: r[2]):
-        if len(texts[lang]) < 2 * per_language:
-            texts[lang].append(_plain(text))
-    texts = {x: t for x, t in texts.items() if t}
-    marks = [t for own in texts.values() for t in own[:LANDMARKS]]
-    held = [np.unique(np.concatenate(list(_codes(np.frombuffer(t, np.uint8))))) for t in marks]
+    ship_package(labelled.sparkSession)
+    texts = _sampled_grams(labelled, per_language)
+    if not texts:
+        return LanguageModel([], np.zeros(0, np.int32), np.zeros((0, 0), np.float32), np.zeros((0, 0), bool), np.zeros((1, 0)))
+    held = [grams for own in texts.values() for grams in own[:LANDMARKS]]
     grams = np.unique(np.concatenate(held))
-    landmarks = np.zeros((len(marks), len(grams)), np.float32)
+    landmarks = np.zeros((len(held), len(grams)), np.float32)
     for row, codes in zip(landmarks, held):
         row[np.searchsorted(grams, codes)] = 1
     owner = np.repeat(np.arange(len(texts)), [len(own[:LANDMARKS]) for own in texts.values()])
@@ -130,7 +150,7 @@ def learn_languages(labelled: DataFrame, per_language: int = PER_LANGUAGE) -> La
     model = LanguageModel(list(texts), grams, landmarks, by_language, np.zeros(0))
     table = model.table()
     # Nyström features: likenesses times the inverse root of the landmarks' own kernel.
-    values, vectors = np.linalg.eigh(model.likeness(marks, table).astype(float))
+    values, vectors = np.linalg.eigh(model.likeness(held, table).astype(float))
     root = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
     every = [t for own in texts.values() for t in own]
     features = np.c_[model.likeness(every, table) @ root, np.ones(len(every))]
@@ -148,7 +168,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` (0 to 1) compares the languages with each other; ``familiar`` (0 to 1)
     tells how much of the text's n-grams any of them has. A null text, or one
-    without a letter, is ``und`` with 0 for both.
+    without a letter, is ``und`` with 0 for both, as are all if the model knows no language.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -157,16 +177,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = None
         for batch in blocks(batches):
-            table = shared.value.table() if table is None else table
+            model = shared.value
+            table = model.table() if table is None else table
             texts = [x.decode() for x in utf8(batch.column("text"))]
-            scores = shared.value.scores([_plain(x) for x in texts], table)
-            best = scores.argmax(axis=1)
-            known = [bool(_LETTER.search(x)) for x in texts]
+            known = [bool(model.languages) and any(map(str.isalpha, x)) for x in texts]
+            scores = model.scores([grams_of(x) for x in texts], table) if model.languages else np.zeros((len(texts), 1))
             yield pa.record_batch([
                 batch.column("doc_id"),
-                pa.array([shared.value.languages[b] if k else UNKNOWN for b, k in zip(best, known)], pa.string()),
+                pa.array([model.languages[b] if k else UNKNOWN for b, k in zip(scores.argmax(axis=1), known)], pa.string()),
                 pa.array(np.where(known, scores.max(axis=1), 0).astype(float)),
-                pa.array(shared.value.familiar(texts, table)),
+                pa.array(model.familiar(texts, table) if model.languages else np.zeros(len(texts))),
             ], names=["doc_id", "lang_pred", "score", "familiar"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -21,8 +21,8 @@ from salescast.llm.texts import blocks, utf8
 from salescast.session import ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents with digits that the field is fitted on, about, and their characters.
-FITTED, FITTED_CHARS = 2_000, 20_000
+#: Documents with digits that the field is fitted on, about.
+FITTED = 2_000
 #: How sure the field must be of a span that no pattern finds.
 LEAST_BELIEF = 0.9
 
@@ -35,6 +35,9 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NO_DIGIT = re.compile(r"[^0-9]+")
 
+#: Numbers that describe the shape of a token.
+_SHAPES = 13
+
 Span = tuple[int, int, int]
 
 
@@ -55,7 +58,8 @@ def pattern_spans(text: str) -> list[Span]:
         end = domain.end() if domain else at + 1
         at = text.find("@", end)
     for m in _IP.finditer(text):
-        if all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in m[0].split(".")):
+        parts = [x.lstrip("0") or "0" for x in m[0].split(".")]
+        if all(len(x) <= 3 and int(x) <= 255 for x in parts):
             found.append((1, *m.span()))
     for kind, pattern, low, high in ((2, _CARD, 13, 19), (3, _PHONE, 9, 15)):
         for m in pattern.finditer(text):
@@ -97,21 +101,38 @@ class Graph:
                 seen[key] = node
 
 
+def example(text: str) -> tuple[list[float], list[int], list[int]]:
+    """What the field learns from a text: the shapes of its tokens, one after another,
+    the kind that the patterns give each (0 for none) and its links."""
+    graph, spans = Graph([text]), sorted((a, b, k) for k, a, b in pattern_spans(text))
+    kinds, at = [], 0
+    for _, start, end in graph.tokens:
+        while at < len(spans) and spans[at][1] <= start:
+            at += 1
+        kinds.append(spans[at][2] + 1 if at < len(spans) and spans[at][0] < end else 0)
+    return [float(x) for shape in graph.shapes for x in shape], kinds, [x for link in graph.links for x in link]
+
+
 class PersonalDataField:
     """Weights of token shapes and the pull between linked labels."""
 
-    def __init__(self, texts: list[str]) -> None:
+    def __init__(self, texts: list[str] = ()) -> None:
         """Fit on what the patterns find in ``texts``."""
-        labels, size = len(KINDS) + 1, 13
-        self.weights, self.pull = np.zeros((size, labels)), np.zeros((2, labels, labels))
+        labels = len(KINDS) + 1
+        self.weights, self.pull = np.zeros((_SHAPES, labels)), np.zeros((2, labels, labels))
         self.weights[0, 0] = 5.0
-        graph = Graph(texts)
-        if not graph.tokens:
+        self.fit([example(x) for x in texts])
+
+    def fit(self, examples: list[tuple[list[float], list[int], list[int]]]) -> None:
+        """Learn from the shapes, kinds and links of the tokens of some texts."""
+        labels = len(KINDS) + 1
+        shapes = np.concatenate([np.zeros(0), *(np.array(x[0], float) for x in examples)]).reshape(-1, _SHAPES)
+        target = np.concatenate([np.zeros(0, int), *(np.array(x[1], int) for x in examples)])
+        if not len(target):
             return
-        spans = [pattern_spans(x) for x in texts]
-        target = np.array([next((k + 1 for k, a, b in spans[t] if a < end and start < b), 0)
-                           for t, start, end in graph.tokens])
-        shapes, wanted = np.array(graph.shapes, float), np.eye(labels)[target]
+        before = np.cumsum([0, *(len(x[1]) for x in examples)])
+        links = np.concatenate([np.array(x[2], int).reshape(-1, 3) + [n, n, 0] for x, n in zip(examples, before)])
+        wanted = np.eye(labels)[target]
         for _ in range(300):
             force = np.exp(shapes @ self.weights)
             error = force / force.sum(axis=1, keepdims=True) - wanted
@@ -120,10 +141,8 @@ class PersonalDataField:
         share = (wanted.sum(axis=0) + 1) / (len(target) + labels)
         for kind in (0, 1):
             pairs = np.full((labels, labels), 0.1) + 5 * np.outer(share, share)
-            for a, b, k in graph.links:
-                if k == kind:
-                    pairs[target[a], target[b]] += 1
-                    pairs[target[b], target[a]] += 1
+            one, other = target[links[links[:, 2] == kind, :2]].T
+            np.add.at(pairs, (np.r_[one, other], np.r_[other, one]), 1)
             self.pull[kind] = np.log(pairs / pairs.sum() / np.outer(share, share)).clip(-4, 4)
 
     def beliefs(self, graph: Graph, rounds: int = 12) -> np.ndarray:
@@ -153,22 +172,42 @@ class PersonalDataField:
         every = [list(x) for x in base]
         if graph.tokens:
             beliefs = self.beliefs(graph)
-            for node in np.flatnonzero(beliefs[:, 1:].max(axis=1) >= LEAST_BELIEF):
+            beside = {b for a, b, kind in graph.links if kind == 0}
+            last = None
+            for node in np.flatnonzero(beliefs[:, 1:].max(axis=1) >= LEAST_BELIEF).tolist():
                 text, start, end = graph.tokens[node]
                 if not any(a < end and start < b for _, a, b in base[text]):
                     while not texts[text][end - 1].isalnum() and end - 1 > start:
                         end -= 1
-                    every[text].append((int(beliefs[node, 1:].argmax()), start, end))
+                    kind = int(beliefs[node, 1:].argmax())
+                    if last == (node - 1, kind) and node in beside:
+                        start = every[text].pop()[1]  # neighbours of one kind are one number
+                    every[text].append((kind, start, end))
+                    last = (node, kind)
         return base, [sorted(x) for x in every]
 
 
+def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in blocks(batches):
+        columns = zip(*(example(x.decode()) for x in utf8(batch.column("text"))))
+        yield pa.record_batch([batch.column("h"), *(pa.array(c, pa.list_(t)) for c, t in zip(columns, (pa.float32(), pa.int32(), pa.int32())))],
+                              names=["h", "shapes", "kinds", "links"])
+
+
 def learn_personal_data(docs: DataFrame) -> PersonalDataField:
-    """A field fitted on about ``FITTED`` documents with a digit or an ``@``."""
+    """A field fitted on about ``FITTED`` different texts with a digit or an ``@``, read whole.
+
+    Tasks describe their tokens; texts don't leave them. Without such texts the field
+    adds nothing to the patterns.
+    """
+    ship_package(docs.sparkSession)
     rows = docs.where(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("h"), "text")
-    share = min(1.0, FITTED / max(rows.count(), 1))
-    sample = rows.where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30)).select(
-        "h", F.substring("text", 1, FITTED_CHARS)).limit(2 * FITTED).collect()
-    return PersonalDataField([r[1] for r in sorted(sample)])
+    share = min(1.0, FITTED / max(rows.agg(F.approx_count_distinct("h")).first()[0], 1))
+    sample = (rows.where(F.pmod("h", F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["h"])
+              .mapInArrow(_examples, "h long, shapes array<float>, kinds array<int>, links array<int>").collect())
+    field = PersonalDataField()
+    field.fit([tuple(r)[1:] for r in sorted(sample)])
+    return field
 
 
 _FOUND = "array<struct<kind:string,start:int,end:int>>"

@@ -22,8 +22,8 @@ from salescast.session import ship_package
 PASSAGE = 100
 #: Labelled documents that the model is fitted on, about.
 FITTED = 3_000
-#: Characters of a document that is fitted on; documents to be scored are read whole.
-FITTED_CHARS = 20_000
+#: Numbers that describe a passage.
+_MEASURES = 131
 _WIDTH = 24
 _STEPS = 300
 _RATE = 0.02
@@ -63,6 +63,7 @@ class QualityModel:
     """An encoder of passages, gated attention over them and a logistic score."""
 
     def __init__(self, features: np.ndarray) -> None:
+        self.learned = False
         random = np.random.default_rng(7)
         width = features.shape[1]
         self.mean, self.scale = features.mean(axis=0), features.std(axis=0) + 0.01
@@ -84,7 +85,9 @@ class QualityModel:
         return encoded, look, gate, attention, bag, score
 
     def scores(self, features: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The score of every text; 0 for one without passages."""
+        """The score of every text; 0 for one without passages, 0.5 for all if nothing was learned."""
+        if not self.learned:
+            return np.full(len(sizes), 0.5)
         out = np.zeros(len(sizes))
         if (some := sizes > 0).any():
             out[some] = self._forward(features, sizes[some])[-1]
@@ -92,6 +95,7 @@ class QualityModel:
 
     def fit(self, features: np.ndarray, sizes: np.ndarray, labels: np.ndarray) -> None:
         """Least log loss by gradient steps (Adam), either label counting alike."""
+        self.learned = True
         w = self.weights
         scaled = (features - self.mean) / self.scale
         heads = np.cumsum(sizes) - sizes
@@ -121,32 +125,46 @@ class QualityModel:
                 w[k] = w[k] - _RATE * (first[k] / (1 - 0.9**step)) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)
 
 
+def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The passages of labelled documents, as numbers one after another."""
+    for batch in blocks(batches, limit=2_000_000):
+        features, sizes = passages(utf8(batch.column("text")))
+        ends = np.concatenate([[0], np.cumsum(sizes * _MEASURES)]).astype(np.int32)
+        flat = pa.ListArray.from_arrays(pa.array(ends), pa.array(features.astype(np.float32).ravel()))
+        yield pa.record_batch([batch.column("doc_id"), batch.column("quality"), flat], names=["doc_id", "quality", "measures"])
+
+
 def learn_quality(docs: DataFrame, labels: DataFrame, fitted: int = FITTED) -> QualityModel:
-    """Fit on about ``fitted`` labelled documents, at most twice as many.
+    """Fit on about ``fitted`` labelled documents, at most twice as many, read whole.
 
     ``labels`` has ``doc_id`` and ``quality`` (0 or 1); the sample depends on a
     hash of ``doc_id``. Of documents labelled both ways the lower label counts.
+    Tasks measure the passages; only these numbers are fitted on. Unless there are
+    documents of both labels, nothing is learned and every text scores 0.5.
     """
+    ship_package(docs.sparkSession)
     marked = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(
-        F.min("quality").alias("quality"))
+        F.min("quality").cast("int").alias("quality"))
     share = fitted / max(marked.count(), 1)
     chosen = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30))
-    rows = (docs.where("length(text) > 0").join(chosen, "doc_id")
-            .select("doc_id", F.substring("text", 1, FITTED_CHARS), "quality").limit(2 * fitted).collect())
-    rows.sort(key=lambda r: (r[0], r[1]))
-    features, sizes = passages([r[1].encode() for r in rows])
-    target = np.array([r[2] for r in rows], float)[sizes > 0]
+    rows = (docs.where("length(text) > 0").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+            .join(chosen, "doc_id").select("doc_id", "quality", "text").limit(2 * fitted)
+            .mapInArrow(_measured, "doc_id long, quality int, measures array<float>").where("size(measures) > 0").collect())
+    rows.sort()
+    target = np.array([r.quality for r in rows], float)
     if len(set(target)) < 2:
-        raise ValueError("labels of both kinds are needed")
+        return QualityModel(np.zeros((1, _MEASURES)))
+    features = np.concatenate([np.array(r.measures) for r in rows]).reshape(-1, _MEASURES)
     model = QualityModel(features)
-    model.fit(features, sizes[sizes > 0], target)
+    model.fit(features, np.array([len(r.measures) // _MEASURES for r in rows]), target)
     return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every whole text.
 
-    A null text or one without words has no passages and scores 0.
+    A null text or one without words has no passages and scores 0, or 0.5 as all do if
+    the model has learned nothing.
     """
     spark = docs.sparkSession
     ship_package(spark)

@@ -73,11 +73,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS) -> l
     """The log-likelihood ratio of each bucket, trusted text against all text.
 
     All documents are counted, and all that ``trusted`` names by ``doc_id`` for the
-    trusted text. Only the buckets of a document meet its mark, not its text. One
-    more occurrence is added to each bucket. The list is as long as there are
+    trusted text. Only the buckets of a document meet its mark, not its text, in a
+    merge join at every size: marks grow with the corpus. One more occurrence is
+    added to each bucket. The list is as long as there are
     buckets, whatever the size of the corpus.
     """
-    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)).hint("merge")
     # Outer, as Spark would else compute the n-grams twice to drop empty lists early.
     counts = (gram_buckets(docs.select("doc_id", "text"), buckets).select("doc_id", "grams")
               .join(marks, "doc_id", "left")
