@@ -18,9 +18,9 @@ from salescast.llm.pieces import encode_pieces
 from salescast.session import new_work_path
 
 #: A document of whose n-grams every known language has a smaller share is in none
-#: of them. Held-out documents have 0.65 at least, and 0.54 if cut to three words;
-#: sentences in Polish, Finnish, Turkish, Russian and Chinese have 0.47 at most.
-LEAST_FAMILIAR = 0.5
+#: of them. Held-out documents have 0.68 at least; sentences in Polish, Finnish,
+#: Turkish, Russian and Chinese have 0.57 at most.
+LEAST_FAMILIAR = 0.6
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
