@@ -21,24 +21,33 @@ def _whole(*keys: str) -> WindowSpec:
     return Window.partitionBy(*SERIES, *keys)
 
 
-def _held_out(current: DataFrame, horizon: int) -> DataFrame:
-    """The holdout rows of series with over a season of earlier rows.
+def _yearly_changes(current: DataFrame, horizon: int) -> DataFrame:
+    """The rows of series with over a season before their last ``horizon`` rows.
 
-    Beside each amount stand the forecast of four methods and, for the seasonal
-    autoregression, ``phi`` and the variance ``s2`` of its errors.
+    ``m`` is the last row before these. Up to there, ``_change`` is the difference to
+    the amount a season earlier and ``_before`` that of the row before, 0 for the
+    first. ``phi`` is the slope of the former on the latter.
     """
     y, change, before = F.col("weekly_sales"), F.col("_change"), F.col("_before")
     whole, in_order = _whole(), _whole().orderBy("position")
     rows = (with_positions(positive_rows(current)).withColumn("m", F.col("n") - horizon)
             .where(F.col("m") > SEASON).withColumn("seasonal_naive", F.lag(y, SEASON).over(in_order)))
-    trained = F.col("position") <= F.col("m")
-    rows = rows.withColumn("_change", F.when(trained, y - F.col("seasonal_naive")))
-    # The change before the first one counts as 0.
+    rows = rows.withColumn("_change", F.when(F.col("position") <= F.col("m"), y - F.col("seasonal_naive")))
     rows = rows.withColumn("_before", F.when(change.isNotNull(), F.coalesce(F.lag(change).over(in_order), F.lit(0.0))))
     square = F.sum(change * change).over(whole)
-    rows = rows.withColumn("phi", F.when(square > 0, F.sum(change * before).over(whole) / square).otherwise(0.0))
-    at_end = F.col("position") == F.col("m")
-    rows = (rows.withColumn("s2", F.avg(F.pow(change - F.col("phi") * before, 2)).over(whole))
+    return rows.withColumn("phi", F.when(square > 0, F.sum(change * before).over(whole) / square).otherwise(0.0))
+
+
+def _held_out(current: DataFrame, horizon: int) -> DataFrame:
+    """The holdout rows of series with over a season of earlier rows.
+
+    Beside each amount stand the forecast of four methods and, for the seasonal
+    autoregression, ``phi`` and the variance ``s2`` of its errors.
+    """
+    y, change, whole = F.col("weekly_sales"), F.col("_change"), _whole()
+    trained, at_end = F.col("position") <= F.col("m"), F.col("position") == F.col("m")
+    rows = (_yearly_changes(current, horizon)
+            .withColumn("s2", F.avg(F.pow(change - F.col("phi") * F.col("_before"), 2)).over(whole))
             .withColumn("_last_change", F.max(F.when(at_end, change)).over(whole))
             .withColumn("naive", F.max(F.when(at_end, y)).over(whole))
             .withColumn("series_mean", F.avg(F.when(trained, y)).over(whole)))
@@ -62,6 +71,75 @@ def seasonal_ar_forecast(current: DataFrame, horizon: int = 12) -> DataFrame:
         (F.col("seasonal_ar") - half).alias("lower"), (F.col("seasonal_ar") + half).alias("upper"))
 
 
+def two_sided(z: str) -> str:
+    """SQL for the chance that a standard normal value is farther from 0 than ``z``.
+
+    The error function is summed up as a series of positive terms, so it is exact to
+    rounding; beyond 6 deviations times the root of 2 nothing is left.
+    """
+    x = f"least(abs({z}) / sqrt(2D), 6D)"
+    series = (f"aggregate(sequence(1, 120), named_struct('term', {x}, 'sum', {x}), (a, n) -> named_struct("
+              f"'term', a.term * 2 * {x} * {x} / (2 * n + 1), 'sum', a.sum + a.term * 2 * {x} * {x} / (2 * n + 1)), a -> a.sum)")
+    return f"if({z} IS NULL, NULL, greatest(0D, 1 - 2 / sqrt(pi()) * exp(-{x} * {x}) * {series}))"
+
+
+def seasonal_ar_summary(current: DataFrame, horizon: int = 12) -> DataFrame:
+    """The model behind ``seasonal_ar_forecast`` for every series, and tests of its errors.
+
+    ``phi`` with its standard error and p-value, the variance of the errors, likelihood, AIC
+    and BIC; Ljung-Box tells whether errors still follow each other, Jarque-Bera whether
+    they are far from normal. What can't be computed, as without any error, is null.
+    """
+    rows = _yearly_changes(current, horizon).where("_change IS NOT NULL").withColumn(
+        "_error", F.col("_change") - F.col("phi") * F.col("_before"))
+    rows = rows.withColumn("_c", F.col("_error") - F.avg("_error").over(_whole()))
+    rows = rows.withColumn("_follows", F.col("_c") * F.lag("_c").over(_whole().orderBy("position")))
+    moments = rows.groupBy(*SERIES).agg(
+        F.count("*").cast("int").alias("n_obs"), F.first("phi").alias("phi"), F.avg(F.col("_error") * F.col("_error")).alias("variance"),
+        F.coalesce(F.sum("_follows"), F.lit(0.0)).alias("follows"), F.sum(F.expr("_c * _c")).alias("squares"),
+        *(F.avg(F.pow("_c", k)).alias(f"m{k}") for k in (2, 3, 4)))
+    steps = [
+        {"std_error": "sqrt(greatest(1 - phi * phi, 0D) / n_obs)", "log_likelihood": "-n_obs / 2D * (ln(2 * pi() * nullif(variance, 0D)) + 1)",
+         "ljung_box": "n_obs * (n_obs + 2D) / nullif(n_obs - 1, 0) * pow(follows / nullif(squares, 0D), 2)",
+         "jarque_bera": "n_obs / 6D * (pow(m3 / pow(nullif(m2, 0D), 1.5D), 2) + pow(m4 / pow(nullif(m2, 0D), 2) - 3, 2) / 4)"},
+        {"p_value": f"round({two_sided('phi / nullif(std_error, 0D)')}, 6)", "aic": "4 - 2 * log_likelihood",
+         "bic": "2 * ln(n_obs) - 2 * log_likelihood", "ljung_box_p": f"round({two_sided('sqrt(ljung_box)')}, 6)",
+         "jarque_bera_p": "round(exp(-jarque_bera / 2), 6)"},
+    ]
+    for step in steps:
+        moments = moments.withColumns({name: F.expr(what) for name, what in step.items()})
+    return moments.select(*SERIES, "n_obs", "phi", "std_error", "p_value", "variance", "log_likelihood", "aic", "bic",
+                          "ljung_box", "ljung_box_p", "jarque_bera", "jarque_bera_p")
+
+
+def seasonal_ar_order(current: DataFrame, horizon: int = 12, most: int = 3) -> DataFrame:
+    """On how many earlier rows the yearly change of each series depends, up to ``most``.
+
+    Levinson-Durbin recursion takes the coefficients of each order from those of the one
+    before and the autocovariances; the lowest AIC wins, of equal ones the smaller order.
+    """
+    rows, in_order = _yearly_changes(current, horizon).where("_change IS NOT NULL"), _whole().orderBy("position")
+    lags = rows.select(*SERIES, "_change", *((F.col("_change") * F.lag("_change", k).over(in_order)).alias(f"_lag{k}") for k in range(1, most + 1)))
+    found = lags.groupBy(*SERIES).agg(
+        F.count("*").cast("int").alias("n_obs"), F.avg(F.col("_change") * F.col("_change")).alias("g0"),
+        *((F.coalesce(F.sum(f"_lag{k}"), F.lit(0.0)) / F.count("*")).alias(f"g{k}") for k in range(1, most + 1)))
+    found = found.withColumn("v0", F.col("g0"))
+    for p in range(1, most + 1):
+        earlier = "".join(f" - a{p - 1}_{j} * g{p - j}" for j in range(1, p))
+        found = found.withColumn(f"a{p}_{p}", F.expr(f"(g{p}{earlier}) / nullif(v{p - 1}, 0D)")).withColumns(
+            {f"v{p}": F.expr(f"v{p - 1} * (1 - a{p}_{p} * a{p}_{p})"),
+             **{f"a{p}_{j}": F.expr(f"a{p - 1}_{j} - a{p}_{p} * a{p - 1}_{p - j}") for j in range(1, p)}})
+
+    def order(p: int) -> str:
+        coefficients = ", ".join(f"a{p}_{j} AS ar{j}" if j <= p else f"cast(null AS double) AS ar{j}" for j in range(1, most + 1))
+        return f"struct(n_obs * ln(nullif(v{p}, 0D)) + {2 * p} AS aic, {p} AS ar_order, {coefficients}, v{p} AS variance)"
+
+    every = ", ".join(map(order, range(most + 1)))
+    best = F.expr(f"coalesce(array_min(filter(array({every}), x -> x.aic IS NOT NULL)), {order(0)})")
+    return found.withColumn("best", best).select(
+        *SERIES, "n_obs", "best.ar_order", *(f"best.ar{j}" for j in range(1, most + 1)), "best.variance", "best.aic")
+
+
 METHODS = ["series_mean", "naive", "seasonal_naive", "seasonal_ar"]
 
 

@@ -27,6 +27,16 @@ def seasonal_ar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seasonal_ar_forecast(_current(spark, data_dir))
 
 
+def seasonal_ar_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The model behind each series' forecast, and whether its errors look random."""
+    return ops.seasonal_ar_summary(_current(spark, data_dir))
+
+
+def seasonal_ar_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On how many past weeks each series' yearly change depends."""
+    return ops.seasonal_ar_order(_current(spark, data_dir))
+
+
 _HELD_OUT_CTE = f"""{POSITIONED_CTE},
 long AS (SELECT *, n - 12 AS m FROM positioned WHERE n - 12 >= 53),
 changes AS (
