@@ -7,11 +7,11 @@ Wide rows are turned into a long (column_name, value) table with
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salescast.operators.quantiles import approx_quantiles, exact_quantiles
+from salescast.operators.quantiles import approx_quantiles, quantiles_of, value_counts
+from salescast.session import new_work_path
 
 DESCRIBE_COLUMNS = ["store", "dept", "weekly_sales", "temperature", "fuel_price", "cpi",
                     "unemployment", "size"]
@@ -68,42 +68,32 @@ def column_profiles(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def _quartiles_wide(long_df: DataFrame) -> DataFrame:
+def _quartiles_wide(counts: DataFrame) -> DataFrame:
     """(column_name, n, p25, p50, p75) with exact quantiles."""
-    q = exact_quantiles(long_df, [0.25, 0.5, 0.75])
-    return q.groupBy("column_name", "n").pivot("prob", [0.25, 0.5, 0.75]).agg(
-        F.first("quantile")).toDF("column_name", "n", "p25", "p50", "p75")
+    found: dict[tuple[str, int], list[float]] = {}
+    for r in quantiles_of(counts, [0.25, 0.5, 0.75]).collect():
+        found.setdefault((r.column_name, r.n), []).append(r.quantile)
+    return counts.sparkSession.createDataFrame(
+        [(*column, *quartiles) for column, quartiles in found.items()],
+        "column_name string, n long, p25 double, p50 double, p75 double")
 
 
 def describe_numeric(merged: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Count, mean, sample std, min, quartiles and max of numeric columns."""
-    columns = columns or DESCRIBE_COLUMNS
-    wide = merged.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        long_df = long_values(wide, columns)
-        moments = long_df.groupBy("column_name").agg(
-            F.count("value").alias("n"),
-            F.avg("value").alias("mean"),
-            F.stddev_samp("value").alias("std"),
-            F.min("value").alias("min"),
-            F.max("value").alias("max"),
-        )
-        quart = _quartiles_wide(long_df).drop("n")
-        out = (
-            moments.join(quart, "column_name", "left")
-            .select("column_name", "n", "mean",
-                    F.when(F.col("n") >= 2, F.col("std")).alias("std"),
-                    "min", "p25", "p50", "p75", "max")
-        )
-        return _materialize(out)
-    finally:
-        wide.unpersist()
+    """Count, mean, sample std, min, quartiles and max of numeric columns.
 
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Compute a small result now, so the persisted input can be released."""
-    rows = df.collect()
-    return df.sparkSession.createDataFrame(rows, df.schema)
+    Values are counted once; all else is computed from the counts."""
+    columns = columns or DESCRIBE_COLUMNS
+    counts = value_counts(long_values(merged, columns)).withColumnRenamed("group", "column_name")
+    total = counts.groupBy("column_name").agg(
+        F.sum("n").alias("_n"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    spread = counts.join(F.broadcast(total), "column_name").groupBy("column_name", "_n", "mean", "min", "max").agg(
+        F.sum(F.col("n") * F.pow(F.col("value") - F.col("mean"), 2)).alias("squares"))
+    quart = _quartiles_wide(counts.withColumnRenamed("column_name", "group"))
+    names = merged.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return names.join(spread, "column_name", "left").join(quart, "column_name", "left").select(
+        "column_name", F.coalesce("n", F.lit(0)).alias("n"), "mean", F.expr("sqrt(squares / nullif(n - 1, 0))").alias("std"),
+        "min", "p25", "p50", "p75", "max")
 
 
 def _fences(quart: DataFrame) -> DataFrame:
@@ -116,19 +106,18 @@ def _fences(quart: DataFrame) -> DataFrame:
     )
 
 
-def _whiskers(long_df: DataFrame, fences: DataFrame) -> DataFrame:
+def _whiskers(counts: DataFrame, fences: DataFrame) -> DataFrame:
     """Whiskers and outlier counts from a broadcast of the per-column fences
-    (one row per column)."""
+    (one row per column). ``counts`` has column_name, value and n."""
     v = F.col("value")
     inside = v.between(F.col("lo_fence"), F.col("hi_fence"))
     return (
-        long_df.where(v.isNotNull())
-        .join(F.broadcast(fences.select("column_name", "lo_fence", "hi_fence")), "column_name")
+        counts.join(F.broadcast(fences.select("column_name", "lo_fence", "hi_fence")), "column_name")
         .groupBy("column_name")
         .agg(
             F.min(F.when(inside, v)).alias("lo_whisker"),
             F.max(F.when(inside, v)).alias("hi_whisker"),
-            F.count(F.when(~inside, 1)).alias("n_outliers"),
+            F.coalesce(F.sum(F.when(~inside, F.col("n"))), F.lit(0)).alias("n_outliers"),
         )
     )
 
@@ -143,16 +132,11 @@ def _per_column(columns: list[str], fences: DataFrame, whiskers: DataFrame) -> D
 def box_stats(merged: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Box-plot numbers: quartiles, 1.5 IQR fences, whiskers, outlier counts."""
     columns = columns or BOX_COLUMNS
-    wide = merged.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        long_df = long_values(wide, columns)
-        fences = _materialize(_fences(_quartiles_wide(long_df)))
-        out = _per_column(columns, fences, _whiskers(long_df, fences)).select(
-            "column_name", "n", "q1", "median", "q3", "lo_fence", "hi_fence",
-            "lo_whisker", "hi_whisker", "n_outliers")
-        return _materialize(out)
-    finally:
-        wide.unpersist()
+    counts = value_counts(long_values(merged, columns))
+    fences = _fences(_quartiles_wide(counts))
+    return _per_column(columns, fences, _whiskers(counts.withColumnRenamed("group", "column_name"), fences)).select(
+        "column_name", "n", "q1", "median", "q3", "lo_fence", "hi_fence",
+        "lo_whisker", "hi_whisker", "n_outliers")
 
 
 def approx_box_stats(merged: DataFrame, columns: list[str] | None = None,
@@ -160,34 +144,36 @@ def approx_box_stats(merged: DataFrame, columns: list[str] | None = None,
     """Box-plot numbers from approximate quartiles, in two passes and with no
     step on the driver. Quartile ranks are within n/accuracy of exact."""
     columns = columns or BOX_COLUMNS
-    long_df = long_values(merged.select(*columns), columns)
+    path = new_work_path(merged.sparkSession, "box-columns")
+    merged.select(*columns).write.parquet(path)
+    long_df = long_values(merged.sparkSession.read.parquet(path), columns).where("value IS NOT NULL")
     q = approx_quantiles(long_df, [0.25, 0.5, 0.75], accuracy=accuracy).select(
         "column_name", "n",
         F.col("quantiles")[0].alias("p25"), F.col("quantiles")[1].alias("p50"),
         F.col("quantiles")[2].alias("p75"))
     fences = _fences(q)
-    return _per_column(columns, fences, _whiskers(long_df, fences)).select(
+    return _per_column(columns, fences, _whiskers(long_df.withColumn("n", F.lit(1)), fences)).select(
         "column_name", "n", "q1", "median", "q3", "lo_fence", "hi_fence",
         "lo_whisker", "hi_whisker")
 
 
 def iqr_outliers(merged: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Every (row, column) value strictly outside its column's 1.5 IQR fences."""
+    """Every (row, column) value strictly outside its column's 1.5 IQR fences.
+
+    Merged rows are written once, for the quartiles and the outliers."""
     columns = columns or BOX_COLUMNS
     ids = ["store", "dept", "date"]
-    wide = merged.select(*columns).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        fences = _materialize(_fences(_quartiles_wide(long_values(wide, columns))))
-    finally:
-        wide.unpersist()
+    path = new_work_path(merged.sparkSession, "box-columns")
+    merged.select(*ids, *columns).write.parquet(path)
+    rows = merged.sparkSession.read.parquet(path)
+    fences = _fences(_quartiles_wide(value_counts(long_values(rows, columns))))
     v = F.col("value")
-    out = (
-        long_values(merged, columns, ids).where(v.isNotNull())
+    return (
+        long_values(rows, columns, ids).where(v.isNotNull())
         .join(F.broadcast(fences.select("column_name", "lo_fence", "hi_fence")), "column_name")
         .where((v < F.col("lo_fence")) | (v > F.col("hi_fence")))
         .select("store", "dept", "date", "column_name", "value")
     )
-    return out
 
 
 def approx_group_quantiles(rows: DataFrame, group: str, value: str,

@@ -2,174 +2,38 @@
 
 Spark's exact ``percentile`` keeps every value of a group in one task. For a
 whole column of a large table that is one task holding the column, so exact
-quantiles here use selection by value bands instead:
-
-1. One pass computes the count and approximate quantiles (relative rank
-   error ``1/accuracy``) of every column, giving for each wanted rank a
-   narrow value band [lo, hi] that must contain it.
-2. One pass counts, per band, the values below it and inside it, checking
-   that the wanted rank really lies inside; bands that fail are widened.
-3. When a band holds few distinct values, its values are reduced to
-   (value, count) pairs and the wanted order statistic is read from their
-   running counts; otherwise the band is narrowed again with approximate
-   quantiles over the band rows only.
-
-Every pass is a filter and a partial aggregation; only per-band metadata
-(a few numbers per column) reaches the driver. Ranks interpolate linearly
-between order statistics at position (n - 1) q.
+quantiles here select by rank, in three passes whatever the data:
+
+1. Equal values are counted, and the counts written in order of column and value,
+   cut into ranges that tasks share.
+2. The total of each range tells in which one a wanted rank lies. Only these
+   totals reach the driver: one number for each range and column.
+3. Running counts inside those ranges give the value.
+
+Quantiles interpolate linearly between order statistics at position (n - 1) q.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from salescast.session import new_work_path
+
 _ACCURACY = 2_000
-_RESOLVE_DISTINCT = 50_000
-_MAX_ROUNDS = 12
-
-
-@dataclass
-class _Band:
-    group: str
-    prob: float
-    ranks: tuple[int, ...]   # 0-based ranks wanted (adjacent)
-    lo: float | None         # None: unbounded
-    hi: float | None
-    margin: float = 3.0 / _ACCURACY
-    below: int = 0           # values strictly below lo
-    inside: int = 0          # values in [lo, hi]
-    distinct: int = 0        # approximate distinct values in the band
-    values: dict[int, float] | None = None
-
-    def holds_ranks(self) -> bool:
-        return all(self.below <= k < self.below + self.inside for k in self.ranks)
-
-
-def _by_group(bands: list[_Band]) -> dict[str, list[tuple[int, _Band]]]:
-    out: dict[str, list[tuple[int, _Band]]] = {}
-    for i, b in enumerate(bands):
-        out.setdefault(b.group, []).append((i, b))
-    return out
-
-
-def _digit(v, b: _Band):
-    """0 below the band, 1 inside, 2 above (open ends are unbounded)."""
-    below = v < F.lit(b.lo) if b.lo is not None else F.lit(False)
-    above = v > F.lit(b.hi) if b.hi is not None else F.lit(False)
-    return F.when(below, 0).when(above, 2).otherwise(1)
-
-
-def _inside(v, b: _Band):
-    return _digit(v, b) == 1
-
-
-def _per_group(group_col: str, exprs: dict[str, F.Column]) -> F.Column:
-    """CASE group WHEN g THEN exprs[g] ... END, built from literals, so the
-    bands of every group are applied without a join."""
-    g = F.col(group_col)
-    out = None
-    for name, expr in exprs.items():
-        out = F.when(g == F.lit(name), expr) if out is None else out.when(g == F.lit(name), expr)
-    return out
-
-
-def _measure(data: DataFrame, bands: list[_Band], group_col: str, value_col: str) -> None:
-    """Count values below and inside every band in one small grouped
-    aggregation: a row's position relative to each band of its group
-    (below, inside, above) is encoded as one base-3 integer, which takes at
-    most 2 x bands + 1 distinct values per group."""
-    v = F.col(value_col)
-    groups = _by_group(bands)
-    keys = {}
-    for name, items in groups.items():
-        k = F.lit(0)
-        for _, b in items:
-            k = k * 3 + _digit(v, b)
-        keys[name] = k
-    slots = (
-        data.where(F.col(group_col).isin(list(groups)))
-        .select(group_col, v.alias("_v"), _per_group(group_col, keys).alias("_key"))
-        .groupBy(group_col, "_key")
-        .agg(F.count("*").alias("_n"), F.approx_count_distinct("_v").alias("_d"))
-        .collect()
-    )
-    for b in bands:
-        b.below = b.inside = b.distinct = 0
-    for row in slots:
-        code = row["_key"]
-        for band_id, _ in reversed(groups[row[group_col]]):
-            code, digit = divmod(code, 3)
-            b = bands[band_id]
-            if digit == 0:
-                b.below += row["_n"]
-            elif digit == 1:
-                b.inside += row["_n"]
-                b.distinct += row["_d"]
-
-
-def _inside_rows(data: DataFrame, bands: list[_Band], group_col: str,
-                 value_col: str) -> DataFrame:
-    """(band id, value) for every row inside a band."""
-    v = F.col(value_col)
-    groups = _by_group(bands)
-    width = max(len(items) for items in groups.values())
-    slots = []
-    for k in range(width):
-        slots.append(_per_group(group_col, {
-            name: F.when(_inside(v, items[k][1]), F.lit(items[k][0]))
-            for name, items in groups.items() if k < len(items)
-        }))
-    return (
-        data.where(F.col(group_col).isin(list(groups)))
-        .select(F.explode(F.array(*slots)).alias("_band"), v.alias("_v"))
-        .where(F.col("_band").isNotNull())
-    )
 
 
-def _resolve(data: DataFrame, bands: list[_Band], group_col: str, value_col: str) -> None:
-    """Read the wanted order statistics of each band from (value, count)
-    pairs; a band's pairs are bounded by the distinct-value limit."""
-    spark = data.sparkSession
-    counts = _inside_rows(data, bands, group_col, value_col).groupBy("_band", "_v").agg(
-        F.count("*").alias("_c"))
-    w = Window.partitionBy("_band").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    wants = spark.createDataFrame(
-        [(i, k, k - b.below) for i, b in enumerate(bands) for k in b.ranks],
-        "_band int, _rank long, _want long")
-    picked = (
-        counts.withColumn("_cum", F.sum("_c").over(w))
-        .join(F.broadcast(wants), "_band")
-        .where((F.col("_cum") - F.col("_c") <= F.col("_want")) & (F.col("_want") < F.col("_cum")))
-        .select("_band", "_rank", "_v")
-        .collect()
-    )
-    for r in picked:
-        b = bands[r["_band"]]
-        b.values = b.values or {}
-        b.values[r["_rank"]] = float(r["_v"])
-
-
-def _narrow(data: DataFrame, bands: list[_Band], group_col: str, value_col: str) -> None:
-    """Narrow every band with approximate quantiles of its own rows (one
-    grouped aggregation over the rows inside the bands)."""
-    fracs = {}
-    for i, b in enumerate(bands):
-        mid = (sum(b.ranks) / len(b.ranks) - b.below + 0.5) / max(b.inside, 1)
-        fracs[i] = (max(mid - b.margin, 0.0), min(mid + b.margin, 1.0))
-    # percentile_approx takes literal fractions, so all bands share one list.
-    grid = sorted({f for pair in fracs.values() for f in pair})
-    got = _inside_rows(data, bands, group_col, value_col).groupBy("_band").agg(
-        F.percentile_approx("_v", grid, _ACCURACY).alias("_q")).collect()
-    for r in got:
-        i = r["_band"]
-        lo_f, hi_f = fracs[i]
-        b = bands[i]
-        b.lo = None if lo_f <= 0.0 else r["_q"][grid.index(lo_f)]
-        b.hi = None if hi_f >= 1.0 else r["_q"][grid.index(hi_f)]
+def value_counts(long_df: DataFrame, group_col: str = "column_name", value_col: str = "value") -> DataFrame:
+    """``group``, ``value``, its count ``n`` and ``part``, the number of its range, which
+    grows with group and value. Nulls are left out. Written, so that ranges stay as they are."""
+    spark = long_df.sparkSession
+    path = new_work_path(spark, "value-counts")
+    (long_df.select(F.col(group_col).cast("string").alias("group"), F.col(value_col).cast("double").alias("value"))
+     .where("value IS NOT NULL").groupBy("group", "value").agg(F.count("*").alias("n"))
+     .repartitionByRange("group", "value").withColumn("part", F.spark_partition_id()).write.parquet(path))
+    return spark.read.parquet(path)
 
 
 def exact_quantiles(long_df: DataFrame, probs: list[float], group_col: str = "column_name",
@@ -177,62 +41,37 @@ def exact_quantiles(long_df: DataFrame, probs: list[float], group_col: str = "co
     """Exact linear-interpolated quantiles of every group of a long table.
 
     ``long_df`` holds (group, value) rows; null values are ignored. Returns
-    (group, n, prob, quantile) with one row per group and probability. The
-    caller should persist the input, which is scanned a few times.
+    (group, n, prob, quantile) with one row per group and probability.
     """
-    spark = long_df.sparkSession
-    data = long_df.where(F.col(value_col).isNotNull()).select(
-        F.col(group_col).cast("string").alias(group_col),
-        F.col(value_col).cast("double").alias(value_col))
-    # First pass: counts and approximate quantiles give narrow bands.
-    margin = 3.0 / _ACCURACY
-    fracs = sorted({min(max(f, 0.0), 1.0) for p in probs for f in (p - margin, p + margin)})
-    first = data.groupBy(group_col).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx(value_col, fracs, _ACCURACY).alias("_q")).collect()
-    sizes = {r[group_col]: r["_n"] for r in first}
-    bands: list[_Band] = []
-    for r in first:
-        n = r["_n"]
-        for p in probs:
-            pos = (n - 1) * p
-            lo_f = min(max(p - margin, 0.0), 1.0)
-            hi_f = min(max(p + margin, 0.0), 1.0)
-            lo = None if lo_f <= 0.0 else r["_q"][fracs.index(lo_f)]
-            hi = None if hi_f >= 1.0 else r["_q"][fracs.index(hi_f)]
-            ranks = tuple(sorted({math.floor(pos), math.ceil(pos)}))
-            bands.append(_Band(r[group_col], p, ranks, lo, hi))
-
-    pending = list(bands)
-    for _ in range(_MAX_ROUNDS):
-        if not pending:
-            break
-        _measure(data, pending, group_col, value_col)
-        missed = [b for b in pending if not b.holds_ranks()]
-        if missed:
-            # Approximation error put a rank outside its band: reopen it and
-            # narrow it again later with a wider margin.
-            for b in missed:
-                b.lo, b.hi, b.margin = None, None, b.margin * 4
-            _measure(data, missed, group_col, value_col)
-        small = [b for b in pending if b.distinct <= _RESOLVE_DISTINCT]
-        if small:
-            _resolve(data, small, group_col, value_col)
-        pending = [b for b in pending if b.values is None]
-        if pending:
-            _narrow(data, pending, group_col, value_col)
-    if pending:
-        raise RuntimeError("exact quantile selection did not converge")
-
+    return quantiles_of(value_counts(long_df, group_col, value_col), probs, group_col)
+
+
+def quantiles_of(counts: DataFrame, probs: list[float], group_col: str = "column_name") -> DataFrame:
+    """The quantiles of what ``value_counts`` has counted."""
+    spark = counts.sparkSession
+    ranges: dict[str, list[tuple[int, int]]] = {}
+    for r in counts.groupBy("group", "part").agg(F.sum("n").alias("n")).collect():
+        ranges.setdefault(r.group, []).append((r.part, r.n))
+    wanted, sizes = set(), {}
+    for group, parts in ranges.items():
+        sizes[group] = sum(n for _, n in parts)
+        ranks = {f((sizes[group] - 1) * p) for p in probs for f in (math.floor, math.ceil)}
+        before = 0
+        for part, n in sorted(parts):
+            wanted |= {(group, part, rank, rank - before) for rank in ranks if before <= rank < before + n}
+            before += n
+    wants = spark.createDataFrame(sorted(wanted), "group string, part int, rank long, place long")
+    running = Window.partitionBy("group", "part").orderBy("value")
+    inside = (counts.where(F.col("part").isin(sorted({w[1] for w in wanted})))
+              .withColumn("upto", F.sum("n").over(running)))
+    found = {(r.group, r.rank): r.value for r in inside.join(F.broadcast(wants), ["group", "part"])
+             .where("upto - n <= place AND place < upto").collect()}
     rows = []
-    for b in bands:
-        n = sizes[b.group]
-        pos = (n - 1) * b.prob
-        lo_k, hi_k = math.floor(pos), math.ceil(pos)
-        a, c = b.values[lo_k], b.values[hi_k]
-        rows.append((b.group, n, float(b.prob), a + (c - a) * (pos - lo_k)))
-    schema = f"{group_col} string, n long, prob double, quantile double"
-    return spark.createDataFrame(rows, schema)
+    for group, n in sizes.items():
+        for p in probs:
+            low, high = (found[group, f((n - 1) * p)] for f in (math.floor, math.ceil))
+            rows.append((group, n, float(p), low + (high - low) * ((n - 1) * p % 1)))
+    return spark.createDataFrame(rows, f"{group_col} string, n long, prob double, quantile double")
 
 
 def approx_quantiles(long_df: DataFrame, probs: list[float], group_col: str = "column_name",
