@@ -15,6 +15,9 @@ from salescast.operators.series import SEASON, SERIES, Z95, positive_rows, with_
 
 DAYS_BACK = 7 * SEASON
 DRIVERS = ["is_holiday", "temperature", "fuel_price", "cpi", "unemployment"]
+REGRESSORS = [*DRIVERS, "year", "week"]
+#: A regressor with no greater share of its squares left by those before it is left out.
+EXPLAINED = 1e-9
 
 
 def _whole(*keys: str) -> WindowSpec:
@@ -22,31 +25,36 @@ def _whole(*keys: str) -> WindowSpec:
 
 
 def _yearly_changes(current: DataFrame, horizon: int) -> DataFrame:
-    """The rows of series with over a season before their last ``horizon`` rows.
+    """The rows of series with over a season before their last ``horizon`` rows."""
+    rows = with_positions(positive_rows(current)).withColumn("m", F.col("n") - horizon)
+    return _with_changes(rows.where(F.col("m") > SEASON))
 
-    ``m`` is the last row before these. Up to there, ``_change`` is the difference to
-    the amount a season earlier and ``_before`` that of the row before, 0 for the
-    first. ``phi`` is the slope of the former on the latter.
+
+def _with_changes(rows: DataFrame, *keys: str) -> DataFrame:
+    """Yearly changes up to the last known row ``m`` of every series (and ``keys``).
+
+    Up to there, ``_change`` is the difference to the amount a season earlier and
+    ``_before`` that of the row before, 0 for the first. ``phi`` is the slope of the
+    former on the latter.
     """
     y, change, before = F.col("weekly_sales"), F.col("_change"), F.col("_before")
-    whole, in_order = _whole(), _whole().orderBy("position")
-    rows = (with_positions(positive_rows(current)).withColumn("m", F.col("n") - horizon)
-            .where(F.col("m") > SEASON).withColumn("seasonal_naive", F.lag(y, SEASON).over(in_order)))
+    whole, in_order = _whole(*keys), _whole(*keys).orderBy("position")
+    rows = rows.withColumn("seasonal_naive", F.lag(y, SEASON).over(in_order))
     rows = rows.withColumn("_change", F.when(F.col("position") <= F.col("m"), y - F.col("seasonal_naive")))
     rows = rows.withColumn("_before", F.when(change.isNotNull(), F.coalesce(F.lag(change).over(in_order), F.lit(0.0))))
     square = F.sum(change * change).over(whole)
     return rows.withColumn("phi", F.when(square > 0, F.sum(change * before).over(whole) / square).otherwise(0.0))
 
 
-def _held_out(current: DataFrame, horizon: int) -> DataFrame:
-    """The holdout rows of series with over a season of earlier rows.
+def _held_out(changes: DataFrame, *keys: str) -> DataFrame:
+    """The rows after ``m``, from the rows of ``_with_changes``.
 
     Beside each amount stand the forecast of four methods and, for the seasonal
     autoregression, ``phi`` and the variance ``s2`` of its errors.
     """
-    y, change, whole = F.col("weekly_sales"), F.col("_change"), _whole()
+    y, change, whole = F.col("weekly_sales"), F.col("_change"), _whole(*keys)
     trained, at_end = F.col("position") <= F.col("m"), F.col("position") == F.col("m")
-    rows = (_yearly_changes(current, horizon)
+    rows = (changes
             .withColumn("s2", F.avg(F.pow(change - F.col("phi") * F.col("_before"), 2)).over(whole))
             .withColumn("_last_change", F.max(F.when(at_end, change)).over(whole))
             .withColumn("naive", F.max(F.when(at_end, y)).over(whole))
@@ -66,11 +74,45 @@ def seasonal_ar_forecast(current: DataFrame, horizon: int = 12) -> DataFrame:
     """
     spread = F.expr("aggregate(sequence(0, step - 1), 0D, (sum, k) -> sum + pow(phi, 2 * k))")
     half = Z95 * F.sqrt(F.col("s2") * spread)
-    return _held_out(current, horizon).select(
+    return _held_out(_yearly_changes(current, horizon)).select(
         *SERIES, "date", "step", "phi", F.col("seasonal_ar").alias("forecast"),
         (F.col("seasonal_ar") - half).alias("lower"), (F.col("seasonal_ar") + half).alias("upper"))
 
 
+def seasonal_regression_forecast(model: DataFrame, horizon: int = 12) -> DataFrame:
+    """Forecast the last ``horizon`` rows of every series from last year's amounts and
+    what has changed since.
+
+    Least squares without intercept explains the yearly change of the amount by those of
+    holiday, weather, prices, unemployment and calendar. One window for each regressor takes
+    its part out of the later ones and the amount (Gram-Schmidt), so the fit needs one
+    shuffle and no solver. A regressor that never changes, or that those before it
+    explain, is left out. Rows that lack a regressor don't count, and series with too few
+    rows for the fit give none.
+    """
+    whole, in_order, trained = _whole(), _whole().orderBy("position"), F.col("position") <= F.col("m")
+    rows = model.dropna(subset=REGRESSORS).select(
+        *SERIES, "date", "weekly_sales", *(F.col(c).cast("double").alias(c) for c in REGRESSORS))
+    rows = with_positions(rows).withColumn("m", F.col("n") - horizon).where(F.col("m") > SEASON + len(REGRESSORS))
+    rows = rows.withColumns({
+        "last_year": F.lag("weekly_sales", SEASON).over(in_order),
+        **{c: F.col(c) - F.lag(c, SEASON).over(in_order) for c in REGRESSORS}}).where(F.col("position") > SEASON)
+    rows = rows.withColumns({
+        "_left": F.when(trained, F.col("weekly_sales") - F.col("last_year")), "_fitted": F.lit(0.0),
+        **{f"_all_{c}": F.sum(F.when(trained, F.col(c) * F.col(c))).over(whole) for c in REGRESSORS}})
+    for i, c in enumerate(REGRESSORS):
+        rest = [*REGRESSORS[i + 1:], "_left"]
+        rows = rows.withColumns({f"_with_{x}": F.sum(F.when(trained, F.col(c) * F.col(x))).over(whole) for x in [c, *rest]})
+        used = F.col(f"_with_{c}") > EXPLAINED * F.col(f"_all_{c}")
+        part = {x: F.when(used, F.col(c) * F.col(f"_with_{x}") / F.col(f"_with_{c}")).otherwise(0.0) for x in rest}
+        rows = rows.withColumns({"_fitted": F.col("_fitted") + part["_left"], **{x: F.col(x) - part[x] for x in rest}})
+    half = Z95 * F.sqrt(F.avg(F.col("_left") * F.col("_left")).over(whole))
+    forecast = F.col("last_year") + F.col("_fitted")
+    return rows.withColumn("_half", half).where(~trained).select(
+        *SERIES, "date", (F.col("position") - F.col("m")).cast("int").alias("step"), forecast.alias("forecast"),
+        (forecast - F.col("_half")).alias("lower"), (forecast + F.col("_half")).alias("upper"))
+
+
 def two_sided(z: str) -> str:
     """SQL for the chance that a standard normal value is farther from 0 than ``z``.
 
@@ -156,7 +198,7 @@ def compare_methods(current: DataFrame, horizon: int = 12) -> DataFrame:
         return F.struct(F.lit(method).alias("method"), F.sum(miss * miss).alias("squares"),
                         F.sum(miss).alias("misses"), F.sum(miss / y).alias("shares"))
 
-    series = _held_out(current, horizon).groupBy(*SERIES).agg(
+    series = _held_out(_yearly_changes(current, horizon)).groupBy(*SERIES).agg(
         F.count("*").alias("rows"), F.array(*map(errors, METHODS)).alias("all"))
     # Squares within 2e-9 are errors within 1e-9.
     least = F.expr("array_min(transform(all, e -> e.squares)) * (1 + 2e-9D)")
@@ -186,6 +228,43 @@ def publishable_forecast(weeks: DataFrame, current: DataFrame) -> DataFrame:
     return found.select(*SERIES, "date", F.coalesce(*ways).alias("forecast"), method.alias("method"))
 
 
+def best_forecast(weeks: DataFrame, current: DataFrame, folds: int = 4, horizon: int = 12) -> DataFrame:
+    """A forecast for every requested week, by the method that did best for its series.
+
+    Each series is forecast ``folds`` times, from all rows but its last 1, 2, ... times
+    ``horizon``, and the method with the least error over these rows wins; of equal ones,
+    the simplest. ``shared_season`` is the mean of the series times the factor that all
+    series show in that ISO week. Requests stand in the series as rows without an amount, so
+    tests and forecasts are the same computation. Series too short for the tests, and requests
+    over a season ahead, take the forecast of ``publishable_forecast``.
+    """
+    y, names = F.col("weekly_sales"), [*METHODS, "shared_season"]
+    requests = publishable_forecast(weeks, current).withColumn("step", F.row_number().over(_whole().orderBy("date")))
+    rows = positive_rows(current).unionByName(requests.select(*SERIES, "date", F.lit(None).cast("double").alias("weekly_sales")))
+    rows = (rows.withColumn("n", F.count(y).over(_whole()))
+            .withColumn("position", F.row_number().over(_whole().orderBy(y.isNull(), "date")))
+            .where(F.col("n") > SEASON + folds * horizon)
+            .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds))))
+            .withColumn("m", F.col("n") - horizon * F.col("fold"))
+            .where(F.col("position") <= F.col("m") + F.when(F.col("fold") == 0, SEASON).otherwise(horizon))
+            .withColumn("week", iso_week("date")))
+    known = rows.where(F.col("position") <= F.col("m"))
+    # At most 53 weeks for each fold.
+    factors = known.withColumn("_share", y / F.avg(y).over(_whole("fold"))).groupBy("fold", "week").agg(F.avg("_share").alias("factor"))
+    tried = _held_out(_with_changes(rows, "fold"), "fold").join(F.broadcast(factors), ["fold", "week"], "left").withColumn(
+        "shared_season", F.col("series_mean") * F.coalesce("factor", F.lit(1.0)))
+    tried = tried.withColumn("_squares", F.array(*(F.sum(F.when(F.col("fold") > 0, F.pow(y - F.col(c), 2))).over(_whole()) for c in names)))
+    # Squares within 2e-9 are errors within 1e-9.
+    first = F.expr("cast(array_position(transform(_squares, s -> s <= array_min(_squares) * (1 + 2e-9D)), true) AS int)")
+    best = tried.where("fold = 0").withColumn("_first", first).select(
+        *SERIES, "step", F.element_at(F.array(*names), F.col("_first")).alias("_forecast"),
+        F.element_at(F.array(*map(F.lit, names)), F.col("_first")).alias("_method"),
+        F.sqrt(F.element_at("_squares", F.col("_first")) / (folds * horizon)).alias("backtest_rmse"))
+    return requests.join(best, [*SERIES, "step"], "left").select(
+        *SERIES, "date", F.when(F.col("_method").isNull(), F.col("forecast")).otherwise(F.col("_forecast")).alias("forecast"),
+        F.coalesce("_method", "method").alias("method"), "backtest_rmse")
+
+
 def peaks_or_anomalies(current: DataFrame) -> DataFrame:
     """Amounts outside the 1.5 IQR fences of their series, and whether they recur.
 

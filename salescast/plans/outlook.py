@@ -3,6 +3,8 @@ to publish, recurring peaks, and what moves sales."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,10 +12,13 @@ from salescast.operators import outlook as ops
 from salescast.operators.current import current_series_rows
 from salescast.operators.merge import merged_sales, model_table
 from salescast.operators.reports import sales_in_year
+from salescast.operators.series_models import update_models
+from salescast.plans.ingest import UPSERT_CUTOFF
 from salescast.plans.series import POSITIONED_CTE
 from salescast.plans.sql_common import CURRENT_SALES_CTE, MERGED_SALES_CTE
 from salescast.session import new_work_path
 from salescast.sources import RetailTables
+from salescast.sources.ingest import split_by_arrival
 from salescast.sources.tables_io import write_table
 
 
@@ -37,6 +42,42 @@ def seasonal_ar_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.seasonal_ar_order(_current(spark, data_dir))
 
 
+def seasonal_regression_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every series' last twelve weeks from last year's amount and what has changed
+    since in holidays, weather, prices and unemployment."""
+    t = RetailTables.load(spark, data_dir)
+    return ops.seasonal_regression_forecast(model_table(merged_sales(t.weekly_sales, t.store_features, t.stores)))
+
+
+def refresh_series_models(spark: SparkSession, data_dir: str, cutoff: datetime = UPSERT_CUTOFF) -> DataFrame:
+    """Build the table of series models from the records received before ``cutoff``,
+    then update it with all later ones."""
+    folder = new_work_path(spark, "series_models")
+    before, after = split_by_arrival(RetailTables.load(spark, data_dir).weekly_sales, cutoff)
+    update_models(spark, folder, before, "before")
+    return update_models(spark, folder, after, "after")
+
+
+REFRESH_SERIES_MODELS_SQL = f"""
+WITH {CURRENT_SALES_CTE},
+good AS (SELECT store, dept, date, weekly_sales AS y FROM current_sales WHERE weekly_sales > 0),
+changes AS (
+  SELECT a.store, a.dept, a.date, a.y - b.y AS w
+  FROM good a LEFT JOIN good b ON a.store = b.store AND a.dept = b.dept AND b.date = a.date - 364
+),
+links AS (
+  SELECT a.*, CASE WHEN a.w IS NOT NULL THEN b.w END AS v
+  FROM changes a LEFT JOIN changes b ON a.store = b.store AND a.dept = b.dept AND b.date = a.date - 7
+),
+slopes AS (SELECT store, dept, SUM(w * v) AS wv, SUM(w * w) AS ww, MAX(date) AS last_date FROM links GROUP BY store, dept),
+fitted AS (SELECT *, CASE WHEN ww > 0 THEN COALESCE(wv, 0) / ww END AS phi FROM slopes)
+SELECT store, dept, COUNT(*) AS n_weeks, any_value(last_date) AS last_date,
+       MAX(CASE WHEN date = last_date THEN w END) AS last_change, COUNT(v) AS n_links, any_value(phi) AS phi,
+       CASE WHEN COUNT(v) >= 2 THEN AVG(power(w - phi * v, 2)) END AS variance
+FROM links JOIN fitted USING (store, dept) GROUP BY store, dept
+"""
+
+
 _HELD_OUT_CTE = f"""{POSITIONED_CTE},
 long AS (SELECT *, n - 12 AS m FROM positioned WHERE n - 12 >= 53),
 changes AS (
@@ -134,6 +175,66 @@ LEFT JOIN every ON every.dept = w.dept
 """
 
 
+def publish_best_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a forecast for every requested week, by the method that forecast its series
+    best over the past year, and return the written table."""
+    t = RetailTables.load(spark, data_dir)
+    path = new_work_path(spark, "best_forecast")
+    write_table(ops.best_forecast(t.forecast_weeks, current_series_rows(t.weekly_sales)), path)
+    return spark.read.parquet(path)
+
+
+PUBLISH_BEST_FORECAST_SQL = f"""
+WITH {POSITIONED_CTE},
+folds AS (
+  SELECT p.store, p.dept, p.date, p.position, p.weekly_sales AS y, fold, p.n - 12 * fold AS m
+  FROM positioned p, range(5) t(fold) WHERE p.n >= 101
+),
+known AS (SELECT * FROM folds WHERE position <= m),
+changes AS (
+  SELECT a.store, a.dept, a.fold, a.position, a.m, a.y - b.y AS w
+  FROM known a JOIN known b ON a.store = b.store AND a.dept = b.dept AND a.fold = b.fold AND b.position = a.position - 52
+),
+steps AS (SELECT *, COALESCE(LAG(w) OVER (PARTITION BY store, dept, fold ORDER BY position), 0) AS v FROM changes),
+slopes AS (
+  SELECT store, dept, fold, CASE WHEN SUM(w * w) > 0 THEN SUM(w * v) / SUM(w * w) ELSE 0 END AS phi,
+         MAX(CASE WHEN position = m THEN w END) AS last_change
+  FROM steps GROUP BY ALL
+),
+ends AS (
+  SELECT store, dept, fold, m, AVG(y) AS series_mean, MAX(CASE WHEN position = m THEN y END) AS naive FROM known GROUP BY ALL
+),
+factors AS (
+  SELECT fold, week(date) AS week, AVG(y / series_mean) AS factor FROM known JOIN ends USING (store, dept, fold) GROUP BY ALL
+),
+requests AS (SELECT *, row_number() OVER (PARTITION BY store, dept ORDER BY date) AS step FROM forecast_weeks),
+targets AS (
+  SELECT store, dept, fold, date, position - m AS step, y FROM folds WHERE position > m AND position <= m + 12
+  UNION ALL SELECT store, dept, 0, date, step, NULL FROM requests WHERE step <= 52
+),
+tried AS (
+  SELECT t.*, unnest([
+    {{'rank': 1, 'method': 'series_mean', 'f': series_mean}}, {{'rank': 2, 'method': 'naive', 'f': naive}},
+    {{'rank': 3, 'method': 'seasonal_naive', 'f': k.y}}, {{'rank': 4, 'method': 'seasonal_ar', 'f': k.y + power(phi, step) * last_change}},
+    {{'rank': 5, 'method': 'shared_season', 'f': series_mean * COALESCE(factor, 1)}}], recursive := true)
+  FROM targets t JOIN ends e USING (store, dept, fold) JOIN slopes USING (store, dept, fold)
+  JOIN known k ON k.store = t.store AND k.dept = t.dept AND k.fold = t.fold AND k.position = e.m + step - 52
+  LEFT JOIN factors ON factors.fold = t.fold AND factors.week = week(t.date)
+),
+errors AS (SELECT store, dept, rank, method, sqrt(AVG(power(y - f, 2))) AS rmse FROM tried WHERE fold > 0 GROUP BY ALL),
+winners AS (
+  SELECT store, dept, arg_min(method, rank) AS method, arg_min(rmse, rank) AS rmse
+  FROM (SELECT *, MIN(rmse) OVER (PARTITION BY store, dept) AS least FROM errors) WHERE rmse <= least * (1 + 1e-9)
+  GROUP BY store, dept
+),
+best AS (SELECT store, dept, date, f, method, rmse FROM tried JOIN winners USING (store, dept, method) WHERE fold = 0),
+plain AS ({PUBLISH_SALES_FORECAST_SQL})
+SELECT p.store, p.dept, p.date, CASE WHEN b.method IS NULL THEN p.forecast ELSE f END AS forecast,
+       COALESCE(b.method, p.method) AS method, rmse AS backtest_rmse
+FROM plain p LEFT JOIN best b ON p.store = b.store AND p.dept = b.dept AND p.date = b.date
+"""
+
+
 def seasonal_peaks_or_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outlying weeks of every series: do they recur each year or not?"""
     return ops.peaks_or_anomalies(_current(spark, data_dir))
