@@ -6,7 +6,8 @@ travel as one packed string to the minimiser's bucket, so every copy of a window
 meets there although its words are sent about three times, not thirteen. Sorting
 a bucket's windows shows which ones start in an earlier document. As a copy also
 shares the minimiser, only strings whose minimiser occurs in two documents are
-packed at all; numbers alone find those first.
+packed at all; numbers alone find those first. Windows of a very frequent minimiser are
+dealt by a hash of all their words instead, so that no bucket outgrows a task.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from salescast.session import new_work_path, ship_package
 
 WINDOW = 13
 _ANCHOR = 4
+#: A minimiser with a greater share of all runs is split, so at most 1,000 are.
+HEAVY_SHARE = 0.001
 _SECOND = 0xA0761D6478BD642F
 _NOTHING = np.zeros(0, np.int64)
 
@@ -136,17 +139,20 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each run, for the bucket of its minimiser."""
+    """The words of each run, for the bucket of its minimiser; if that is heavy, the words of
+    each window, for a bucket of their own."""
     for batch in blocks(batches):
         buckets, ids, starts, packed = [], [], [], []
         for key, text, runs in zip(batch.column("doc_id").to_pylist(), utf8(batch.column("text")),
                                    batch.column("runs").to_pylist()):
             words = text.split() if runs else []
             for run in runs or ():
-                buckets.append(run["anchor"])
-                ids.append(key)
-                starts.append(run["start"])
-                packed.append(b" ".join(words[run["start"]:run["start"] + run["size"]]))
+                size = WINDOW if run["heavy"] else run["size"]
+                for start in range(run["start"], run["start"] + run["size"] - size + 1):
+                    packed.append(b" ".join(words[start:start + size]))
+                    buckets.append(xxhash.xxh64_intdigest(packed[-1]) - (1 << 63) if run["heavy"] else run["anchor"])
+                    ids.append(key)
+                    starts.append(start)
         yield pa.record_batch([pa.array(buckets, pa.int64()), pa.array(ids, pa.int64()),
                                pa.array(starts, pa.int32()), pa.array(packed, pa.binary())],
                               names=["bucket", "id", "start", "words"])
@@ -206,7 +212,7 @@ def _strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                               names=["doc_id", "n_words", "n_removed", "kept_text"])
 
 
-def remove_repeated_passages(docs: DataFrame) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
     """Each document without the words that an earlier document already holds.
 
     A word goes if a window of 13 words over it also starts in a document with a
@@ -217,7 +223,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Words are parted by ASCII white space. A null text has no words. Rows with
     the same ``doc_id`` don't count as earlier than each other; a row without
     one stays whole and removes nothing elsewhere. No task needs more memory
-    than a block of text and the distinct windows of one bucket. The runs that
+    than a block of text and the distinct windows of one bucket. Buckets of minimisers with
+    over ``heavy_share`` of all runs are split, which changes no result. The runs that
     may repeat are written to the shared checkpoint folder.
     """
     spark = docs.sparkSession
@@ -229,8 +236,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     (outline.repartition("anchor").sortWithinPartitions("anchor", "id")
      .mapInArrow(_shared, outline.schema).write.parquet(path))
     shared = spark.read.parquet(path)
-    runs = (shared.where("digest IS NULL").groupBy(F.col("id").alias("run_id"))
-            .agg(F.collect_list(F.struct("anchor", "start", "size")).alias("runs")))
+    open_ = shared.where("digest IS NULL")
+    heavy = open_.groupBy("anchor").count().where(F.col("count") > heavy_share * open_.count()).select("anchor", F.lit(True).alias("heavy"))
+    # Fewer than 1 / heavy_share rows.
+    runs = (open_.join(F.broadcast(heavy), "anchor", "left").groupBy(F.col("id").alias("run_id"))
+            .agg(F.collect_list(F.struct("anchor", "start", "size", "heavy")).alias("runs")))
     # Both joins deal the texts by doc_id, so Spark shuffles them once.
     packed = rows.join(runs, rows["doc_id"] == runs["run_id"], "left").select(
         "doc_id", "text", "runs").mapInArrow(_pack, "bucket long, id long, start int, words binary")

@@ -55,8 +55,8 @@ def test_repeated_passages_match_brute_force(docs, empty):
             if key is not None and first[tuple(words[at:at + WINDOW])] < key:
                 drop |= set(range(at, at + WINDOW))
         wanted.append((key, len(words), len(drop), " ".join(w for i, w in enumerate(words) if i not in drop)))
-    got = [tuple(r) for r in remove_repeated_passages(docs).collect()]
-    assert sorted(got, key=str) == sorted(wanted, key=str)
+    for found in (remove_repeated_passages(docs), remove_repeated_passages(docs, heavy_share=0)):  # then all buckets are split
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(wanted, key=str)
     assert remove_repeated_passages(empty).count() == 0
 
 
