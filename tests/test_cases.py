@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions import calendar_year, iso_week
 from salescast.operators import profile, reports, series
-from salescast.operators.current import current_sales, quarantined_sales
+from salescast.operators.current import current_sales, latest_within, quarantined_sales
 from salescast.operators.features import min_max_scale, random_split
 from salescast.operators.merge import merge_sales
 from salescast.operators.quantiles import exact_quantiles
@@ -41,6 +41,15 @@ def test_latest_record_wins_in_any_order(spark):
         assert got == {1: 12.0, 2: 5.0, 3: 7.0}
 
 
+def test_latest_records_take_one_sort_and_no_hash_table(spark):
+    feed = spark.createDataFrame([(1, 1, d("2016-01-01"), 10.0, False, ts("2016-01-04"))], SALES_DDL)
+    for current, in_order in ((current_sales(feed), ["store", "dept", "date"]),
+                              (latest_within(feed.repartition("store", "date"), ["store", "date", "dept"]), ["store", "date"])):
+        plan = current.sortWithinPartitions(*in_order)._jdf.queryExecution().executedPlan().toString()
+        assert "HashAggregate" not in plan
+        assert plan.count("Sort [") == 1
+
+
 def test_quarantine_first_rule(spark):
     stores = spark.createDataFrame([(1, "A", 100)], "store bigint, type string, size bigint")
     rows = [
