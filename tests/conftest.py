@@ -14,7 +14,7 @@ import pytest
 
 from salescast.session import build_session
 
-TABLES = ["stores", "store_features", "weekly_sales", "forecast_weeks"]
+TABLES = ["stores", "store_features", "weekly_sales", "forecast_weeks", "documents"]
 
 
 def data_root() -> str:
