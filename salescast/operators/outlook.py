@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salescast.functions import exact_mean, iso_week
 from salescast.operators.series import SEASON, SERIES, Z95, positive_rows, with_positions
+from salescast.session import new_work_path
 
 DAYS_BACK = 7 * SEASON
 DRIVERS = ["is_holiday", "temperature", "fuel_price", "cpi", "unemployment"]
@@ -237,8 +238,13 @@ def best_forecast(weeks: DataFrame, current: DataFrame, folds: int = 4, horizon:
     series show in that ISO week. Requests stand in the series as rows without an amount, so
     tests and forecasts are the same computation. Series too short for the tests, and requests
     over a season ahead, take the forecast of ``publishable_forecast``.
+
+    All these steps read the current amounts, so they are found once and written.
     """
     y, names = F.col("weekly_sales"), [*METHODS, "shared_season"]
+    path = new_work_path(current.sparkSession, "positive-sales")
+    positive_rows(current).select(*SERIES, "date", "weekly_sales").write.parquet(path)
+    current = current.sparkSession.read.parquet(path)
     requests = publishable_forecast(weeks, current).withColumn("step", F.row_number().over(_whole().orderBy("date")))
     rows = positive_rows(current).unionByName(requests.select(*SERIES, "date", F.lit(None).cast("double").alias("weekly_sales")))
     rows = (rows.withColumn("n", F.count(y).over(_whole()))

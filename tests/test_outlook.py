@@ -54,6 +54,17 @@ def test_column_without_values_keeps_its_row(spark, stats):
     assert out["a"].n == 2 and out["b"].n == 0 and out["b"].median is None
 
 
+def test_best_forecast_finds_current_sales_once(spark, tmp_path):
+    first = dt.date(2015, 1, 2)
+    rows = [(1, 1, first + dt.timedelta(weeks=i), 100.0 + i % 52) for i in range(110)]
+    ddl = "store long, dept long, date date, weekly_sales double"
+    spark.createDataFrame(rows, ddl).write.parquet(str(tmp_path / "sales"))
+    weeks = spark.createDataFrame([(1, 1, first + dt.timedelta(weeks=110))], "store long, dept long, date date")
+    found = outlook.best_forecast(weeks, spark.read.parquet(str(tmp_path / "sales")))
+    assert found.first().forecast == pytest.approx(106.0)
+    assert not [f for f in found.inputFiles() if str(tmp_path) in f]
+
+
 def test_sales_csv_types(spark, tmp_path):
     text = "Store,Dept,Date,Weekly_Sales,IsHoliday\n1,2,2016-02-05,0.1,TRUE\n1,3,2016-02-05,NA,NA\n"
     (tmp_path / "a.csv").write_text(text)
