@@ -78,12 +78,20 @@ def _quartiles_wide(counts: DataFrame) -> DataFrame:
         "column_name string, n long, p25 double, p50 double, p75 double")
 
 
-def describe_numeric(merged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def counts_of(merged: DataFrame, columns: list[str], counts: DataFrame | None = None) -> DataFrame:
+    """How often each value of ``columns`` occurs: taken from ``counts`` if these are known
+    already, perhaps with those of other columns, or else counted."""
+    if counts is None:
+        return value_counts(long_values(merged, columns))
+    return counts.where(F.col("group").isin(columns))
+
+
+def describe_numeric(merged: DataFrame, columns: list[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of numeric columns.
 
     Values are counted once; all else is computed from the counts."""
     columns = columns or DESCRIBE_COLUMNS
-    counts = value_counts(long_values(merged, columns)).withColumnRenamed("group", "column_name")
+    counts = counts_of(merged, columns, counts).withColumnRenamed("group", "column_name")
     total = counts.groupBy("column_name").agg(
         F.sum("n").alias("_n"), (F.sum(F.col("value") * F.col("n")) / F.sum("n")).alias("mean"),
         F.min("value").alias("min"), F.max("value").alias("max"))
@@ -129,10 +137,10 @@ def _per_column(columns: list[str], fences: DataFrame, whiskers: DataFrame) -> D
             .fillna(0, ["n", "n_outliers"]))
 
 
-def box_stats(merged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def box_stats(merged: DataFrame, columns: list[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Box-plot numbers: quartiles, 1.5 IQR fences, whiskers, outlier counts."""
     columns = columns or BOX_COLUMNS
-    counts = value_counts(long_values(merged, columns))
+    counts = counts_of(merged, columns, counts)
     fences = _fences(_quartiles_wide(counts))
     return _per_column(columns, fences, _whiskers(counts.withColumnRenamed("group", "column_name"), fences)).select(
         "column_name", "n", "q1", "median", "q3", "lo_fence", "hi_fence",
@@ -157,16 +165,19 @@ def approx_box_stats(merged: DataFrame, columns: list[str] | None = None,
         "lo_whisker", "hi_whisker")
 
 
-def iqr_outliers(merged: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def iqr_outliers(merged: DataFrame, columns: list[str] | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Every (row, column) value strictly outside its column's 1.5 IQR fences.
 
-    Merged rows are written once, for the quartiles and the outliers."""
+    Merged rows are written once, for the quartiles and the outliers. With ``counts`` they
+    are read for the outliers alone, so they are not written."""
     columns = columns or BOX_COLUMNS
     ids = ["store", "dept", "date"]
-    path = new_work_path(merged.sparkSession, "box-columns")
-    merged.select(*ids, *columns).write.parquet(path)
-    rows = merged.sparkSession.read.parquet(path)
-    fences = _fences(_quartiles_wide(value_counts(long_values(rows, columns))))
+    rows = merged
+    if counts is None:
+        path = new_work_path(merged.sparkSession, "box-columns")
+        merged.select(*ids, *columns).write.parquet(path)
+        rows = merged.sparkSession.read.parquet(path)
+    fences = _fences(_quartiles_wide(counts_of(rows, columns, counts)))
     v = F.col("value")
     return (
         long_values(rows, columns, ids).where(v.isNotNull())

@@ -43,6 +43,8 @@ def sales_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
     current = spark.read.parquet(f"{base}/current_sales")
     write_table(merge_sales(current, t.store_features, t.stores), f"{base}/merged_sales")
     merged = spark.read.parquet(f"{base}/merged_sales")
+    # The description covers all columns of the box plots.
+    counts = profile.counts_of(merged, profile.DESCRIBE_COLUMNS)
     inputs = {"stores": t.stores, "store_features": t.store_features,
               "weekly_sales": t.weekly_sales, "forecast_weeks": t.forecast_weeks}
     jobs: dict[str, Callable[[], DataFrame]] = {
@@ -51,9 +53,9 @@ def sales_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
         "date_coverage": lambda: date_coverage({k: inputs[k] for k in
                                                 ("weekly_sales", "store_features",
                                                  "forecast_weeks")}),
-        "describe_numeric": lambda: profile.describe_numeric(merged),
-        "box_stats": lambda: profile.box_stats(merged),
-        "iqr_outliers": lambda: profile.iqr_outliers(merged),
+        "describe_numeric": lambda: profile.describe_numeric(merged, counts=counts),
+        "box_stats": lambda: profile.box_stats(merged, counts=counts),
+        "iqr_outliers": lambda: profile.iqr_outliers(merged, counts=counts),
         "correlation_matrix": lambda: profile.correlation_matrix(merged),
         "sales_corrections": lambda: quality.sales_corrections(t.weekly_sales),
         "duplicate_sales_keys": lambda: quality.duplicate_sales_keys(t.weekly_sales),

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from salescast.operators import outlook
-from salescast.operators.profile import approx_box_stats, box_stats
+from salescast.operators.profile import approx_box_stats, box_stats, counts_of, describe_numeric, iqr_outliers
 from salescast.sources import read_sales_csv
 
 MODEL_DDL = "store long, dept long, date date, weekly_sales double, " + ", ".join(
@@ -54,6 +54,15 @@ def test_column_without_values_keeps_its_row(spark, stats):
     assert out["a"].n == 2 and out["b"].n == 0 and out["b"].median is None
 
 
+@pytest.mark.parametrize("report", [describe_numeric, box_stats, iqr_outliers])
+def test_known_counts_are_not_counted_again(spark, monkeypatch, report):
+    df = spark.createDataFrame([(1, 1, dt.date(2016, 1, 1), v, None) for v in (1.0, 2.0, 2.5, 3.0, 90.0)],
+                               "store long, dept long, date date, a double, b double")
+    wanted, counts = sorted(report(df, ["a"]).collect()), counts_of(df, ["a", "b", "dept"])
+    monkeypatch.setattr("salescast.operators.profile.value_counts", None)
+    assert sorted(report(df, ["a"], counts=counts).collect()) == wanted
+
+
 def test_best_forecast_finds_current_sales_once(spark, tmp_path):
     first = dt.date(2015, 1, 2)
     rows = [(1, 1, first + dt.timedelta(weeks=i), 100.0 + i % 52) for i in range(110)]
