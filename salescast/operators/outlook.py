publish_best_forecast: test every series without copying its rows

Symptom: a task of publish_best_forecast sorts five copies of its sales rows, one for each test period, and writes them to disk once they no longer fit its memory.
Evidence: on 6.2 million feed rows the stage with the copies took 147 of 325 task seconds, and one of its tasks held 352 MB, the most of all stages.
Fix: each row is held out of one test only, and what was known before it now comes from running totals over the series, so the rows are sorted once and never copied. Requested weeks no longer pass through the joins of the plain forecast twice more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2551 -> 1304 s, shuffle 6.50 -> 5.55 GB, spill 5.67 -> 0.00 GB, read 3.31 -> 2.94 GB, longest task 69 -> 23 s, peak JVM execution memory of a task 2248 -> 570 MB; at 6 GB of input CPU 12560 -> 6432 s, shuffle 41.11 -> 34.90 GB, spill 38.97 -> 0.33 GB, read 20.43 -> 18.24 GB, longest task 63 -> 24 s, peak JVM execution memory of a task 1745 -> 1076 MB; with hot keys, at 1 GB of input CPU 1204 -> 745 s, shuffle 5.11 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 2.69 -> 2.41 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 1007 -> 403 MB.

@@ -25,43 +25,48 @@ def _whole(*keys: str) -> WindowSpec:
     return Window.partitionBy(*SERIES, *keys)
 
 
+def _up_to_row(*order: str) -> WindowSpec:
+    return _whole().orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
 def _yearly_changes(current: DataFrame, horizon: int) -> DataFrame:
     """The rows of series with over a season before their last ``horizon`` rows."""
     rows = with_positions(positive_rows(current)).withColumn("m", F.col("n") - horizon)
-    return _with_changes(rows.where(F.col("m") > SEASON))
+    return _with_changes(rows.where(F.col("m") > SEASON), "date").withColumn("phi", _slope(_whole()))
 
 
-def _with_changes(rows: DataFrame, *keys: str) -> DataFrame:
-    """Yearly changes up to the last known row ``m`` of every series (and ``keys``).
+def _with_changes(rows: DataFrame, *order: str) -> DataFrame:
+    """Yearly changes up to the last known row ``m`` of every series.
 
     Up to there, ``_change`` is the difference to the amount a season earlier and
-    ``_before`` that of the row before, 0 for the first. ``phi`` is the slope of the
-    former on the latter.
+    ``_before`` that of the row before, 0 for the first. ``order`` is that of ``position``;
+    windows that name the same columns share one sort.
     """
-    y, change, before = F.col("weekly_sales"), F.col("_change"), F.col("_before")
-    whole, in_order = _whole(*keys), _whole(*keys).orderBy("position")
+    y, change, in_order = F.col("weekly_sales"), F.col("_change"), _whole().orderBy(*order)
     rows = rows.withColumn("seasonal_naive", F.lag(y, SEASON).over(in_order))
     rows = rows.withColumn("_change", F.when(F.col("position") <= F.col("m"), y - F.col("seasonal_naive")))
-    rows = rows.withColumn("_before", F.when(change.isNotNull(), F.coalesce(F.lag(change).over(in_order), F.lit(0.0))))
-    square = F.sum(change * change).over(whole)
-    return rows.withColumn("phi", F.when(square > 0, F.sum(change * before).over(whole) / square).otherwise(0.0))
+    return rows.withColumn("_before", F.when(change.isNotNull(), F.coalesce(F.lag(change).over(in_order), F.lit(0.0))))
+
+
+def _slope(over: WindowSpec) -> Column:
+    """The slope of yearly changes on those a row before."""
+    change = F.col("_change")
+    square = F.sum(change * change).over(over)
+    return F.when(square > 0, F.sum(change * F.col("_before")).over(over) / square).otherwise(0.0)
 
 
-def _held_out(changes: DataFrame, *keys: str) -> DataFrame:
-    """The rows after ``m``, from the rows of ``_with_changes``.
+def _held_out(changes: DataFrame, at_end: Column, *order: str) -> DataFrame:
+    """The rows after the first row ``at_end``, from the rows of ``_with_changes`` and ``phi``.
 
-    Beside each amount stand the forecast of four methods and, for the seasonal
-    autoregression, ``phi`` and the variance ``s2`` of its errors.
+    Each is forecast by four methods from the rows up to ``m``, the last end before it. So a
+    series can be tested from several ends without a copy of its rows for each.
     """
-    y, change, whole = F.col("weekly_sales"), F.col("_change"), _whole(*keys)
-    trained, at_end = F.col("position") <= F.col("m"), F.col("position") == F.col("m")
-    rows = (changes
-            .withColumn("s2", F.avg(F.pow(change - F.col("phi") * F.col("_before"), 2)).over(whole))
-            .withColumn("_last_change", F.max(F.when(at_end, change)).over(whole))
-            .withColumn("naive", F.max(F.when(at_end, y)).over(whole))
-            .withColumn("series_mean", F.avg(F.when(trained, y)).over(whole)))
+    y, earlier = F.col("weekly_sales"), _whole().orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    known = {"m": F.col("position"), "phi": F.col("phi"), "_last_change": F.col("_change"), "naive": y, "series_mean": F.col("series_mean")}
+    rows = changes.withColumn("series_mean", F.avg(y).over(_up_to_row(*order))).withColumns(
+        {name: F.last(F.when(at_end, value), ignorenulls=True).over(earlier) for name, value in known.items()})
     step = (F.col("position") - F.col("m")).cast("int")
-    return rows.where(~trained).withColumn("step", step).withColumn(
+    return rows.where("m IS NOT NULL").withColumn("step", step).withColumn(
         "seasonal_ar", F.col("seasonal_naive") + F.pow("phi", "step") * F.col("_last_change"))
 
 
@@ -75,7 +80,9 @@ def seasonal_ar_forecast(current: DataFrame, horizon: int = 12) -> DataFrame:
     """
     spread = F.expr("aggregate(sequence(0, step - 1), 0D, (sum, k) -> sum + pow(phi, 2 * k))")
     half = Z95 * F.sqrt(F.col("s2") * spread)
-    return _held_out(_yearly_changes(current, horizon)).select(
+    changes = _yearly_changes(current, horizon).withColumn(
+        "s2", F.avg(F.pow(F.col("_change") - F.col("phi") * F.col("_before"), 2)).over(_whole()))
+    return _held_out(changes, F.col("position") == F.col("m"), "date").select(
         *SERIES, "date", "step", "phi", F.col("seasonal_ar").alias("forecast"),
         (F.col("seasonal_ar") - half).alias("lower"), (F.col("seasonal_ar") + half).alias("upper"))
 
@@ -136,7 +143,7 @@ def seasonal_ar_summary(current: DataFrame, horizon: int = 12) -> DataFrame:
     rows = _yearly_changes(current, horizon).where("_change IS NOT NULL").withColumn(
         "_error", F.col("_change") - F.col("phi") * F.col("_before"))
     rows = rows.withColumn("_c", F.col("_error") - F.avg("_error").over(_whole()))
-    rows = rows.withColumn("_follows", F.col("_c") * F.lag("_c").over(_whole().orderBy("position")))
+    rows = rows.withColumn("_follows", F.col("_c") * F.lag("_c").over(_whole().orderBy("date")))
     moments = rows.groupBy(*SERIES).agg(
         F.count("*").cast("int").alias("n_obs"), F.first("phi").alias("phi"), F.avg(F.col("_error") * F.col("_error")).alias("variance"),
         F.coalesce(F.sum("_follows"), F.lit(0.0)).alias("follows"), F.sum(F.expr("_c * _c")).alias("squares"),
@@ -161,7 +168,7 @@ def seasonal_ar_order(current: DataFrame, horizon: int = 12, most: int = 3) -> D
     Levinson-Durbin recursion takes the coefficients of each order from those of the one
     before and the autocovariances; the lowest AIC wins, of equal ones the smaller order.
     """
-    rows, in_order = _yearly_changes(current, horizon).where("_change IS NOT NULL"), _whole().orderBy("position")
+    rows, in_order = _yearly_changes(current, horizon).where("_change IS NOT NULL"), _whole().orderBy("date")
     lags = rows.select(*SERIES, "_change", *((F.col("_change") * F.lag("_change", k).over(in_order)).alias(f"_lag{k}") for k in range(1, most + 1)))
     found = lags.groupBy(*SERIES).agg(
         F.count("*").cast("int").alias("n_obs"), F.avg(F.col("_change") * F.col("_change")).alias("g0"),
@@ -199,7 +206,7 @@ def compare_methods(current: DataFrame, horizon: int = 12) -> DataFrame:
         return F.struct(F.lit(method).alias("method"), F.sum(miss * miss).alias("squares"),
                         F.sum(miss).alias("misses"), F.sum(miss / y).alias("shares"))
 
-    series = _held_out(_yearly_changes(current, horizon)).groupBy(*SERIES).agg(
+    series = _held_out(_yearly_changes(current, horizon), F.col("position") == F.col("m"), "date").groupBy(*SERIES).agg(
         F.count("*").alias("rows"), F.array(*map(errors, METHODS)).alias("all"))
     # Squares within 2e-9 are errors within 1e-9.
     least = F.expr("array_min(transform(all, e -> e.squares)) * (1 + 2e-9D)")
@@ -239,26 +246,32 @@ def best_forecast(weeks: DataFrame, current: DataFrame, folds: int = 4, horizon:
     tests and forecasts are the same computation. Series too short for the tests, and requests
     over a season ahead, take the forecast of ``publishable_forecast``.
 
-    All these steps read the current amounts, so they are found once and written.
+    All these steps read the current amounts, so they are found once and written. A row is
+    held out of one test only, and what is known before it comes from running totals: a task
+    sorts its rows once, not a copy of them for each test.
     """
-    y, names = F.col("weekly_sales"), [*METHODS, "shared_season"]
+    y, n, names, order = F.col("weekly_sales"), F.col("n"), [*METHODS, "shared_season"], ["asked", "date"]
+    tested = n > SEASON + folds * horizon
     path = new_work_path(current.sparkSession, "positive-sales")
     positive_rows(current).select(*SERIES, "date", "weekly_sales").write.parquet(path)
     current = current.sparkSession.read.parquet(path)
     requests = publishable_forecast(weeks, current).withColumn("step", F.row_number().over(_whole().orderBy("date")))
-    rows = positive_rows(current).unionByName(requests.select(*SERIES, "date", F.lit(None).cast("double").alias("weekly_sales")))
-    rows = (rows.withColumn("n", F.count(y).over(_whole()))
-            .withColumn("position", F.row_number().over(_whole().orderBy(y.isNull(), "date")))
-            .where(F.col("n") > SEASON + folds * horizon)
-            .withColumn("fold", F.explode(F.sequence(F.lit(0), F.lit(folds))))
-            .withColumn("m", F.col("n") - horizon * F.col("fold"))
-            .where(F.col("position") <= F.col("m") + F.when(F.col("fold") == 0, SEASON).otherwise(horizon))
+    asked = weeks.select(*SERIES, "date", F.lit(None).cast("double").alias("weekly_sales"), F.lit(True).alias("asked"))
+    rows = (positive_rows(current).withColumn("asked", F.lit(False)).unionByName(asked)
+            .withColumn("position", F.row_number().over(_whole().orderBy(*order)))
+            .withColumn("n", F.count(y).over(_whole()))
+            .where(tested & (F.col("position") <= n + SEASON))
             .withColumn("week", iso_week("date")))
-    known = rows.where(F.col("position") <= F.col("m"))
-    # At most 53 weeks for each fold.
-    factors = known.withColumn("_share", y / F.avg(y).over(_whole("fold"))).groupBy("fold", "week").agg(F.avg("_share").alias("factor"))
-    tried = _held_out(_with_changes(rows, "fold"), "fold").join(F.broadcast(factors), ["fold", "week"], "left").withColumn(
-        "shared_season", F.col("series_mean") * F.coalesce("factor", F.lit(1.0)))
+    # A row for each week number, at most 53, with the factor of each fold.
+    trained = [F.when(F.col("position") <= n - horizon * fold, y) for fold in range(folds + 1)]
+    shares = with_positions(positive_rows(current)).where(tested).select(
+        iso_week("date").alias("week"), *((t / F.avg(t).over(_whole())).alias(f"_share{fold}") for fold, t in enumerate(trained)))
+    factors = shares.groupBy("week").agg(F.array(*(F.avg(f"_share{fold}") for fold in range(folds + 1))).alias("factors"))
+    changes = _with_changes(rows.withColumn("m", n), *order).withColumn("phi", _slope(_up_to_row(*order)))
+    at_end = (n - F.col("position")).isin([horizon * fold for fold in range(folds + 1)])
+    tried = (_held_out(changes, at_end, *order).withColumn("fold", ((n - F.col("m")) / horizon).cast("int"))
+             .join(F.broadcast(factors), "week", "left")
+             .withColumn("shared_season", F.col("series_mean") * F.coalesce(F.col("factors")[F.col("fold")], F.lit(1.0))))
     tried = tried.withColumn("_squares", F.array(*(F.sum(F.when(F.col("fold") > 0, F.pow(y - F.col(c), 2))).over(_whole()) for c in names)))
     # Squares within 2e-9 are errors within 1e-9.
     first = F.expr("cast(array_position(transform(_squares, s -> s <= array_min(_squares) * (1 + 2e-9D)), true) AS int)")

@@ -74,6 +74,30 @@ def test_best_forecast_finds_current_sales_once(spark, tmp_path):
     assert not [f for f in found.inputFiles() if str(tmp_path) in f]
 
 
+def test_backtests_copy_no_rows(spark):
+    rows = [(1, 1, dt.date(2015, 1, 2) + dt.timedelta(weeks=i), 100.0 + i % 52) for i in range(110)]
+    sales = spark.createDataFrame(rows, "store long, dept long, date date, weekly_sales double")
+    found = outlook.best_forecast(sales.select("store", "dept", "date"), sales)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Expand" not in plan
+
+
+def test_best_forecast_of_odd_requests(spark):
+    ddl, first = "store long, dept long, date date", dt.date(2015, 1, 2)
+    days = [first + dt.timedelta(weeks=i) for i in range(170)]
+    amounts = [(1, dept, day, 100.0 + i % 52) for dept in (1, None) for i, day in enumerate(days[:110])]
+    sales = spark.createDataFrame([*amounts, (1, 2, days[0], 5.0)], f"{ddl}, weekly_sales double")
+    # A week of the history, one asked for twice, 52 weeks ahead and more; series without a number or with little history.
+    asked = [(1, 1, day) for day in [days[5], days[110], *days[110:163]]] + [(1, None, days[110]), (1, 2, days[110]), (2, 3, days[110])]
+    found = outlook.best_forecast(spark.createDataFrame(asked, ddl), sales).collect()
+    assert sorted(map(str, ((r.store, r.dept, r.date) for r in found))) == sorted(map(str, asked))
+    own = sorted((r for r in found if r.dept == 1), key=lambda r: (r.date, r.backtest_rmse is None, r.forecast))
+    assert [r.method for r in own] == ["seasonal_naive"] * 52 + ["same_week"] * 2 + ["own_mean"]
+    assert [r.forecast for r in own[:52]] == [100.0 + (58 + i) % 52 for i in range(52)]
+    assert {r.dept: (r.method, r.backtest_rmse) for r in found if r.dept != 1} == {
+        None: ("none", None), 2: ("own_mean", None), 3: ("none", None)}
+
+
 def test_sales_csv_types(spark, tmp_path):
     text = "Store,Dept,Date,Weekly_Sales,IsHoliday\n1,2,2016-02-05,0.1,TRUE\n1,3,2016-02-05,NA,NA\n"
     (tmp_path / "a.csv").write_text(text)
