@@ -31,6 +31,7 @@ from salescast.sources.tables_io import (
     upsert_week_buckets,
     write_partitions,
     write_table,
+    written_weeks,
 )
 
 YEAR_BACK = 7 * SEASON
@@ -85,8 +86,8 @@ def update_models(spark: SparkSession, folder: str, records: DataFrame, update_i
     The first call builds the tables. ``update_id`` names these records; repeat a stopped
     update under the same name. Returns the written models.
     """
-    upsert_week_buckets(spark, f"{folder}/records", f"{folder}/staging-{update_id}", records, _SCHEMA, latest_per_key, store_buckets)
-    touched = records.select("date").distinct().select(F.explode(F.array(*(F.date_add("date", d) for d in REACH))).alias("date"))
+    merged = upsert_week_buckets(spark, f"{folder}/records", f"{folder}/staging-{update_id}", records, _SCHEMA, latest_per_key, store_buckets)
+    touched = written_weeks(spark, merged).select(F.explode(F.array(*(F.date_add("date", d) for d in REACH))).alias("date"))
     years = [r.year for r in touched.select(F.year("date").alias("year")).distinct().collect()]
     if years:
         first = [F.make_date(F.lit(y), F.lit(1), F.lit(1)) for y in years]

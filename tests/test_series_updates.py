@@ -69,6 +69,25 @@ def test_updated_models_equal_models_built_at_once(spark):
         assert_rows_equal(spark_frame(update_models(spark, folder, after, update)), wanted, rel=0, abs_tol=0)
 
 
+def test_updates_read_their_records_no_more_than_needed(spark):
+    schema = RetailTables.load(spark, sf_dir("sf0.001")).weekly_sales.schema
+    folder, arrived, read = tempfile.mkdtemp(prefix="series-models-"), dt.datetime(2017, 1, 10), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    def reads(day: dt.date, update: str) -> int:
+        before, rows = read.value, [(1, 1, day, 5.0, False, arrived), (1, 1, None, 5.0, False, arrived)]
+        models = update_models(spark, folder, spark.createDataFrame(spark.sparkContext.parallelize(rows, 1).map(counted), schema), update)
+        assert models.first().last_date == day  # a record without a date counts for no week
+        return (read.value - before) / len(rows)
+
+    assert reads(dt.date(2016, 12, 23), "1") == 1
+    assert reads(dt.date(2016, 12, 30), "2") == 2  # once for the weeks to merge with, once to merge
+    assert reads(dt.date(2016, 12, 30), "2") == 0  # the merged weeks are there
+
+
 def test_withdrawn_amounts_leave_the_model(spark):
     schema = RetailTables.load(spark, sf_dir("sf0.001")).weekly_sales.schema
     folder, arrived = tempfile.mkdtemp(prefix="series-models-"), dt.datetime(2017, 1, 10)
